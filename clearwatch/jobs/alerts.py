@@ -7,7 +7,20 @@ from pyspark.sql import functions as F
 
 from clearwatch import schemas
 from clearwatch.functions import parse_image_date, state_name_to_code, year_month
-from clearwatch.jobs.common import annual_rates, fire_year_rows, log, parsed_alerts, raw_alerts, silver
+from clearwatch.jobs.common import (
+    ALERT_PARTS_CTE,
+    FIRE_YEARS_CTE,
+    RATES_CTE,
+    REGION_SQL,
+    SILVER_CTE,
+    TYPE_LABEL_SQL,
+    annual_rates,
+    fire_year_rows,
+    log,
+    parsed_alerts,
+    raw_alerts,
+    silver,
+)
 from clearwatch.operators import alerts as ops
 from clearwatch.operators import deliveries
 from clearwatch.operators.contract import (
@@ -204,3 +217,205 @@ def delivery_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.state_code_audit(raw_alerts(spark, data_dir))
+
+
+# DuckDB statements of what the jobs above return.
+
+AREA_BY_YEAR_SQL = f"""WITH {ALERT_PARTS_CTE}
+SELECT ano, CAST(coalesce(sum(area_km), 0) AS DOUBLE) AS area_km FROM parts WHERE ano IS NOT NULL GROUP BY ano"""
+
+AREA_BY_MONTH_SQL = f"""WITH {ALERT_PARTS_CTE}
+SELECT ano_mes, CAST(coalesce(sum(area_km), 0) AS DOUBLE) AS area_km FROM parts WHERE ano_mes IS NOT NULL GROUP BY ano_mes"""
+
+AREA_BY_STATE_SQL = f"""WITH {ALERT_PARTS_CTE},
+t AS (SELECT estado, CAST(coalesce(sum(area_km), 0) AS DOUBLE) AS a FROM parts WHERE estado IS NOT NULL GROUP BY estado)
+SELECT estado, a AS area_total_estado_km2, a / nullif(sum(a) OVER (), 0) * 100 AS pct_estado FROM t"""
+
+AREA_BY_TYPE_SQL = f"""WITH {ALERT_PARTS_CTE},
+t AS (SELECT tipo_degradacao, CAST(coalesce(sum(area_km), 0) AS DOUBLE) AS a FROM parts
+      WHERE tipo_degradacao IS NOT NULL AND NOT regexp_full_match(tipo_degradacao, 'd[0-9]{{4}}')
+      GROUP BY tipo_degradacao)
+SELECT tipo_degradacao, a AS area_total_tipo_km2, a / nullif(sum(a) OVER (), 0) * 100 AS pct_tipo FROM t"""
+
+DROP_YEAR_CODED_TYPES_SQL = """SELECT * FROM alert_records
+WHERE NOT coalesce(regexp_full_match(sub_class, 'd[0-9]{4}'), false)"""
+
+DESCRIBE_AREA_SQL = f"""WITH {SILVER_CTE}
+SELECT count(area_km) AS n, avg(area_km) AS mean, stddev_samp(area_km) AS std, min(area_km) AS min,
+       quantile_cont(area_km, 0.25) AS q25, quantile_cont(area_km, 0.5) AS q50,
+       quantile_cont(area_km, 0.75) AS q75, max(area_km) AS max
+FROM silver"""
+
+DUPLICATE_COUNT_SQL = f"""WITH {SILVER_CTE},
+s AS (SELECT estado, tipo_degradacao, data_imagem, area_km, ano, mes, dia, ano_mes, semestre FROM silver)
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM s)) AS BIGINT) AS duplicates
+FROM s"""
+
+DATE_RANGE_SQL = f"""WITH {SILVER_CTE}
+SELECT min(data_imagem) AS first_date, max(data_imagem) AS last_date FROM silver"""
+
+SORTED_STATE_LIST_SQL = f"""WITH {SILVER_CTE}
+SELECT CAST(count(DISTINCT estado) AS BIGINT) AS n_states,
+       array_to_string(list_sort(list(DISTINCT estado)), ', ') AS states
+FROM silver"""
+
+TYPE_MIX_BY_STATE_SQL = f"""WITH {SILVER_CTE},
+g AS (SELECT estado, {TYPE_LABEL_SQL.format(c='tipo_degradacao')} AS label,
+             CAST(count(*) AS BIGINT) AS alerts, sum(area_km) AS area_km
+      FROM silver GROUP BY 1, 2)
+SELECT estado, label, alerts, area_km,
+       area_km / nullif(sum(area_km) OVER (PARTITION BY estado), 0) * 100 AS pct_of_state
+FROM g"""
+
+SEMESTER_AREA_BY_STATE_SQL = f"""WITH {SILVER_CTE}
+SELECT estado, ano, semestre, CAST(count(*) AS BIGINT) AS alerts, sum(area_km) AS area_km
+FROM silver GROUP BY estado, ano, semestre"""
+
+REGION_YEAR_SUMMARY_SQL = f"""WITH {SILVER_CTE}
+SELECT {REGION_SQL.format(c='estado')} AS regiao, ano, CAST(count(*) AS BIGINT) AS alerts,
+       sum(area_km) AS area_km, CAST(count(DISTINCT estado) AS BIGINT) AS states
+FROM silver GROUP BY 1, 2"""
+
+LARGEST_ALERTS_PER_STATE_SQL = f"""WITH {SILVER_CTE},
+r AS (SELECT estado, CAST(row_number() OVER (PARTITION BY estado
+             ORDER BY area_km DESC, data_imagem ASC, tipo_degradacao ASC) AS INTEGER) AS position,
+             area_km, data_imagem, tipo_degradacao FROM silver)
+SELECT * FROM r WHERE position <= 10"""
+
+DAILY_ALERT_COUNTS_BY_STATE_SQL = f"""WITH {SILVER_CTE}
+SELECT data_imagem, estado, CAST(count(*) AS BIGINT) AS alerts, sum(area_km) AS area_km
+FROM silver GROUP BY 1, 2"""
+
+MONTHLY_AREA_ANOMALIES_SQL = f"""WITH {SILVER_CTE},
+m AS (SELECT estado, ano_mes, sum(area_km) AS area_km FROM silver GROUP BY 1, 2),
+s AS (SELECT *, avg(area_km) OVER (PARTITION BY estado) AS mu,
+             stddev_samp(area_km) OVER (PARTITION BY estado) AS sd FROM m),
+z AS (SELECT estado, ano_mes, area_km, CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (area_km - mu) / sd END AS z FROM s)
+SELECT estado, ano_mes, area_km, z, coalesce(abs(z) > 3, false) AS anomaly FROM z"""
+
+PEAK_MONTH_BY_STATE_YEAR_SQL = f"""WITH {SILVER_CTE},
+m AS (SELECT estado, ano, ano_mes, sum(area_km) AS a FROM silver GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY estado, ano ORDER BY a DESC, ano_mes ASC) AS rn,
+             count(*) OVER (PARTITION BY estado, ano) AS months,
+             sum(a) OVER (PARTITION BY estado, ano) AS year_area_km FROM m)
+SELECT estado, ano, CAST(months AS BIGINT) AS months, ano_mes AS peak_month, a AS peak_area_km, year_area_km
+FROM r WHERE rn = 1"""
+
+STATE_MONTH_YOY_SQL = f"""WITH {SILVER_CTE},
+m AS (SELECT estado, ano, mes, CAST(count(*) AS BIGINT) AS alerts, sum(area_km) AS area_km FROM silver GROUP BY 1, 2, 3)
+SELECT m.estado, m.ano, m.mes, m.alerts, m.area_km,
+       m.area_km / nullif(p.area_km, 0) * 100 - 100 AS yoy_pct
+FROM m LEFT JOIN m p ON p.estado = m.estado AND p.mes = m.mes AND p.ano = m.ano - 1"""
+
+ROLLING_12M_AREA_BY_STATE_SQL = f"""WITH {SILVER_CTE},
+m AS (SELECT estado, ano_mes, min(ano) * 12 + min(mes) - 1 AS idx, sum(area_km) AS area_month FROM silver GROUP BY 1, 2)
+SELECT a.estado, a.ano_mes, a.area_month, sum(b.area_month) AS area_12m
+FROM m a JOIN m b ON a.estado = b.estado AND b.idx BETWEEN a.idx - 11 AND a.idx
+GROUP BY a.estado, a.ano_mes, a.area_month"""
+
+CUMULATIVE_AREA_BY_STATE_SQL = f"""WITH {SILVER_CTE},
+y AS (SELECT estado, ano, sum(area_km) AS area_km FROM silver GROUP BY 1, 2)
+SELECT estado, ano, area_km,
+       sum(area_km) OVER (PARTITION BY estado ORDER BY ano ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_area_km
+FROM y"""
+
+TOP_STATES_PER_MONTH_SQL = f"""WITH {SILVER_CTE},
+m AS (SELECT ano_mes, estado, sum(area_km) AS area_km FROM silver GROUP BY 1, 2),
+r AS (SELECT ano_mes, CAST(row_number() OVER (PARTITION BY ano_mes ORDER BY area_km DESC, estado ASC) AS INTEGER) AS position,
+             estado, area_km FROM m)
+SELECT * FROM r WHERE position <= 3"""
+
+CLEARING_YEAR_RECONCILIATION_SQL = f"""WITH {SILVER_CTE}, {RATES_CTE},
+a AS (SELECT estado, CAST(year(data_imagem + INTERVAL 5 MONTH) AS INTEGER) AS ano, sum(area_km) AS alert_area_km
+      FROM silver GROUP BY 1, 2),
+r AS (SELECT CASE estado WHEN 'Acre' THEN 'AC' WHEN 'Amapá' THEN 'AP' WHEN 'Amazonas' THEN 'AM'
+                  WHEN 'Maranhão' THEN 'MA' WHEN 'Mato Grosso' THEN 'MT' WHEN 'Pará' THEN 'PA'
+                  WHEN 'Rondônia' THEN 'RO' WHEN 'Roraima' THEN 'RR' WHEN 'Tocantins' THEN 'TO' END AS estado,
+             ano, area_km2 FROM rates),
+rr AS (SELECT estado, ano, sum(area_km2) AS rate_area_km2 FROM r WHERE estado IS NOT NULL GROUP BY 1, 2)
+SELECT a.estado, a.ano, a.alert_area_km, rr.rate_area_km2, a.alert_area_km / nullif(rr.rate_area_km2, 0) AS ratio
+FROM a JOIN rr ON a.estado = rr.estado AND a.ano = rr.ano"""
+
+FIRES_VS_ALERTS_BY_YEAR_SQL = f"""WITH {SILVER_CTE}, {FIRE_YEARS_CTE},
+a AS (SELECT ano, CAST(count(*) AS BIGINT) AS alerts, sum(area_km) AS alert_area_km FROM silver GROUP BY ano)
+SELECT fy.ano, fy.total AS fire_total, a.alerts, a.alert_area_km FROM fy JOIN a ON fy.ano = a.ano"""
+
+_RULES_SQL = [
+    ("estado", "not_null", "estado IS NULL", "estado"),
+    ("estado", "length_2", "estado IS NOT NULL AND length(estado) <> 2", "estado"),
+    ("tipo_degradacao", "not_null", "tipo_degradacao IS NULL", "tipo_degradacao"),
+    ("tipo_degradacao", "min_length_1", "tipo_degradacao IS NOT NULL AND length(tipo_degradacao) < 1", "tipo_degradacao"),
+    ("area_km", "not_null", "area_km IS NULL", "CAST(area_km AS VARCHAR)"),
+    ("area_km", "ge_0", "area_km IS NOT NULL AND area_km < 0", "CAST(area_km AS VARCHAR)"),
+    ("ano", "not_null", "ano IS NULL", "CAST(ano AS VARCHAR)"),
+    ("ano", "range_1980_2030", "ano IS NOT NULL AND NOT ano BETWEEN 1980 AND 2030", "CAST(ano AS VARCHAR)"),
+    ("mes", "not_null", "mes IS NULL", "CAST(mes AS VARCHAR)"),
+    ("mes", "range_1_12", "mes IS NOT NULL AND NOT mes BETWEEN 1 AND 12", "CAST(mes AS VARCHAR)"),
+    ("dia", "not_null", "dia IS NULL", "CAST(dia AS VARCHAR)"),
+    ("dia", "range_1_31", "dia IS NOT NULL AND NOT dia BETWEEN 1 AND 31", "CAST(dia AS VARCHAR)"),
+    ("ano_mes", "not_null", "ano_mes IS NULL", "ano_mes"),
+    ("ano_mes", "pattern", "ano_mes IS NOT NULL AND NOT regexp_full_match(ano_mes, '[0-9]{4}-[0-9]{2}')", "ano_mes"),
+]
+
+VALIDATE_ALERT_CONTRACT_SQL = f"WITH {SILVER_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{k}' AS check_name, CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS failures, "
+    f"count(*) FILTER (WHERE {cond}) = 0 AS passed FROM candidates"
+    for c, k, cond, _ in _RULES_SQL
+)
+
+CONTRACT_FAILURE_CASES_SQL = f"WITH {SILVER_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{k}' AS check_name, {v} AS failure_case FROM candidates WHERE {cond}"
+    for c, k, cond, v in _RULES_SQL
+)
+
+BUILD_SILVER_LAYER_SQL = f"""WITH {SILVER_CTE}
+SELECT estado, tipo_degradacao, data_imagem, area_km, ano, mes, dia, ano_mes, semestre FROM silver"""
+
+READ_SILVER_LAYER_SQL = BUILD_SILVER_LAYER_SQL
+
+DEDUPE_REDELIVERED_ALERTS_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY uid ORDER BY delivered_at DESC, area_km DESC NULLS LAST,
+    state, main_class, sub_class, image_date, satellite, sensor, path_row, observacao, file_name, batch_id) AS rn
+  FROM alert_records) WHERE rn = 1"""
+
+ALERT_CORRECTIONS_SQL = """WITH v AS (
+  SELECT uid, count(DISTINCT (state, main_class, sub_class, image_date, area_km, satellite, sensor, path_row, observacao)) AS versions,
+         count(*) AS deliveries, min(delivered_at) AS first_delivered, max(delivered_at) AS last_delivered
+  FROM alert_records GROUP BY uid),
+f AS (SELECT uid, area_km AS first_area FROM (
+        SELECT a.uid, a.area_km, row_number() OVER (PARTITION BY a.uid ORDER BY a.area_km DESC NULLS LAST) AS rn
+        FROM alert_records a JOIN v ON a.uid = v.uid AND a.delivered_at = v.first_delivered) WHERE rn = 1),
+l AS (SELECT uid, area_km AS last_area FROM (
+        SELECT a.uid, a.area_km, row_number() OVER (PARTITION BY a.uid ORDER BY a.area_km DESC NULLS LAST) AS rn
+        FROM alert_records a JOIN v ON a.uid = v.uid AND a.delivered_at = v.last_delivered) WHERE rn = 1)
+SELECT v.uid, CAST(versions AS BIGINT) AS versions, CAST(deliveries AS BIGINT) AS deliveries,
+       first_delivered, last_delivered, first_area, last_area
+FROM v JOIN f ON v.uid = f.uid JOIN l ON v.uid = l.uid WHERE versions >= 2"""
+
+LATE_ALERT_REPORT_SQL = f"""WITH {ALERT_PARTS_CTE},
+x AS (SELECT batch_id, CAST(CAST(timezone('UTC', delivered_at) AS DATE) - data_imagem AS INTEGER) AS lag_days FROM parts)
+SELECT batch_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(lag_days) AS BIGINT) AS dated_rows,
+       CAST(count(*) FILTER (WHERE lag_days > 60) AS BIGINT) AS late_rows, max(lag_days) AS max_lag_days
+FROM x GROUP BY batch_id"""
+
+DELIVERY_BATCH_SUMMARY_SQL = f"""WITH {SILVER_CTE},
+r AS (SELECT batch_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT file_name) AS BIGINT) AS files,
+             CAST(count(*) FILTER (WHERE regexp_full_match(tipo_degradacao, 'd[0-9]{{4}}')) AS BIGINT) AS year_code_rows
+      FROM parts GROUP BY batch_id),
+s AS (SELECT batch_id, CAST(count(*) AS BIGINT) AS silver_rows, min(data_imagem) AS first_date, max(data_imagem) AS last_date
+      FROM silver GROUP BY batch_id)
+SELECT r.batch_id, rows, files, year_code_rows, coalesce(silver_rows, 0) AS silver_rows,
+       rows - year_code_rows - coalesce(silver_rows, 0) AS quarantined_rows, first_date, last_date
+FROM r LEFT JOIN s ON r.batch_id = s.batch_id"""
+
+STATE_CODE_AUDIT_SQL = """WITH valid(code) AS (VALUES ('AC'), ('AL'), ('AM'), ('AP'), ('BA'), ('CE'), ('DF'), ('ES'), ('GO'),
+  ('MA'), ('MG'), ('MS'), ('MT'), ('PA'), ('PB'), ('PE'), ('PI'), ('PR'), ('RJ'), ('RN'), ('RO'), ('RR'), ('RS'), ('SC'),
+  ('SE'), ('SP'), ('TO')),
+c AS (SELECT state, CAST(count(*) AS BIGINT) AS rows FROM alert_records GROUP BY state)
+SELECT state, rows,
+       coalesce((SELECT code FROM valid WHERE code = upper(trim(c.state))),
+                CASE state WHEN 'Acre' THEN 'AC' WHEN 'Amapá' THEN 'AP' WHEN 'Amazonas' THEN 'AM'
+                  WHEN 'Maranhão' THEN 'MA' WHEN 'Mato Grosso' THEN 'MT' WHEN 'Pará' THEN 'PA'
+                  WHEN 'Rondônia' THEN 'RO' WHEN 'Roraima' THEN 'RR' WHEN 'Tocantins' THEN 'TO' END) AS suggested
+FROM c WHERE state IS NULL OR state NOT IN (SELECT code FROM valid)"""

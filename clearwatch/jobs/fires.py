@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearwatch.jobs.common import fire_year_rows
+from clearwatch.jobs.common import FIRE_YEARS_CTE, fire_year_rows
 from clearwatch.operators import fires as ops
 
 
@@ -23,3 +23,33 @@ def fire_months_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.fire_monthly_climatology(fire_year_rows(spark, data_dir))
+
+
+# DuckDB statements of what the jobs above return.
+_MONTHS = "janeiro, fevereiro, marco, abril, maio, junho, julho, agosto, setembro, outubro, novembro, dezembro"
+
+READ_FIRE_MATRIX_SQL = f"WITH {FIRE_YEARS_CTE} SELECT * FROM fy"
+
+FIRE_MONTHS_LONG_SQL = f"""WITH {FIRE_YEARS_CTE},
+u AS (UNPIVOT (SELECT ano, {_MONTHS} FROM fy) ON {_MONTHS} INTO NAME m VALUE focos)
+SELECT ano, CAST(list_position(['janeiro', 'fevereiro', 'marco', 'abril', 'maio', 'junho', 'julho', 'agosto',
+       'setembro', 'outubro', 'novembro', 'dezembro'], m) AS INTEGER) AS mes, focos
+FROM u WHERE focos IS NOT NULL"""
+
+FIRE_YEAR_METRICS_SQL = f"""WITH {FIRE_YEARS_CTE},
+m AS (SELECT ano, total, [{_MONTHS}] AS v FROM fy),
+x AS (SELECT ano, total, list_avg(list_filter(v, lambda e: e IS NOT NULL)) AS media_mensal,
+             ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro',
+              'Outubro', 'Novembro', 'Dezembro'][list_position(v, list_max(v))] AS mes_pico
+      FROM m)
+SELECT ano, total, media_mensal, mes_pico,
+       (total / nullif(lag(total) OVER (ORDER BY ano), 0) - 1) * 100 AS yoy_total,
+       CASE WHEN count(total) OVER w = 3 THEN avg(total) OVER w END AS rolling3_total
+FROM x WINDOW w AS (ORDER BY ano ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"""
+
+FIRE_MONTHLY_CLIMATOLOGY_SQL = f"""WITH {FIRE_YEARS_CTE},
+u AS (UNPIVOT (SELECT ano, {_MONTHS} FROM fy) ON {_MONTHS} INTO NAME m VALUE focos),
+l AS (SELECT list_position(['janeiro', 'fevereiro', 'marco', 'abril', 'maio', 'junho', 'julho', 'agosto',
+       'setembro', 'outubro', 'novembro', 'dezembro'], m) AS mes, focos FROM u WHERE focos IS NOT NULL),
+g AS (SELECT CAST(mes AS INTEGER) AS mes, CAST(count(focos) AS BIGINT) AS years, avg(focos) AS mean_focos FROM l GROUP BY mes)
+SELECT mes, years, mean_focos, mean_focos / sum(mean_focos) OVER () * 100 AS pct_of_cycle FROM g"""

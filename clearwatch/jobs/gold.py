@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clearwatch.jobs.common import log
+from clearwatch.jobs.common import TYPE_LABEL_SQL, log
 from clearwatch.plans import gold as ops
 from clearwatch.session import new_run_dir
 from clearwatch.sources import tables
@@ -60,3 +60,28 @@ def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     ops.assert_gold(report)
     log.info("Gold exported to %s", path)
     return gold
+
+
+# DuckDB statements of what the jobs above return.
+GOLD_AGGREGATE_SQL = f"""SELECT t.ano, strftime(t.data_completa, '%Y-%m') AS safra_ocorrido, l.estado, l.regiao,
+       {TYPE_LABEL_SQL.format(c='f.tipo_degradacao')} AS tipo_desmatamento,
+       CAST(count(f.area_km) AS BIGINT) AS qtd_ocorrencias, round(sum(f.area_km), 2) AS total_area_desmatada_km
+FROM wh_fact_alerts f JOIN wh_dim_time t ON f.id_tempo = t.id_tempo
+JOIN wh_dim_location l ON f.id_localidade = l.id_localidade
+GROUP BY 1, 2, 3, 4, 5"""
+
+BUILD_GOLD_LAYER_SQL = GOLD_AGGREGATE_SQL
+
+PUBLISH_GOLD_VIEWS_SQL = GOLD_AGGREGATE_SQL
+
+EXPORT_GOLD_CSV_SQL = f"""SELECT CAST(ano AS VARCHAR) AS ano, safra_ocorrido, estado, regiao, tipo_desmatamento,
+       CAST(qtd_ocorrencias AS VARCHAR) AS qtd_ocorrencias,
+       replace(printf('%.2f', total_area_desmatada_km), '.', ',') AS total_area_desmatada_km
+FROM ({GOLD_AGGREGATE_SQL})"""
+
+VALIDATE_GOLD_SQL = f"""WITH g AS (SELECT count(*) AS n FROM ({GOLD_AGGREGATE_SQL}))
+SELECT 'view_exists' AS check_name, CAST(1 AS BIGINT) AS observed, true AS passed
+UNION ALL SELECT 'view_has_rows', n, n > 0 FROM g
+UNION ALL SELECT 'export_exists', 1, true
+UNION ALL SELECT 'export_has_rows', n, n > 0 FROM g
+UNION ALL SELECT 'overall', CAST(n = 0 AS BIGINT) * 2, n > 0 FROM g"""

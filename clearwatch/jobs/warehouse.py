@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwatch import schemas
-from clearwatch.jobs.common import log, raw_alerts, silver
+from clearwatch.jobs.common import REGION_SQL, SILVER_CTE, log, raw_alerts, silver
 from clearwatch.operators import joins
 from clearwatch.operators.silver import silver_with_batch
 from clearwatch.plans import quality
@@ -177,3 +177,106 @@ def layout_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "layout_fact_table") + "/fact_by_year"
     write_fact_layout(tables.fact_alerts(spark, data_dir), path)
     return read_fact_layout(path, spark)
+
+
+# DuckDB statements of what the jobs above return.
+NEW_DIMENSION_DATES_SQL = f"""WITH {SILVER_CTE}
+SELECT DISTINCT data_imagem AS data_completa FROM silver
+WHERE data_imagem NOT IN (SELECT data_completa FROM wh_dim_time)"""
+
+NEW_DIMENSION_STATES_SQL = f"""WITH {SILVER_CTE}
+SELECT DISTINCT estado FROM silver WHERE estado NOT IN (SELECT estado FROM wh_dim_location)"""
+
+RESOLVE_SURROGATE_KEYS_SQL = f"""WITH {SILVER_CTE}
+SELECT s.estado, tipo_degradacao, data_imagem, area_km, s.ano, s.mes, s.dia, s.ano_mes, s.semestre, t.id_tempo, l.id_localidade
+FROM silver s LEFT JOIN wh_dim_time t ON t.data_completa = s.data_imagem
+LEFT JOIN wh_dim_location l ON l.estado = s.estado"""
+
+STAR_JOIN_FACTS_SQL = """SELECT f.id_fato, t.data_completa, t.ano, t.ano_mes, t.semestre, l.estado, l.regiao,
+       f.tipo_degradacao, f.area_km
+FROM wh_fact_alerts f JOIN wh_dim_time t ON f.id_tempo = t.id_tempo
+JOIN wh_dim_location l ON f.id_localidade = l.id_localidade"""
+
+ORPHAN_FACTS_SQL = """SELECT 'id_tempo' AS foreign_key,
+       CAST(count(*) FILTER (WHERE id_tempo NOT IN (SELECT id_tempo FROM wh_dim_time)) AS BIGINT) AS orphans
+FROM wh_fact_alerts
+UNION ALL
+SELECT 'id_localidade', CAST(count(*) FILTER (WHERE id_localidade NOT IN (SELECT id_localidade FROM wh_dim_location)) AS BIGINT)
+FROM wh_fact_alerts"""
+
+CHECK_INVALID_AREA_SQL = """SELECT CAST(count(*) FILTER (WHERE area_km IS NULL OR isnan(area_km) OR area_km = 0) AS BIGINT) AS invalid_area,
+       'warning' AS severity,
+       count(*) FILTER (WHERE area_km IS NULL OR isnan(area_km) OR area_km = 0) = 0 AS passed
+FROM wh_fact_alerts"""
+
+FACT_STATS_SQL = """SELECT CAST(count(*) AS BIGINT) AS total_rows, sum(area_km) AS area_total, avg(area_km) AS area_mean,
+       min(area_km) AS area_min, max(area_km) AS area_max FROM wh_fact_alerts"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, count(*) > 0 AS not_empty FROM {t}"
+    for t in STORED_TABLES
+)
+
+INTEGRITY_REPORT_SQL = """WITH c AS (
+  SELECT (SELECT count(*) FROM wh_dim_time) AS nt, (SELECT count(*) FROM wh_dim_location) AS nl,
+         (SELECT count(*) FROM wh_fact_alerts) AS nf,
+         (SELECT count(*) FROM wh_fact_alerts WHERE id_tempo NOT IN (SELECT id_tempo FROM wh_dim_time)) AS ot,
+         (SELECT count(*) FROM wh_fact_alerts WHERE id_localidade NOT IN (SELECT id_localidade FROM wh_dim_location)) AS ol,
+         (SELECT count(*) FROM wh_fact_alerts WHERE area_km IS NULL OR isnan(area_km) OR area_km = 0) AS ia
+)
+SELECT check_name, severity, CAST(observed AS BIGINT) AS observed, passed FROM (
+  SELECT 1 AS k, 'dim_time_not_empty' AS check_name, 'error' AS severity, nt AS observed, nt > 0 AS passed FROM c
+  UNION ALL SELECT 2, 'dim_location_not_empty', 'error', nl, nl > 0 FROM c
+  UNION ALL SELECT 3, 'fact_not_empty', 'error', nf, nf > 0 FROM c
+  UNION ALL SELECT 4, 'orphan_id_tempo', 'error', ot, ot = 0 FROM c
+  UNION ALL SELECT 5, 'orphan_id_localidade', 'error', ol, ol = 0 FROM c
+  UNION ALL SELECT 6, 'invalid_area', 'warning', ia, ia = 0 FROM c
+  UNION ALL SELECT 7, 'overall', 'error',
+    CAST(nt = 0 AS INT) + CAST(nl = 0 AS INT) + CAST(nf = 0 AS INT) + CAST(ot > 0 AS INT) + CAST(ol > 0 AS INT),
+    nt > 0 AND nl > 0 AND nf > 0 AND ot = 0 AND ol = 0 FROM c)"""
+
+_NEW_DATES = f"""WITH {SILVER_CTE},
+n AS (SELECT DISTINCT data_imagem AS d FROM silver WHERE data_imagem NOT IN (SELECT data_completa FROM wh_dim_time))"""
+
+LOAD_DIM_TIME_SQL = _NEW_DATES + """
+SELECT * FROM wh_dim_time
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id_tempo), 0) FROM wh_dim_time) + row_number() OVER (ORDER BY d) AS BIGINT),
+       d, CAST(year(d) AS INTEGER), CAST(month(d) AS INTEGER), CAST(day(d) AS INTEGER), strftime(d, '%Y-%m'),
+       CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END
+FROM n"""
+
+LOAD_DIM_LOCATION_SQL = f"""WITH {SILVER_CTE},
+n AS (SELECT DISTINCT estado FROM silver WHERE estado NOT IN (SELECT estado FROM wh_dim_location))
+SELECT * FROM wh_dim_location
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id_localidade), 0) FROM wh_dim_location) + row_number() OVER (ORDER BY estado) AS BIGINT),
+       estado, {REGION_SQL.format(c='estado')}
+FROM n"""
+
+LOAD_DIM_TYPE_SQL = f"""WITH {SILVER_CTE},
+n AS (SELECT DISTINCT tipo_degradacao FROM silver)
+SELECT CAST(row_number() OVER (ORDER BY tipo_degradacao) AS BIGINT) AS id_tipo, tipo_degradacao FROM n"""
+
+FACT_REJECTS_SQL = f"""WITH {SILVER_CTE},
+r AS (SELECT CASE WHEN t.id_tempo IS NULL THEN 'unknown_date' WHEN l.id_localidade IS NULL THEN 'unknown_state' END AS reason
+      FROM silver s LEFT JOIN wh_dim_time t ON t.data_completa = s.data_imagem
+      LEFT JOIN wh_dim_location l ON l.estado = s.estado)
+SELECT 'unknown_date' AS reason, CAST(count(*) FILTER (WHERE reason = 'unknown_date') AS BIGINT) AS rows FROM r
+UNION ALL
+SELECT 'unknown_state', CAST(count(*) FILTER (WHERE reason = 'unknown_state') AS BIGINT) FROM r"""
+
+RUN_WAREHOUSE_LOAD_SQL = f"""WITH {SILVER_CTE},
+nd AS (SELECT count(DISTINCT data_imagem) AS n FROM silver WHERE data_imagem NOT IN (SELECT data_completa FROM wh_dim_time)),
+ns AS (SELECT count(DISTINCT estado) AS n FROM silver WHERE estado NOT IN (SELECT estado FROM wh_dim_location)),
+fb AS (SELECT count(*) AS before, count(*) FILTER (WHERE batch_id IN (SELECT batch_id FROM silver)) AS removed FROM wh_fact_alerts),
+si AS (SELECT count(*) AS n FROM silver)
+SELECT 'dim_time' AS table_name, CAST((SELECT count(*) FROM wh_dim_time) AS BIGINT) AS rows_before, CAST(0 AS BIGINT) AS rows_removed,
+       CAST((SELECT n FROM nd) AS BIGINT) AS rows_inserted, CAST((SELECT count(*) FROM wh_dim_time) + (SELECT n FROM nd) AS BIGINT) AS rows_after
+UNION ALL
+SELECT 'dim_location', (SELECT count(*) FROM wh_dim_location), 0, (SELECT n FROM ns), (SELECT count(*) FROM wh_dim_location) + (SELECT n FROM ns)
+UNION ALL
+SELECT 'fact', (SELECT before FROM fb), (SELECT removed FROM fb), (SELECT n FROM si),
+       (SELECT before - removed FROM fb) + (SELECT n FROM si)"""
+
+LAYOUT_FACT_TABLE_SQL = "SELECT * FROM wh_fact_alerts"

@@ -235,15 +235,15 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     ).first()
     removed = stored.join(sized_broadcast(batches), "batch_id", "left_semi").count()
     resolved = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
-    obs = Observation("fact_load")
     reason = reject_reason()
-    observed = resolved.observe(
-        obs,
+    # Outcome counts are taken in one aggregation before the write: the
+    # write's range partitioning samples its input in a separate job, so
+    # metrics observed inside the write plan would be counted twice.
+    metrics = resolved.agg(
         F.count_if(reason.isNull()).alias("inserted"),
         *[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS],
-    )
-    wh.write_facts(fact_rows(observed, int(before_stats["max_id"]) + 1))
-    metrics = obs.get
+    ).first()
+    wh.write_facts(fact_rows(resolved, int(before_stats["max_id"]) + 1))
     if any(metrics[r] for r in REJECT_REASONS):
         # A redelivered batch whose rows all failed to resolve wrote nothing,
         # so its stored facts must be cleared explicitly.
