@@ -22,6 +22,7 @@ from clearwatch.jobs.common import (
     silver,
 )
 from clearwatch.operators import alerts as ops
+from clearwatch.operators import clustering
 from clearwatch.operators import deliveries
 from clearwatch.operators.contract import (
     assert_contract,
@@ -168,6 +169,11 @@ def fires_vs_alerts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return fires.join(alerts, "ano").select("ano", "fire_total", "alerts", "alert_area_km")
 
 
+def state_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States grouped by the monthly shape of their alert area (k-means, k=3)."""
+    return clustering.state_profile_clusters(silver(spark, data_dir))
+
+
 def validate_alert_contract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Failures per contract rule; ``strict`` raises when any rule fails."""
     counts = rule_failure_counts(candidate_rows(raw_alerts(spark, data_dir), lineage=False))

@@ -72,11 +72,23 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def integrity_report(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     """The seven checks: three non-empty tables, two orphan counts, invalid areas, overall."""
     c = fact_check_counts(fact, dim_time, dim_location)
-    dt = dim_time.agg(F.count(F.lit(1)).alias("dim_time"))
-    dl = dim_location.agg(F.count(F.lit(1)).alias("dim_location"))
-    row = c.first()
-    n_time = dt.first()["dim_time"]
-    n_loc = dl.first()["dim_location"]
+    # The three counts run as branches of one job and come back as one list.
+    counts = {
+        r["name"]: r
+        for r in c.select(F.lit("fact").alias("name"), "*")
+        .unionByName(
+            dim_time.agg(F.count(F.lit(1)).alias("facts")).select(F.lit("dim_time").alias("name"), "*"),
+            allowMissingColumns=True,
+        )
+        .unionByName(
+            dim_location.agg(F.count(F.lit(1)).alias("facts")).select(F.lit("dim_location").alias("name"), "*"),
+            allowMissingColumns=True,
+        )
+        .collect()
+    }
+    row = counts["fact"]
+    n_time = counts["dim_time"]["facts"]
+    n_loc = counts["dim_location"]["facts"]
     checks = [
         ("dim_time_not_empty", "error", n_time, n_time > 0),
         ("dim_location_not_empty", "error", n_loc, n_loc > 0),

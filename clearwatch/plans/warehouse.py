@@ -22,9 +22,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clearwatch import schemas
+from clearwatch.session import path_exists
 from clearwatch.functions import date_parts, state_to_region
 from clearwatch.operators.joins import new_members, resolve_surrogate_keys, sized_broadcast
 
@@ -62,11 +62,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         df = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
@@ -226,36 +222,44 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     Rows whose date or state has no dimension member are skipped and counted
     by reason. An empty input is refused before anything is written.
     """
-    if silver_batches.isEmpty():
-        raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
     stored = wh.read("fact")
     batches = silver_batches.select("batch_id").distinct()
-    before_stats = stored.agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.max("id_fato"), F.lit(0)).alias("max_id")
-    ).first()
-    removed = stored.join(sized_broadcast(batches), "batch_id", "left_semi").count()
+    hit = sized_broadcast(batches).withColumn("_replaced", F.lit(True))
+    before = (
+        stored.select("batch_id", "id_fato")
+        .join(hit, "batch_id", "left")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.max("id_fato"), F.lit(0)).alias("max_id"),
+            F.count_if(F.col("_replaced").isNotNull()).alias("removed"),
+        )
+        .first()
+    )
     resolved = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
     reason = reject_reason()
     # Outcome counts are taken in one aggregation before the write: the
     # write's range partitioning samples its input in a separate job, so
     # metrics observed inside the write plan would be counted twice.
     metrics = resolved.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(reason.isNull()).alias("inserted"),
         *[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS],
     ).first()
-    wh.write_facts(fact_rows(resolved, int(before_stats["max_id"]) + 1))
+    if metrics["rows"] == 0:
+        raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
+    wh.write_facts(fact_rows(resolved, int(before["max_id"]) + 1))
     if any(metrics[r] for r in REJECT_REASONS):
         # A redelivered batch whose rows all failed to resolve wrote nothing,
         # so its stored facts must be cleared explicitly.
         loadable = resolved.filter(reason.isNull()).select("batch_id").distinct()
         emptied = [r.batch_id for r in batches.join(loadable, "batch_id", "left_anti").collect()]
         wh.clear_batches(emptied)
-    after = wh.read("fact").count()
+    rows_before, removed, inserted = int(before["rows"]), int(before["removed"]), int(metrics["inserted"])
     return FactLoadResult(
-        rows_before=int(before_stats["rows"]),
-        rows_removed=int(removed),
-        rows_inserted=int(metrics["inserted"]),
-        rows_after=int(after),
+        rows_before=rows_before,
+        rows_removed=removed,
+        rows_inserted=inserted,
+        rows_after=rows_before - removed + inserted,
         rejected={r: int(metrics[r]) for r in REJECT_REASONS},
     )
 
