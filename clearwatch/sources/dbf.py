@@ -151,7 +151,10 @@ def _decode(field: DbfField, column: np.ndarray, encoding: str) -> pa.Array:
     if field.kind == "D":
         cleaned = pc.if_else(blank, pa.scalar(None, pa.string()), ascii_text)
         stamps = pc.strptime(cleaned, format="%Y%m%d", unit="s", error_is_null=True)
-        return pc.cast(stamps, pa.date32())
+        # strptime rolls impossible days over (20230230 -> 2 March); keep a
+        # date only when it prints back as the same text.
+        exact = pc.equal(pc.strftime(stamps, format="%Y%m%d"), cleaned)
+        return pc.cast(pc.if_else(exact, stamps, pa.scalar(None, stamps.type)), pa.date32())
     if field.kind == "L":
         upper = pc.utf8_upper(ascii_text)
         true = pc.is_in(upper, value_set=pa.array(["Y", "T"]))
