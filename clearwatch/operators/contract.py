@@ -51,11 +51,30 @@ def rules() -> list[Rule]:
     ]
 
 
-def passes_contract() -> Column:
-    """True when a row breaks no rule."""
+def breaks_no_rule() -> Column:
+    """True when a row breaks none of the 14 rules (the literal definition)."""
     return ~reduce(lambda x, y: x | y, [r.broken for r in rules()])
 
 
+def passes_contract() -> Column:
+    """True when a row breaks no rule; the form used to filter rows.
+
+    Equivalent to ``breaks_no_rule`` but it names the parsed date once:
+    a real date whose year is in 1980-2030 always has a month in 1-12, a
+    day in 1-31 and a ``yyyy-MM`` year-month, and ``IN`` is null (so false)
+    for a null date. Catalyst inlines the date parse into the filter at each
+    reference, so one reference instead of a dozen keeps the filter cheap.
+    """
+    e, t, a = F.col("estado"), F.col("tipo_degradacao"), F.col("area_km")
+    ok = (
+        (F.char_length(e) == 2)
+        & (F.char_length(t) >= 1)
+        & (a >= 0)
+        & F.year("data_imagem").isin(*range(1980, 2031))
+    )
+    return F.coalesce(ok, F.lit(False))
+
+
 def failed_checks() -> Column:
     """Array of ``column:check`` names a row breaks; empty when it passes."""
     return F.array_compact(

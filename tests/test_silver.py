@@ -104,3 +104,18 @@ def test_csv_layer_keeps_exact_text(spark, scratch):
     back = read_csv_layer(spark, scratch + "/csv")
     assert sorted(r.tipo_degradacao for r in back.collect()) == sorted([" mineração ", 'com "aspas", e vírgula'])
     assert back.select(F.col("data_imagem").cast("string")).first()[0] == "2022-08-16"
+
+
+def test_fast_contract_filter_equals_the_rules(spark, data_root):
+    """The filter form of the contract agrees with the 14 rules on dirty data."""
+    import os
+
+    from clearwatch.operators.contract import breaks_no_rule, passes_contract
+    from clearwatch.sources import tables
+
+    raw = tables.alert_records(spark, os.path.join(data_root, "odd"))
+    both = candidate_rows(raw, lineage=False).select(
+        F.coalesce(passes_contract(), F.lit(False)).alias("fast"), breaks_no_rule().alias("rules")
+    )
+    assert both.filter(F.col("fast") != F.col("rules")).count() == 0
+    assert both.filter("fast").count() > 0 and both.filter("not fast").count() > 0
