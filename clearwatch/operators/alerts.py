@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwatch.functions import label_degradation_type, state_to_region
+from clearwatch.operators.quantiles import exact_quantiles
 from clearwatch.operators.silver import drop_year_coded_types
 
 
@@ -59,31 +60,32 @@ def area_by_type(parsed: DataFrame) -> DataFrame:
 def describe_area(silver: DataFrame, column: str = "area_km", accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of one column.
 
-    Quartiles are exact (linear interpolation between order statistics) by
-    default. Exact percentiles hold each task's values in memory, so for
-    very large inputs pass ``accuracy`` to use ``percentile_approx`` instead:
-    its rank error is at most ``n / accuracy``.
+    Quartiles are exact by default (linear interpolation between order
+    statistics), computed with a distributed sort (``exact_quantiles``).
+    With ``accuracy`` they come from ``percentile_approx`` in the same single
+    aggregation instead, with a rank error of at most ``n / accuracy``.
     """
     c = F.col(column)
     probs = [0.25, 0.5, 0.75]
-    if accuracy is None:
-        q = F.percentile(c, F.array(*[F.lit(p) for p in probs]))
-    else:
-        q = F.percentile_approx(c, probs, accuracy)
-    agg = silver.agg(
+    moments = [
         F.count(c).alias("n"),
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).alias("min"),
-        q.alias("q"),
         F.max(c).alias("max"),
-    )
-    return agg.select(
-        "n", "mean", "std", "min",
-        F.col("q")[0].cast("double").alias("q25"),
-        F.col("q")[1].cast("double").alias("q50"),
-        F.col("q")[2].cast("double").alias("q75"),
-        "max",
+    ]
+    if accuracy is not None:
+        agg = silver.agg(*moments, F.percentile_approx(c, probs, accuracy).alias("q"))
+        return agg.select(
+            "n", "mean", "std", "min",
+            *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["q25", "q50", "q75"])],
+            "max",
+        )
+    m = silver.agg(*moments).first()
+    q = exact_quantiles(silver, column, probs) if m["n"] else [None, None, None]
+    return silver.sparkSession.createDataFrame(
+        [(m["n"], m["mean"], m["std"], m["min"], q[0], q[1], q[2], m["max"])],
+        "n bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double",
     )
 
 
