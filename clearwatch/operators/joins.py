@@ -5,15 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only below this many rows. Time and location
-# dimensions are bounded by the calendar and the list of states (a century
-# of days is under 40,000 rows), far below it; a larger side falls back to a
-# shuffle join, which adaptive execution may still turn into a broadcast.
+# A side is broadcast only when its estimated size is at most this many bytes
+# (or, where no estimate is available, at most BROADCAST_MAX_ROWS rows). Time
+# and location dimensions are bounded by the calendar and the list of states
+# (a century of days is under 40,000 rows), far below either limit; a larger
+# side falls back to a shuffle join.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+def estimated_size(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes (from file sizes); no job runs."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is checked to be small.
+
+    The planner's estimate is used when there is one (it is an upper bound
+    for scans of stored tables); otherwise the rows are counted, stopping
+    after ``max_rows + 1``.
+    """
+    size = estimated_size(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

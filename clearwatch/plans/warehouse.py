@@ -222,16 +222,17 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     Rows whose date or state has no dimension member are skipped and counted
     by reason. An empty input is refused before anything is written.
     """
-    stored = wh.read("fact")
-    batches = silver_batches.select("batch_id").distinct()
-    hit = sized_broadcast(batches).withColumn("_replaced", F.lit(True))
+    # One id per delivery batch in this load: at most one per calendar week.
+    batch_ids = [r.batch_id for r in silver_batches.select("batch_id").distinct().collect()]
+    if not batch_ids:
+        raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
+    replaced = F.col("batch_id").isin(batch_ids)
     before = (
-        stored.select("batch_id", "id_fato")
-        .join(hit, "batch_id", "left")
+        wh.read("fact")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.max("id_fato"), F.lit(0)).alias("max_id"),
-            F.count_if(F.col("_replaced").isNotNull()).alias("removed"),
+            F.count_if(replaced).alias("removed"),
         )
         .first()
     )
@@ -241,19 +242,15 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     # write's range partitioning samples its input in a separate job, so
     # metrics observed inside the write plan would be counted twice.
     metrics = resolved.agg(
-        F.count(F.lit(1)).alias("rows"),
         F.count_if(reason.isNull()).alias("inserted"),
         *[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS],
     ).first()
-    if metrics["rows"] == 0:
-        raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
     wh.write_facts(fact_rows(resolved, int(before["max_id"]) + 1))
     if any(metrics[r] for r in REJECT_REASONS):
         # A redelivered batch whose rows all failed to resolve wrote nothing,
         # so its stored facts must be cleared explicitly.
-        loadable = resolved.filter(reason.isNull()).select("batch_id").distinct()
-        emptied = [r.batch_id for r in batches.join(loadable, "batch_id", "left_anti").collect()]
-        wh.clear_batches(emptied)
+        loadable = {r.batch_id for r in resolved.filter(reason.isNull()).select("batch_id").distinct().collect()}
+        wh.clear_batches([b for b in batch_ids if b not in loadable])
     rows_before, removed, inserted = int(before["rows"]), int(before["removed"]), int(metrics["inserted"])
     return FactLoadResult(
         rows_before=rows_before,
