@@ -82,6 +82,13 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_row_counts({t: tables.read_table(spark, data_dir, t) for t in STORED_TABLES})
 
 
+def fact_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored delivery batch: facts, area, years covered and orphan facts."""
+    return quality.fact_batch_audit(
+        tables.fact_alerts(spark, data_dir), tables.dim_time(spark, data_dir), tables.dim_location(spark, data_dir)
+    )
+
+
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.integrity_report(
         tables.fact_alerts(spark, data_dir), tables.dim_time(spark, data_dir), tables.dim_location(spark, data_dir)
@@ -217,6 +224,14 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     for t in STORED_TABLES
 )
 
+FACT_BATCH_AUDIT_SQL = """SELECT f.batch_id, CAST(count(*) AS BIGINT) AS facts, sum(f.area_km) AS area_km,
+       min(f.ano) AS first_year, max(f.ano) AS last_year,
+       CAST(count(*) FILTER (WHERE t.id_tempo IS NULL) AS BIGINT) AS orphan_id_tempo,
+       CAST(count(*) FILTER (WHERE l.id_localidade IS NULL) AS BIGINT) AS orphan_id_localidade
+FROM wh_fact_alerts f LEFT JOIN wh_dim_time t ON f.id_tempo = t.id_tempo
+LEFT JOIN wh_dim_location l ON f.id_localidade = l.id_localidade
+GROUP BY f.batch_id"""
+
 INTEGRITY_REPORT_SQL = """WITH c AS (
   SELECT (SELECT count(*) FROM wh_dim_time) AS nt, (SELECT count(*) FROM wh_dim_location) AS nl,
          (SELECT count(*) FROM wh_fact_alerts) AS nf,

@@ -278,3 +278,12 @@ def monthly_profiles(silver: DataFrame) -> DataFrame:
     per_month = silver.groupBy("estado", "mes").agg(F.sum("area_km").alias("area_km"))
     share = F.try_divide(F.col("area_km"), F.sum("area_km").over(Window.partitionBy("estado")))
     return per_month.withColumn("share", F.coalesce(share, F.lit(0.0)))
+
+
+def preview_rows(df: DataFrame, order: list[str] | None = None, n: int = 5) -> DataFrame:
+    """The first ``n`` rows under ``order`` (all columns by default).
+
+    A sorted limit: Spark keeps the top ``n`` per task before merging, so
+    only ``n`` rows per task move.
+    """
+    return df.orderBy(*(order or df.columns)).limit(n)

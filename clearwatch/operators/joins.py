@@ -36,15 +36,25 @@ def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, max_row
     return F.broadcast(df) if n <= max_rows else df
 
 
+def lookup_dimension_keys(keys: DataFrame, dim: DataFrame, key: str, id_col: str, dim_key: str | None = None) -> DataFrame:
+    """``keys`` with the id of each key's dimension member, null when absent.
+
+    ``dim_key`` names the key in the dimension when it differs (for example
+    ``data_completa`` for an image date). Dimension keys are unique, so no
+    row multiplies.
+    """
+    d = dim.select(F.col(dim_key or key).alias(key), id_col)
+    return keys.join(sized_broadcast(d), key, "left")
+
+
 def resolve_surrogate_keys(silver: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Silver rows plus ``id_tempo`` and ``id_localidade``; null where no member matches.
 
     Dimension keys are unique, so left joins never multiply rows. The
     dimensions are broadcast, so the alert rows are not shuffled.
     """
-    t = sized_broadcast(dim_time.select(F.col("data_completa").alias("data_imagem"), "id_tempo"))
-    l = sized_broadcast(dim_location.select("estado", "id_localidade"))
-    return silver.join(t, "data_imagem", "left").join(l, "estado", "left")
+    with_time = lookup_dimension_keys(silver, dim_time, "data_imagem", "id_tempo", "data_completa")
+    return lookup_dimension_keys(with_time, dim_location, "estado", "id_localidade")
 
 
 def star_join(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:

@@ -111,3 +111,22 @@ def assert_passed(report: DataFrame) -> None:
     failed = report.filter((F.col("severity") == "error") & ~F.col("passed")).collect()
     if failed:
         raise IntegrityError("integrity checks failed: " + ", ".join(f"{r.check_name}={r.observed}" for r in failed))
+
+
+def fact_batch_audit(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Per stored delivery batch: facts, area, years covered and orphans.
+
+    Shows what a batch replacement would remove and where orphans come from.
+    One pass over the fact, with both dimensions' key sets broadcast.
+    """
+    t = sized_broadcast(dim_time.select("id_tempo").distinct().withColumn("_t", F.lit(True)))
+    l = sized_broadcast(dim_location.select("id_localidade").distinct().withColumn("_l", F.lit(True)))
+    joined = fact.join(t, "id_tempo", "left").join(l, "id_localidade", "left")
+    return joined.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.sum("area_km").alias("area_km"),
+        F.min("ano").alias("first_year"),
+        F.max("ano").alias("last_year"),
+        F.count_if(F.col("_t").isNull()).alias("orphan_id_tempo"),
+        F.count_if(F.col("_l").isNull()).alias("orphan_id_localidade"),
+    )
