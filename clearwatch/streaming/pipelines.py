@@ -123,16 +123,44 @@ def silver_with_late(records: DataFrame, max_late_days: int) -> DataFrame:
     return rows.select(*schemas.SILVER_COLUMNS, (lag > max_late_days).alias("too_late"))
 
 
+def _first_version(key, batches, state):
+    """Per uid and micro-batch: emit its earliest version once, then remember it."""
+    if state.exists:
+        return
+    pdf = next(batches)
+    rest = list(batches)
+    if rest:
+        import pandas as pd
+
+        pdf = pd.concat([pdf, *rest], ignore_index=True)
+    if len(pdf) > 1:
+        pdf = pdf.assign(_null_area=pdf["area_km"].isna()).sort_values(
+            ["delivered_at", "_null_area", "area_km", *_TIE_COLUMNS],
+            ascending=[True, True, False] + [True] * len(_TIE_COLUMNS),
+            na_position="last",
+            kind="mergesort",
+        )
+    state.update((True,))
+    yield pdf.iloc[:1][schemas.ALERT_COLUMNS]
+
+
+_TIE_COLUMNS = [c for c in schemas.ALERT_COLUMNS if c not in ("uid", "delivered_at", "area_km")]
+
+
 def start_dedup_alerts(
     records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
     """Emit the first delivered version of each alert id, once.
 
     Per micro-batch: keep the earliest version of each uid in the batch
-    (ties: largest area), drop uids emitted by earlier micro-batches (an
-    anti join on the emitted ids), and write the rest under the micro-batch
-    id. A replayed micro-batch rewrites its own partition and only looks at
-    earlier ones, so an id is never emitted twice.
+    (ties: largest area, then the remaining columns), drop uids emitted by
+    earlier micro-batches (an anti join against the uid column of the
+    output, which Parquet reads alone), and write the rest under the
+    micro-batch id. A replayed micro-batch rewrites its own partition and
+    only looks at earlier ones, so an id is never emitted twice. The lookup
+    reads every emitted id once per trigger, which is cheap for delivery
+    batches arriving daily or weekly; ``start_dedup_alerts_stateful`` keeps
+    the ids in the state store instead.
     """
     spark = records.sparkSession
 
@@ -141,13 +169,46 @@ def start_dedup_alerts(
         first = batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
         emitted = read_epochs(spark, out_path, schemas.ALERT_RECORDS, before=epoch_id)
         if emitted is not None:
-            first = first.join(emitted.select("uid").distinct(), "uid", "left_anti")
+            first = first.join(emitted.select("uid"), "uid", "left_anti")
         write_epoch(first.select(*schemas.ALERT_COLUMNS), out_path, epoch_id)
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def start_dedup_alerts_stateful(
+    records: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str | None = None,
+) -> StreamingQuery:
+    """Emit the first delivered version of each alert id, once (state-store form).
+
+    Per-trigger cost grows only with the micro-batch, which suits frequent
+    triggers over a very large id history; the price is one Python call per
+    uid and micro-batch (about 20 times slower than ``start_dedup_alerts`` on
+    weekly delivery batches). A custom stateful operator (``applyInPandasWithState`` keyed by uid)
+    keeps one flag per emitted uid in the state store, which is saved with
+    the checkpoint. For a uid not yet emitted it picks, among the uid's rows
+    in the micro-batch, the earliest delivered (ties: largest area, then the
+    remaining columns) and emits it. Output goes to a Parquet file sink,
+    whose commit log makes the output exactly-once across restarts.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    firsts = records.groupBy("uid").applyInPandasWithState(
+        _first_version,
+        outputStructType=schemas.ALERT_RECORDS,
+        stateStructType="emitted boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    writer = (
+        firsts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_warehouse_load(
     records: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:

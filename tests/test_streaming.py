@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from clearwatch import schemas
 from clearwatch.operators.silver import silver_rows
 from clearwatch.plans.warehouse import Warehouse
@@ -45,17 +47,22 @@ def test_silver_ingest_resumes_without_loss_or_duplicates(spark, scratch):
     assert read_epochs(spark, scratch + "/q").count() == 1
 
 
-def test_dedup_stream_emits_each_id_once_across_restarts(spark, scratch):
+@pytest.mark.parametrize("stateful", [False, True])
+def test_dedup_stream_emits_each_id_once_across_restarts(spark, scratch, stateful):
     src = scratch + "/src"
     files = deliveries()
     for name, rows in files[:1]:
         alerts_df(spark, rows).coalesce(1).write.mode("append").parquet(src)
-    run = lambda: pipelines.start_dedup_alerts(alert_stream(spark, src, 1), scratch + "/out", scratch + "/ck").awaitTermination()
+    start = pipelines.start_dedup_alerts_stateful if stateful else pipelines.start_dedup_alerts
+    run = lambda: start(alert_stream(spark, src, 1), scratch + "/out", scratch + "/ck").awaitTermination()
     run()
     for name, rows in files[1:]:
         alerts_df(spark, rows).coalesce(1).write.mode("append").parquet(src)
     run()
-    out = read_epochs(spark, scratch + "/out", schemas.ALERT_RECORDS)
+    if stateful:
+        out = spark.read.schema(schemas.ALERT_RECORDS).parquet(scratch + "/out")
+    else:
+        out = read_epochs(spark, scratch + "/out", schemas.ALERT_RECORDS)
     got = {r.uid: r.area_km for r in out.collect()}
     assert out.count() == 4 and got == {"A": 1.0, "B": 2.0, "C": 3.0, "D": 4.0}
 
