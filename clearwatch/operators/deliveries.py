@@ -19,15 +19,11 @@ from clearwatch.operators.silver import is_year_code, parse_alerts
 CONTENT_COLUMNS = [c for c in schemas.ALERT_COLUMNS if c not in ("delivered_at", "batch_id", "file_name")]
 
 
-def _area_desc_nulls_last() -> list[Column]:
-    return [F.col("area_km").desc_nulls_last()]
-
-
-def _version_order(latest: bool) -> list[Column]:
+def version_order(latest: bool) -> list[Column]:
     """Delivery order of the versions of one uid; remaining columns break ties."""
     ts = F.col("delivered_at").desc() if latest else F.col("delivered_at").asc()
     rest = [F.col(c).asc_nulls_last() for c in schemas.ALERT_COLUMNS if c not in ("uid", "delivered_at", "area_km")]
-    return [ts, *_area_desc_nulls_last(), *rest]
+    return [ts, F.col("area_km").desc_nulls_last(), *rest]
 
 
 def one_version_per_uid(records: DataFrame, latest: bool = True) -> DataFrame:
@@ -37,7 +33,7 @@ def one_version_per_uid(records: DataFrame, latest: bool = True) -> DataFrame:
     last; the other columns only make the choice deterministic. Spark applies
     the ``row_number() = 1`` limit on each task before the shuffle on uid.
     """
-    w = Window.partitionBy("uid").orderBy(*_version_order(latest))
+    w = Window.partitionBy("uid").orderBy(*version_order(latest))
     return (
         records.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)

@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearwatch.session import ensure_checkpoint_dir
+from clearwatch.session import ensure_checkpoint_dir, partition_count
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -27,10 +27,10 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], partitions:
     """Exact linearly interpolated quantiles of the non-null values of ``column``."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    ranged = values.repartitionByRange(partitions or partition_count(values), "v")
     ordered = (
-        values.repartitionByRange(n_parts, "v")
+        ranged
         .sortWithinPartitions("v")
         .select("v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
         .checkpoint(eager=True)

@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clearwatch import schemas
+from clearwatch.session import partition_count
 
 LAYOUT_SORT = ["ano", "id_localidade", "id_tempo"]
 
 
-def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None) -> None:
-    n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def write_fact_layout(fact: DataFrame, path: str) -> None:
+    """Rewrite ``fact`` at ``path`` in range partitions sized by the input."""
+    rows = fact.select(*schemas.FACT_COLUMNS)
     (
-        fact.select(*schemas.FACT_COLUMNS)
-        .repartitionByRange(n, *LAYOUT_SORT)
+        rows.repartitionByRange(partition_count(rows), *LAYOUT_SORT)
         .sortWithinPartitions(*LAYOUT_SORT)
         .write.mode("overwrite")
         .partitionBy("ano")

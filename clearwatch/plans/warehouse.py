@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwatch import schemas
-from clearwatch.session import path_exists
+from clearwatch.session import partition_count, path_exists
 from clearwatch.functions import date_parts, state_to_region
-from clearwatch.operators.joins import new_members, resolve_surrogate_keys, sized_broadcast
+from clearwatch.operators.joins import new_members, resolve_surrogate_keys
 
 FACT_SORT = ["ano", "id_localidade", "id_tempo"]
 
@@ -88,14 +88,15 @@ class Warehouse:
     def write_facts(self, facts: DataFrame) -> None:
         """Overwrite the batch partitions present in ``facts``; others stay.
 
-        Range partitioning on (batch_id, ano, id_localidade, id_tempo) gives
-        evenly sized tasks even when one batch or state dominates, and each
-        task writes sorted files for only a few batches.
+        Range partitioning on (batch_id, ano, id_localidade, id_tempo) samples
+        the keys, so even a batch or state holding a third of the rows is
+        split into evenly sized tasks, and each task writes sorted files for
+        only a few batches. The partition count follows the input size.
         """
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = facts.select(*schemas.FACT_COLUMNS).repartitionByRange(
-            n, "batch_id", *FACT_SORT
-        ).sortWithinPartitions("batch_id", *FACT_SORT)
+        rows = facts.select(*schemas.FACT_COLUMNS)
+        laid_out = rows.repartitionByRange(partition_count(rows), "batch_id", *FACT_SORT).sortWithinPartitions(
+            "batch_id", *FACT_SORT
+        )
         (
             laid_out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -75,3 +75,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_WRITE_PARTITIONS = 200_000
+UNKNOWN_SIZE = 1 << 62
+
+
+def input_bytes(df) -> int:
+    """Bytes of the relations ``df`` reads (sum over the plan's leaf scans).
+
+    Used instead of the planner's estimate for the whole plan, which
+    multiplies the sides of a join and so overshoots by orders of magnitude.
+    """
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    except Exception:
+        return 0
+    # Relations without statistics report Long.MaxValue; they are left out.
+    return sum(x for x in sizes if x < UNKNOWN_SIZE)
+
+
+def partition_count(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions for writing ``df``: about ``target_bytes`` of input each, and
+    never fewer than the cluster's default parallelism, so small inputs still
+    use every core and large ones get evenly sized tasks and files."""
+    sc = df.sparkSession.sparkContext
+    return int(min(MAX_WRITE_PARTITIONS, max(sc.defaultParallelism, -(-input_bytes(df) // target_bytes))))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clearwatch import schemas
 from clearwatch.functions import label_degradation_type, state_to_region, utc_date
-from clearwatch.operators.deliveries import _version_order
+from clearwatch.operators.deliveries import version_order
 from clearwatch.operators.silver import silver_rows, silver_with_batch
 from clearwatch.plans import warehouse as wh_ops
 from clearwatch.plans.layers import quarantine_rows
@@ -165,7 +165,7 @@ def start_dedup_alerts(
     spark = records.sparkSession
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        w = Window.partitionBy("uid").orderBy(*_version_order(latest=False))
+        w = Window.partitionBy("uid").orderBy(*version_order(latest=False))
         first = batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
         emitted = read_epochs(spark, out_path, schemas.ALERT_RECORDS, before=epoch_id)
         if emitted is not None:
