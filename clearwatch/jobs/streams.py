@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clearwatch import schemas
 from clearwatch.jobs.common import REGION_SQL, SILVER_CTE, TYPE_LABEL_SQL, log
 from clearwatch.jobs.warehouse import seeded_warehouse
-from clearwatch.session import ensure_checkpoint_dir, new_run_dir
+from clearwatch.session import ensure_checkpoint_dir, new_run_dir, shuffle_partitions
 from clearwatch.sources import tables
 from clearwatch.streaming import pipelines
 from clearwatch.streaming.sinks import read_epochs
@@ -25,6 +25,12 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_stream(spark, tables.table_path(data_dir, "alert_records"))
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for aggregations whose groups are bounded by the
+    calendar (months or days x states x types): one per core is plenty."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver table built by the streaming ingest."""
     run = new_run_dir(spark, "stream_silver_ingest")
@@ -36,7 +42,8 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold-style aggregate kept up to date by the stream."""
     run = new_run_dir(spark, "stream_gold_update")
-    q = pipelines.start_gold_update(_stream(spark, data_dir), f"{run}/gold", f"{run}/checkpoint")
+    with shuffle_partitions(spark, _state_partitions(spark)):
+        q = pipelines.start_gold_update(_stream(spark, data_dir), f"{run}/gold", f"{run}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/gold")
 
@@ -44,7 +51,8 @@ def stream_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts per state of rows delivered at most 30 days late."""
     run = new_run_dir(spark, "stream_late_alert_counts")
-    q = pipelines.start_late_alert_counts(_stream(spark, data_dir), f"{run}/counts", f"{run}/checkpoint")
+    with shuffle_partitions(spark, _state_partitions(spark)):
+        q = pipelines.start_late_alert_counts(_stream(spark, data_dir), f"{run}/counts", f"{run}/checkpoint")
     q.awaitTermination()
     counts = spark.read.parquet(f"{run}/counts")
     dropped = counts.filter("too_late").agg(F.coalesce(F.sum("alerts"), F.lit(0))).first()[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -103,3 +104,20 @@ def partition_count(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     use every core and large ones get evenly sized tasks and files."""
     sc = df.sparkSession.sparkContext
     return int(min(MAX_WRITE_PARTITIONS, max(sc.defaultParallelism, -(-input_bytes(df) // target_bytes))))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int):
+    """Run the block with ``spark.sql.shuffle.partitions`` set to ``n``.
+
+    Used when starting a streaming query with small, bounded state: the
+    number of state partitions is fixed when the query first starts and is
+    kept in its checkpoint, so the session setting is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
