@@ -99,6 +99,9 @@ def header_schema(header: DbfHeader) -> StructType:
 
 
 def _filesystem(path: str):
+    """File system and in-filesystem path for a local path or URI."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
@@ -114,7 +117,7 @@ def list_files(path: str) -> list[str]:
     """``.dbf`` files at ``path`` (a file, or a folder searched recursively)."""
     fs, p = _filesystem(path)
     info = fs.get_file_info(p)
-    prefix = path[: len(path) - len(p)] if "://" in path else ""
+    prefix = "file://" if path.startswith("file:") else (path[: len(path) - len(p)] if "://" in path else "")
     if info.type == pafs.FileType.File:
         return [path]
     sel = pafs.FileSelector(p, recursive=True)
