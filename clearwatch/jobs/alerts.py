@@ -76,58 +76,72 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest Silver image date."""
     return ops.date_range(silver(spark, data_dir))
 
 
 def sorted_state_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct Silver state codes and their sorted, comma-joined list."""
     return ops.sorted_state_list(silver(spark, data_dir))
 
 
 def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each labelled degradation type in a state's alert area."""
     return ops.type_mix_by_state(silver(spark, data_dir)).select("estado", "label", "alerts", "area_km", "pct_of_state")
 
 
 def semester_area_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert count and area per state, year and semester."""
     return ops.semester_area_by_state(silver(spark, data_dir))
 
 
 def region_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert count, area and contributing states per region and year."""
     return ops.region_year_summary(silver(spark, data_dir))
 
 
 def largest_alerts_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest Silver alerts of each state, numbered from 1."""
     return ops.largest_alerts_per_state(silver(spark, data_dir), 10)
 
 
 def daily_alert_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver alert count and area per image date and state."""
     return ops.daily_alert_counts_by_state(silver(spark, data_dir))
 
 
 def monthly_area_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State-months more than three sample deviations from the state's monthly mean."""
     return ops.monthly_area_anomalies(silver(spark, data_dir))
 
 
 def peak_month_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month with the largest area per state and year (earliest wins a tie)."""
     return ops.peak_month_by_state_year(silver(spark, data_dir))
 
 
 def state_month_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and area per state and month, with the change against a year earlier."""
     return ops.state_month_yoy(silver(spark, data_dir))
 
 
 def rolling_12m_area_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve calendar months of area per state, at each month with alerts."""
     return ops.rolling_12m_area_by_state(silver(spark, data_dir))
 
 
 def cumulative_area_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area per state and year with its running total since the state's first year."""
     return ops.cumulative_area_by_state(silver(spark, data_dir)).select("estado", "ano", "area_km", "cumulative_area_km")
 
 
 def top_states_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three states with the largest alert area in each month."""
     return ops.top_states_per_month(silver(spark, data_dir), 3)
 
 
 def approx_median_area_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate median area per state (rank error under 0.01%)."""
     return ops.approx_median_by(silver(spark, data_dir))
 
 
@@ -210,18 +224,22 @@ def dedupe_redelivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert ids delivered more than once with differing content, with first and last areas."""
     return deliveries.alert_corrections(raw_alerts(spark, data_dir))
 
 
 def late_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: rows, dated rows, rows over 60 days late and the longest delay."""
     return deliveries.late_alert_report(raw_alerts(spark, data_dir))
 
 
 def delivery_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: rows, files, year-code, Silver and quarantined rows, date span."""
     return deliveries.delivery_batch_summary(raw_alerts(spark, data_dir))
 
 
 def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw state values that are not valid codes, with counts and a suggested fix."""
     return deliveries.state_code_audit(raw_alerts(spark, data_dir))
 
 

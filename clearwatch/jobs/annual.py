@@ -14,40 +14,49 @@ def read_annual_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cleared area per year and its percent change from the previous year."""
     return ops.annual_total(annual_rates(spark, data_dir))
 
 
 def annual_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States ranked within each year by cleared area, no cut-off."""
     return ops.annual_state_ranking(annual_rates(spark, data_dir))
 
 
 def share_within_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rate line as a percentage of its year's total."""
     return ops.share_within_year(annual_rates(spark, data_dir))
 
 
 def annual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and sample deviation of the year's rate lines."""
     return ops.annual_stats(annual_rates(spark, data_dir))
 
 
 def cagr_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound annual growth of the total area between the first and last year."""
     return ops.cagr(annual_rates(spark, data_dir)).select("first_year", "last_year", "first_area", "last_area", "cagr")
 
 
 def cagr_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound annual growth of each state's area between its first and last year."""
     return ops.cagr(annual_rates(spark, data_dir), ["estado"]).select(
         "estado", "first_year", "last_year", "first_area", "last_area", "cagr"
     )
 
 
 def boundary_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate lines of the first and of the last year, labelled first/last."""
     return ops.boundary_year_rows(annual_rates(spark, data_dir))
 
 
 def annual_trend_slope_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope and intercept of each state's yearly area."""
     return ops.annual_trend_slope_by_state(annual_rates(spark, data_dir))
 
 
 def forecast_annual_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's area per state from a line fitted to its latest ten years."""
     return ops.forecast_annual_area(annual_rates(spark, data_dir))
 
 

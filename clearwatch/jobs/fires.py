@@ -14,14 +14,17 @@ def read_fire_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fire_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: monthly mean, peak month, change of the total and 3-year rolling mean."""
     return ops.fire_year_metrics(fire_year_rows(spark, data_dir))
 
 
 def fire_months_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fire matrix as one row per year and present month."""
     return ops.fire_months_long(fire_year_rows(spark, data_dir))
 
 
 def fire_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fire count of each calendar month across years and its share of the cycle."""
     return ops.fire_monthly_climatology(fire_year_rows(spark, data_dir))
 
 

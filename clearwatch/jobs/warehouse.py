@@ -41,14 +41,17 @@ def _stored_silver(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
 
 
 def new_dimension_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver image dates the stored time dimension does not hold yet."""
     return wh_ops.new_dimension_dates(silver(spark, data_dir), tables.dim_time(spark, data_dir))
 
 
 def new_dimension_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver state codes the stored location dimension does not hold yet."""
     return wh_ops.new_dimension_states(silver(spark, data_dir), tables.dim_location(spark, data_dir))
 
 
 def resolve_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows with their dimension ids, null where no member exists."""
     resolved = joins.resolve_surrogate_keys(
         silver(spark, data_dir), tables.dim_time(spark, data_dir), tables.dim_location(spark, data_dir)
     )
@@ -56,22 +59,26 @@ def resolve_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with their date and location attributes; orphan facts drop out."""
     return joins.star_join_facts(
         tables.fact_alerts(spark, data_dir), tables.dim_time(spark, data_dir), tables.dim_location(spark, data_dir)
     )
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose foreign key has no dimension row, per foreign key."""
     return quality.orphan_facts(
         tables.fact_alerts(spark, data_dir), tables.dim_time(spark, data_dir), tables.dim_location(spark, data_dir)
     )
 
 
 def check_invalid_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning check: stored facts with null or zero area."""
     return quality.check_invalid_area(tables.fact_alerts(spark, data_dir))
 
 
 def fact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total, mean, min and max area over the stored fact table."""
     return quality.fact_stats(tables.fact_alerts(spark, data_dir))
 
 
@@ -79,6 +86,7 @@ STORED_TABLES = ["alert_records", "annual_rates", "fire_months", "wh_dim_time",
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each stored table and whether it has rows."""
     return quality.table_row_counts({t: tables.read_table(spark, data_dir, t) for t in STORED_TABLES})
 
 
@@ -90,6 +98,7 @@ def fact_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven integrity checks of the stored star schema."""
     return quality.integrity_report(
         tables.fact_alerts(spark, data_dir), tables.dim_time(spark, data_dir), tables.dim_location(spark, data_dir)
     )
