@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clearwatch import schemas
 from clearwatch.jobs.common import REGION_SQL, SILVER_CTE, TYPE_LABEL_SQL, log
 from clearwatch.jobs.warehouse import seeded_warehouse
-from clearwatch.session import ensure_checkpoint_dir, new_run_dir, shuffle_partitions
+from clearwatch.session import new_run_dir, shuffle_partitions
 from clearwatch.sources import tables
 from clearwatch.streaming import pipelines
 from clearwatch.streaming.sinks import read_epochs
@@ -71,7 +71,6 @@ def stream_dedup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact content after the streaming load, joined to the final dimensions."""
-    ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "stream_warehouse_load")
     wh = seeded_warehouse(spark, data_dir, f"{run}/warehouse")
     q = pipelines.start_warehouse_load(_stream(spark, data_dir), wh, f"{run}/checkpoint")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwatch.operators.alerts import monthly_profiles
+from clearwatch.session import ensure_checkpoint_dir
 
 MONTHS = list(range(1, 13))
 
@@ -35,10 +36,12 @@ def state_profile_clusters(silver: DataFrame, k: int = 3, seed: int = 7, max_ite
     ``k`` is capped at the number of states. Clusters are numbered by their
     smallest member state, so numbering does not depend on the random start.
     """
-    profiles = profile_vectors(silver).cache()
+    # Profiles are one small row per state; checkpointing them to the shared
+    # folder keeps k-means' repeated passes from re-aggregating the alerts.
+    ensure_checkpoint_dir(silver.sparkSession)
+    profiles = profile_vectors(silver).checkpoint(eager=True)
     n = profiles.count()
     if n == 0:
-        profiles.unpersist()
         return silver.sparkSession.createDataFrame(
             [], "estado string, cluster int, alerts bigint, area_km double, peak_month int, distance double"
         )

@@ -19,7 +19,7 @@ from clearwatch.operators.silver import silver_rows, silver_with_batch
 from clearwatch.plans import warehouse as wh_ops
 from clearwatch.plans.layers import quarantine_rows
 from clearwatch.plans.warehouse import Warehouse
-from clearwatch.streaming.sinks import read_epochs, write_epoch
+from clearwatch.streaming.sinks import EPOCH, read_epochs, write_epoch
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -210,20 +210,28 @@ def start_dedup_alerts_stateful(
 
 
 def start_warehouse_load(
-    records: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True, interval: str | None = None,
+    records: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True,
+    interval: str | None = None, staging: str | None = None,
 ) -> StreamingQuery:
     """Load each micro-batch into the star schema: dimensions, then facts.
 
-    The micro-batch's Silver rows are materialised once (checkpointed to the
-    shared folder), new dimension members are appended, and the facts of
-    every delivery batch present replace that batch's stored facts. Replaying
-    a micro-batch adds no member twice and rewrites the same batches.
-    A delivery batch must arrive within one micro-batch (one file per batch,
-    as delivered; the file source never splits a file).
+    The micro-batch's Silver rows are first written to a staging table under
+    the micro-batch id (``staging``, by default next to the warehouse) and
+    read back, so the three loads read stored rows instead of re-parsing the
+    delivery; new dimension members are appended, and the facts of every
+    delivery batch present replace that batch's stored facts. Replaying a
+    micro-batch rewrites its staging partition, adds no member twice and
+    rewrites the same batches. A delivery batch must arrive within one
+    micro-batch (one file per batch, as delivered; the file source never
+    splits a file).
     """
+    staging = staging or f"{warehouse.root}/_staging_silver"
+    spark = records.sparkSession
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        silver = silver_with_batch(batch).checkpoint(eager=True)
+        write_epoch(silver_with_batch(batch), staging, epoch_id)
+        staged = read_epochs(spark, staging)
+        silver = staged.filter(F.col(EPOCH) == epoch_id).drop(EPOCH)
         if silver.isEmpty():
             return
         wh_ops.load_dim_time(warehouse, silver)

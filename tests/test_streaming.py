@@ -96,7 +96,6 @@ def test_gold_stream_restarts_do_not_double_count(spark, scratch):
 def test_warehouse_stream_replaces_redelivered_batch(spark, scratch):
     from tests.test_warehouse import empty_warehouse
 
-    spark.sparkContext.setCheckpointDir(scratch + "/rdd")
     wh: Warehouse = empty_warehouse(spark, scratch + "/wh")
     src = scratch + "/src"
     d = dt.datetime
