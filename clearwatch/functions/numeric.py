@@ -30,7 +30,7 @@ def parse_brazilian_number(text: Column | str, strict: bool = True) -> Column:
     if not strict:
         return value
     return F.when(
-        t.isNotNull() & value.isNull(),
+        t.isNotNull() & (t != F.lit("")) & value.isNull(),
         F.raise_error(F.concat(F.lit("unparseable Brazilian number: '"), t, F.lit("'"))),
     ).otherwise(value)
 
@@ -46,4 +46,5 @@ def plain_decimal_text(c: Column | str) -> Column:
     large = x.cast("decimal(38,6)").cast("string")
     text = F.when(F.abs(x) < F.lit(1e7), small).otherwise(large)
     trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.when(x.isNotNull(), trimmed)
+    infinite = x.isin(float("inf"), float("-inf"))
+    return F.when(infinite, F.when(x > 0, F.lit("Infinity")).otherwise(F.lit("-Infinity"))).when(x.isNotNull(), trimmed)

@@ -29,9 +29,9 @@ def test_semester_boundaries(spark):
 
 
 def test_brazilian_numbers(spark):
-    df = spark.createDataFrame([("11.814,00",), ("0,00",), ("1.5",), (" 385,00 ",), (None,)], "t string")
+    df = spark.createDataFrame([("11.814,00",), ("0,00",), ("1.5",), (" 385,00 ",), (None,), ("  ",)], "t string")
     got = [r.v for r in df.select(parse_brazilian_number("t").alias("v")).collect()]
-    assert got == [11814.0, 0.0, 15.0, 385.0, None]
+    assert got == [11814.0, 0.0, 15.0, 385.0, None, None]
 
 
 def test_brazilian_number_garbage_fails_the_job(spark):
@@ -42,9 +42,9 @@ def test_brazilian_number_garbage_fails_the_job(spark):
 
 
 def test_plain_decimal_text(spark):
-    df = spark.createDataFrame([(-0.5,), (-2.0,), (-3e-05,), (12345678.9,), (None,)], "x double")
+    df = spark.createDataFrame([(-0.5,), (-2.0,), (-3e-05,), (12345678.9,), (None,), (float("-inf"),)], "x double")
     got = [r.t for r in df.select(plain_decimal_text("x").alias("t")).collect()]
-    assert got == ["-0.5", "-2", "-0.00003", "12345678.9", None]
+    assert got == ["-0.5", "-2", "-0.00003", "12345678.9", None, "-Infinity"]
 
 
 def test_regions_are_exact(spark):
