@@ -20,9 +20,9 @@ def parse_brazilian_number(text: Column | str, strict: bool = True) -> Column:
     """Brazilian number text (``2.098,00``) to a double.
 
     Blanks at either end are removed, every ``.`` thousands mark is removed
-    and the ``,`` decimal mark becomes ``.``. Null stays null. Text that then
-    does not read as a number raises an error when ``strict`` (the default),
-    else gives null.
+    and the ``,`` decimal mark becomes ``.``. Null and blank text give null.
+    Other text that then does not read as a number raises an error when
+    ``strict`` (the default), else gives null.
     """
     t = F.trim(_col(text))
     cleaned = F.translate(F.regexp_replace(t, r"\.", ""), ",", ".")
