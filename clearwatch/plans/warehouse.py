@@ -13,6 +13,11 @@ Tables are Parquet folders below a warehouse root:
 
 Loads are plain Spark writes: one job per table, counts taken with
 ``Observation`` during the write, never by re-reading what was appended.
+A one-row load state (``_fact_state``: rows and largest fact id) is kept
+next to the tables, so a load reads only the partitions of the batches it
+replaces, never the whole fact table. If a load fails after writing facts,
+rerun the same batches (they are overwritten) or call
+``Warehouse.refresh_fact_state``.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ from clearwatch.functions import date_parts, state_to_region
 from clearwatch.operators.joins import new_members, resolve_surrogate_keys
 
 FACT_SORT = ["ano", "id_localidade", "id_tempo"]
+FACT_STATE = "_fact_state"
+FACT_STATE_SCHEMA = "rows bigint, max_id bigint"
 
 TABLE_SCHEMAS = {
     "dim_time": schemas.DIM_TIME,
@@ -139,6 +146,37 @@ class Warehouse:
         self.write_dimension("dim_time", dim_time, mode="overwrite")
         self.write_dimension("dim_location", dim_location, mode="overwrite")
         self.write_facts(fact)
+        self.save_fact_state(*self._scan_fact_state())
+
+    def _scan_fact_state(self) -> tuple[int, int]:
+        r = self.read("fact").agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.max("id_fato"), F.lit(0)).alias("m")).first()
+        return int(r["rows"]), int(r["m"])
+
+    def fact_state(self) -> tuple[int, int]:
+        """(rows, largest id_fato) of the fact table, from its one-row load state.
+
+        Loads keep the state current, so a load never scans the whole fact
+        table; a warehouse without state (created by other tools) gets it
+        from one full scan, the first time only.
+        """
+        path = self.path(FACT_STATE)
+        if not path_exists(self.spark, path):
+            state = self._scan_fact_state()
+            self.save_fact_state(*state)
+            return state
+        r = self.spark.read.schema(FACT_STATE_SCHEMA).parquet(path).first()
+        return int(r["rows"]), int(r["max_id"])
+
+    def refresh_fact_state(self) -> tuple[int, int]:
+        """Recompute the load state with one full scan (after a failed load)."""
+        state = self._scan_fact_state()
+        self.save_fact_state(*state)
+        return state
+
+    def save_fact_state(self, rows: int, max_id: int) -> None:
+        self.spark.createDataFrame([(rows, max_id)], FACT_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.path(FACT_STATE)
+        )
 
 
 def _number_new_members(new: DataFrame, dim: DataFrame, id_col: str, order_col: str) -> DataFrame:
@@ -228,15 +266,9 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     if not batch_ids:
         raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
     replaced = F.col("batch_id").isin(batch_ids)
-    before = (
-        wh.read("fact")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.max("id_fato"), F.lit(0)).alias("max_id"),
-            F.count_if(replaced).alias("removed"),
-        )
-        .first()
-    )
+    rows_before, max_id = wh.fact_state()
+    # Partition pruning: only the folders of the replaced batches are read.
+    removed = wh.read("fact").filter(replaced).count()
     resolved = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
     reason = reject_reason()
     # Outcome counts are taken in one aggregation before the write: the
@@ -246,16 +278,18 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
         F.count_if(reason.isNull()).alias("inserted"),
         *[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS],
     ).first()
-    wh.write_facts(fact_rows(resolved, int(before["max_id"]) + 1))
+    wh.write_facts(fact_rows(resolved, max_id + 1))
     if any(metrics[r] for r in REJECT_REASONS):
         # A redelivered batch whose rows all failed to resolve wrote nothing,
         # so its stored facts must be cleared explicitly.
         loadable = {r.batch_id for r in resolved.filter(reason.isNull()).select("batch_id").distinct().collect()}
         wh.clear_batches([b for b in batch_ids if b not in loadable])
-    rows_before, removed, inserted = int(before["rows"]), int(before["removed"]), int(metrics["inserted"])
+    inserted = int(metrics["inserted"])
+    new_max = wh.read("fact").filter(replaced).agg(F.max("id_fato")).first()[0]
+    wh.save_fact_state(rows_before - removed + inserted, max(max_id, int(new_max or 0)))
     return FactLoadResult(
         rows_before=rows_before,
-        rows_removed=removed,
+        rows_removed=int(removed),
         rows_inserted=inserted,
         rows_after=rows_before - removed + inserted,
         rejected={r: int(metrics[r]) for r in REJECT_REASONS},

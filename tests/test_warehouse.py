@@ -133,3 +133,14 @@ def test_layout_prunes_by_year(spark, small_dir):
     assert "PartitionFilters: [isnotnull(ano" in scan and "= 2020)" in scan
     sources = {r.f for r in one_year.select(F.input_file_name().alias("f")).distinct().collect()}
     assert sources and all("/ano=2020/" in f for f in sources)
+
+
+def test_load_state_tracks_rows_and_ids(spark, scratch):
+    wh = empty_warehouse(spark, scratch)
+    load(wh, spark, [alert(uid=str(i)) for i in range(4)])
+    load(wh, spark, [alert(uid="x", batch_id="2022-W40")])
+    rows, max_id = wh.fact_state()
+    stored = wh.read("fact")
+    assert rows == stored.count() == 5
+    assert max_id == stored.agg(F.max("id_fato")).first()[0]
+    assert wh.refresh_fact_state() == (rows, max_id)
