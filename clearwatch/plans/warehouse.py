@@ -13,11 +13,11 @@ Tables are Parquet folders below a warehouse root:
 
 Loads are plain Spark writes: one job per table, counts taken with
 ``Observation`` during the write, never by re-reading what was appended.
-A one-row load state (``_fact_state``: rows and largest fact id) is kept
-next to the tables, so a load reads only the partitions of the batches it
-replaces, never the whole fact table. If a load fails after writing facts,
-rerun the same batches (they are overwritten) or call
-``Warehouse.refresh_fact_state``.
+A batch manifest (``_fact_batches``: rows and largest fact id per delivery
+batch, one row per batch) is kept next to the tables, so a load never reads
+the fact table: replaced rows and the next id come from the manifest. If a
+load fails after writing facts, rerun the same batches (they are
+overwritten) or call ``Warehouse.refresh_fact_state``.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from clearwatch.functions import date_parts, state_to_region
 from clearwatch.operators.joins import new_members, resolve_surrogate_keys
 
 FACT_SORT = ["ano", "id_localidade", "id_tempo"]
-FACT_STATE = "_fact_state"
-FACT_STATE_SCHEMA = "rows bigint, max_id bigint"
+BATCH_MANIFEST = "_fact_batches"
+MANIFEST_SCHEMA = "batch_id string, rows bigint, max_id bigint"
 
 TABLE_SCHEMAS = {
     "dim_time": schemas.DIM_TIME,
@@ -146,39 +146,50 @@ class Warehouse:
         self.write_dimension("dim_time", dim_time, mode="overwrite")
         self.write_dimension("dim_location", dim_location, mode="overwrite")
         self.write_facts(fact)
-        self.save_fact_state(*self._scan_fact_state())
+        self.save_manifest(_manifest_of(fact))
 
-    def _scan_fact_state(self) -> tuple[int, int]:
-        r = self.read("fact").agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.max("id_fato"), F.lit(0)).alias("m")).first()
-        return int(r["rows"]), int(r["m"])
-
-    def fact_state(self) -> tuple[int, int]:
-        """(rows, largest id_fato) of the fact table, from its one-row load state.
+    def batch_manifest(self) -> DataFrame:
+        """One row per stored delivery batch: ``batch_id``, ``rows``, ``max_id``.
 
-        Loads keep the state current, so a load never scans the whole fact
-        table; a warehouse without state (created by other tools) gets it
-        from one full scan, the first time only.
+        Loads keep it current, so they never scan the fact table; a warehouse
+        without one (created by other tools) gets it from one full scan, the
+        first time only.
         """
-        path = self.path(FACT_STATE)
+        path = self.path(BATCH_MANIFEST)
         if not path_exists(self.spark, path):
-            state = self._scan_fact_state()
-            self.save_fact_state(*state)
-            return state
-        r = self.spark.read.schema(FACT_STATE_SCHEMA).parquet(path).first()
-        return int(r["rows"]), int(r["max_id"])
+            self.save_manifest(_manifest_of(self.read("fact")))
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+
+    def fact_state(self) -> tuple[int, int]:
+        """(rows, largest id_fato) of the fact table, from the batch manifest."""
+        r = self.batch_manifest().agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.max("max_id"), F.lit(0)).alias("m")
+        ).first()
+        return int(r["rows"]), int(r["m"])
 
     def refresh_fact_state(self) -> tuple[int, int]:
-        """Recompute the load state with one full scan (after a failed load)."""
-        state = self._scan_fact_state()
-        self.save_fact_state(*state)
-        return state
-
-    def save_fact_state(self, rows: int, max_id: int) -> None:
-        self.spark.createDataFrame([(rows, max_id)], FACT_STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self.path(FACT_STATE)
+        """Rebuild the batch manifest with one full scan (after a failed load)."""
+        self.save_manifest(_manifest_of(self.read("fact")))
+        return self.fact_state()
+
+    def save_manifest(self, manifest: DataFrame) -> None:
+        """Replace the manifest (a few hundred rows: one per delivery batch).
+
+        It is computed to a local list first, because the new manifest is
+        usually derived from the stored one at the same path.
+        """
+        rows = [tuple(r) for r in manifest.select("batch_id", "rows", "max_id").collect()]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.path(BATCH_MANIFEST)
         )
 
 
+def _manifest_of(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("batch_id").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"), F.max("id_fato").cast("long").alias("max_id")
+    )
+
+
 def _number_new_members(new: DataFrame, dim: DataFrame, id_col: str, order_col: str) -> DataFrame:
     """New members numbered max(stored id) + 1, + 2, ... in ``order_col`` order.
 
@@ -266,33 +277,33 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     if not batch_ids:
         raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
     replaced = F.col("batch_id").isin(batch_ids)
+    manifest = wh.batch_manifest()
     rows_before, max_id = wh.fact_state()
-    # Partition pruning: only the folders of the replaced batches are read.
-    removed = wh.read("fact").filter(replaced).count()
+    removed = manifest.filter(replaced).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     resolved = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
     reason = reject_reason()
-    # Outcome counts are taken in one aggregation before the write: the
-    # write's range partitioning samples its input in a separate job, so
-    # metrics observed inside the write plan would be counted twice.
-    metrics = resolved.agg(
-        F.count_if(reason.isNull()).alias("inserted"),
-        *[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS],
-    ).first()
-    wh.write_facts(fact_rows(resolved, max_id + 1))
-    if any(metrics[r] for r in REJECT_REASONS):
+    rejected = resolved.agg(*[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS]).first()
+    facts = fact_rows(resolved, max_id + 1)
+    # Ids come from a scan and broadcast joins with no shuffle before them,
+    # so this pass assigns exactly the ids the write assigns; it yields the
+    # new manifest rows (rows and largest id per loaded batch).
+    loaded = _manifest_of(facts).collect()
+    wh.write_facts(facts)
+    loadable = {r.batch_id for r in loaded}
+    emptied = [b for b in batch_ids if b not in loadable]
+    if emptied:
         # A redelivered batch whose rows all failed to resolve wrote nothing,
         # so its stored facts must be cleared explicitly.
-        loadable = {r.batch_id for r in resolved.filter(reason.isNull()).select("batch_id").distinct().collect()}
-        wh.clear_batches([b for b in batch_ids if b not in loadable])
-    inserted = int(metrics["inserted"])
-    new_max = wh.read("fact").filter(replaced).agg(F.max("id_fato")).first()[0]
-    wh.save_fact_state(rows_before - removed + inserted, max(max_id, int(new_max or 0)))
+        wh.clear_batches(emptied)
+    kept = manifest.filter(~replaced)
+    wh.save_manifest(kept.unionByName(wh.spark.createDataFrame([tuple(r) for r in loaded], MANIFEST_SCHEMA)))
+    inserted = sum(r["rows"] for r in loaded)
     return FactLoadResult(
         rows_before=rows_before,
         rows_removed=int(removed),
         rows_inserted=inserted,
         rows_after=rows_before - removed + inserted,
-        rejected={r: int(metrics[r]) for r in REJECT_REASONS},
+        rejected={r: int(rejected[r]) for r in REJECT_REASONS},
     )
 
 
