@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clearwatch import schemas
 from clearwatch.jobs.common import REGION_SQL, SILVER_CTE, TYPE_LABEL_SQL, log
 from clearwatch.jobs.warehouse import seeded_warehouse
-from clearwatch.session import new_run_dir, shuffle_partitions
+from clearwatch.session import new_run_dir, path_exists, shuffle_partitions
 from clearwatch.sources import tables
 from clearwatch.streaming import pipelines
 from clearwatch.streaming.sinks import read_epochs
@@ -45,7 +45,9 @@ def stream_gold_update(spark: SparkSession, data_dir: str) -> DataFrame:
     with shuffle_partitions(spark, _state_partitions(spark)):
         q = pipelines.start_gold_update(_stream(spark, data_dir), f"{run}/gold", f"{run}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/gold")
+    if not path_exists(spark, f"{run}/gold"):
+        return spark.createDataFrame([], schemas.GOLD)
+    return spark.read.schema(schemas.GOLD).parquet(f"{run}/gold")
 
 
 def stream_late_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,8 @@ def stream_late_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     with shuffle_partitions(spark, _state_partitions(spark)):
         q = pipelines.start_late_alert_counts(_stream(spark, data_dir), f"{run}/counts", f"{run}/checkpoint")
     q.awaitTermination()
+    if not path_exists(spark, f"{run}/counts"):
+        return spark.createDataFrame([], "data_imagem date, estado string, alerts bigint, area_km double")
     counts = spark.read.parquet(f"{run}/counts")
     dropped = counts.filter("too_late").agg(F.coalesce(F.sum("alerts"), F.lit(0))).first()[0]
     log.info("stream_late_alert_counts: %d rows dropped as too late", dropped)
@@ -66,6 +70,8 @@ def stream_dedup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     q = pipelines.start_dedup_alerts(_stream(spark, data_dir), f"{run}/alerts_first", f"{run}/checkpoint")
     q.awaitTermination()
     out = read_epochs(spark, f"{run}/alerts_first", schemas.ALERT_RECORDS)
+    if out is None:
+        return spark.createDataFrame([], schemas.ALERT_RECORDS)
     return out.select(*schemas.ALERT_COLUMNS)
 
 

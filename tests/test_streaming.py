@@ -111,3 +111,15 @@ def test_warehouse_stream_replaces_redelivered_batch(spark, scratch):
     run()
     assert [r.area_km for r in wh.read("fact").collect()] == [1.5]
     assert wh.read("dim_time").count() == 1
+
+
+def test_stream_jobs_on_a_table_with_no_rows(spark, scratch):
+    from clearwatch.jobs import streams
+
+    # A made-up data folder whose alert table has a schema but no rows.
+    folder = scratch + "/empty"
+    alerts_df(spark, []).write.parquet(folder + "/alert_records.parquet")
+    assert streams.stream_silver_ingest(spark, folder).count() == 0
+    assert streams.stream_gold_update(spark, folder).count() == 0
+    assert streams.stream_late_alert_counts(spark, folder).count() == 0
+    assert streams.stream_dedup_alerts(spark, folder).count() == 0
