@@ -44,25 +44,28 @@ def one_version_per_uid(records: DataFrame, latest: bool = True) -> DataFrame:
 def alert_corrections(records: DataFrame) -> DataFrame:
     """Alert ids delivered with differing content, and their first/last areas.
 
-    Two grouped passes: per (uid, content) to collapse exact repeats, then
-    per uid. The boundary areas come from ``min``/``max`` over structs of
-    (delivery time, area order), which aggregate partially like any sum.
+    Two grouped passes. Per (uid, content) a hash aggregation collapses
+    exact repeats, keeping their count and first and last delivery times;
+    since the area is part of the content, each version has one area. Per
+    uid, ``min``/``max`` over (delivery time, area order) structs then pick
+    the boundary areas from the few versions.
     """
     per_version = records.groupBy(*CONTENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.min(F.struct("delivered_at", F.col("area_km").isNull().alias("null_area"), (-F.col("area_km")).alias("neg"))).alias("first"),
-        F.max(F.struct("delivered_at", F.col("area_km").isNotNull().alias("has_area"), F.col("area_km").alias("area"))).alias("last"),
+        F.min("delivered_at").alias("first_ts"),
+        F.max("delivered_at").alias("last_ts"),
     )
+    area = F.col("area_km")
     per_uid = per_version.groupBy("uid").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("deliveries").cast("long").alias("deliveries"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
+        F.min(F.struct(F.col("first_ts").alias("ts"), area.isNull().alias("null_area"), (-area).alias("neg"))).alias("first"),
+        F.max(F.struct(F.col("last_ts").alias("ts"), area.isNotNull().alias("has_area"), area.alias("area"))).alias("last"),
     )
     return per_uid.filter(F.col("versions") >= 2).select(
         "uid", "versions", "deliveries",
-        F.col("first.delivered_at").alias("first_delivered"),
-        F.col("last.delivered_at").alias("last_delivered"),
+        F.col("first.ts").alias("first_delivered"),
+        F.col("last.ts").alias("last_delivered"),
         (-F.col("first.neg")).alias("first_area"),
         F.col("last.area").alias("last_area"),
     )
