@@ -251,19 +251,6 @@ def reject_reason() -> F.Column:
     )
 
 
-def fact_rows(resolved: DataFrame, first_id: int) -> DataFrame:
-    """Facts from resolved rows; ids unique and at least ``first_id``.
-
-    ``monotonically_increasing_id`` is unique per task and row, whatever the
-    partitioning, and a retried task reuses the same ids for the same count,
-    so ids stay unique across retries without a global sort.
-    """
-    return resolved.filter(reject_reason().isNull()).select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).alias("id_fato"),
-        "id_tempo", "id_localidade", "tipo_degradacao", "area_km", "batch_id", "ano",
-    )
-
-
 def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResult:
     """Replace, batch by batch, the stored facts with the facts of these Silver rows.
 
@@ -271,39 +258,54 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     of every batch present are replaced; other batches stay as they are.
     Rows whose date or state has no dimension member are skipped and counted
     by reason. An empty input is refused before anything is written.
+
+    The input is read twice (once to count, once to write), the fact table
+    never: rows replaced and the next id come from the batch manifest.
     """
-    # One id per delivery batch in this load: at most one per calendar week.
-    batch_ids = [r.batch_id for r in silver_batches.select("batch_id").distinct().collect()]
-    if not batch_ids:
-        raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
-    replaced = F.col("batch_id").isin(batch_ids)
     manifest = wh.batch_manifest()
     rows_before, max_id = wh.fact_state()
-    removed = manifest.filter(replaced).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     resolved = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
-    reason = reject_reason()
-    rejected = resolved.agg(*[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS]).first()
-    facts = fact_rows(resolved, max_id + 1)
-    # Ids come from a scan and broadcast joins with no shuffle before them,
-    # so this pass assigns exactly the ids the write assigns; it yields the
-    # new manifest rows (rows and largest id per loaded batch).
-    loaded = _manifest_of(facts).collect()
-    wh.write_facts(facts)
-    loadable = {r.batch_id for r in loaded}
-    emptied = [b for b in batch_ids if b not in loadable]
+    # Rows are numbered before the reject filter (rejected rows leave gaps).
+    # monotonically_increasing_id is unique per task and row whatever the
+    # partitioning, so ids stay unique under task retries without a global
+    # sort; and as it follows a scan and broadcast joins with no shuffle, the
+    # counting pass and the write pass assign exactly the same ids.
+    numbered = resolved.select(
+        "*",
+        reject_reason().alias("_reason"),
+        (F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("id_fato"),
+    )
+    ok = F.col("_reason").isNull()
+    # One row per delivery batch in this load: at most one per calendar week.
+    per_batch = (
+        numbered.groupBy("batch_id")
+        .agg(
+            F.count_if(ok).alias("rows"),
+            F.max(F.when(ok, F.col("id_fato"))).alias("max_id"),
+            *[F.count_if(F.col("_reason") == F.lit(r)).alias(r) for r in REJECT_REASONS],
+        )
+        .collect()
+    )
+    if not per_batch:
+        raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
+    batch_ids = [r.batch_id for r in per_batch]
+    replaced = F.col("batch_id").isin(batch_ids)
+    removed = int(manifest.filter(replaced).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+    wh.write_facts(numbered.filter(ok).select(*schemas.FACT_COLUMNS))
+    emptied = [r.batch_id for r in per_batch if r["rows"] == 0]
     if emptied:
         # A redelivered batch whose rows all failed to resolve wrote nothing,
         # so its stored facts must be cleared explicitly.
         wh.clear_batches(emptied)
-    kept = manifest.filter(~replaced)
-    wh.save_manifest(kept.unionByName(wh.spark.createDataFrame([tuple(r) for r in loaded], MANIFEST_SCHEMA)))
-    inserted = sum(r["rows"] for r in loaded)
+    loaded = [(r.batch_id, int(r["rows"]), int(r["max_id"])) for r in per_batch if r["rows"] > 0]
+    wh.save_manifest(manifest.filter(~replaced).unionByName(wh.spark.createDataFrame(loaded, MANIFEST_SCHEMA)))
+    inserted = sum(r[1] for r in loaded)
     return FactLoadResult(
         rows_before=rows_before,
-        rows_removed=int(removed),
+        rows_removed=removed,
         rows_inserted=inserted,
         rows_after=rows_before - removed + inserted,
-        rejected={r: int(rejected[r]) for r in REJECT_REASONS},
+        rejected={r: int(sum(b[r] for b in per_batch)) for r in REJECT_REASONS},
     )
 
 
