@@ -100,8 +100,8 @@ def rule_failure_counts(candidates: DataFrame) -> DataFrame:
 def failure_cases(candidates: DataFrame) -> DataFrame:
     """One row per (input row, broken rule) with the failing value as text.
 
-    Each row builds a small array of (rule, value, broken) structs, keeps the
-    broken ones and unnests them; nothing is shuffled.
+    Each failing row builds a small array of (rule, value, broken) structs,
+    keeps the broken ones and unnests them; nothing is shuffled.
     """
     cases = F.array(
         *[
@@ -114,7 +114,10 @@ def failure_cases(candidates: DataFrame) -> DataFrame:
             for r in rules()
         ]
     )
-    exploded = candidates.select(F.inline(F.filter(cases, lambda x: x["broken"])))
+    # Only rows breaking some rule can yield cases; the cheap filter form of
+    # the contract selects them before the per-rule array is built.
+    failing = candidates.filter(~passes_contract())
+    exploded = failing.select(F.inline(F.filter(cases, lambda x: x["broken"])))
     return exploded.select("column_name", "check_name", "failure_case")
 
 
