@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_COMPACT = r"^[0-9]{8}$"
+# Whole-string patterns: \z, unlike $, does not also match before a final newline.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_COMPACT = r"^[0-9]{8}\z"
 
 
 def parse_image_date(text: Column | str) -> Column:

@@ -47,7 +47,7 @@ def rules() -> list[Rule]:
         Rule("dia", "not_null", d.isNull(), d.cast("string")),
         Rule("dia", "range_1_31", _outside(d, 1, 31), d.cast("string")),
         Rule("ano_mes", "not_null", ym.isNull(), ym),
-        Rule("ano_mes", "pattern", ym.isNotNull() & ~ym.rlike(r"^[0-9]{4}-[0-9]{2}$"), ym),
+        Rule("ano_mes", "pattern", ym.isNotNull() & ~ym.rlike(r"^[0-9]{4}-[0-9]{2}\z"), ym),
     ]
 
 

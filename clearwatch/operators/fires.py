@@ -16,7 +16,7 @@ MONTH_NAMES = [
 
 def fire_years(matrix: DataFrame) -> DataFrame:
     """Year rows only: the label is digits; summary footers are dropped."""
-    return matrix.filter(F.col("rotulo").rlike(r"^[0-9]+$")).select(
+    return matrix.filter(F.col("rotulo").rlike(r"^[0-9]+\z")).select(
         F.col("rotulo").try_cast("int").alias("ano"), *MONTH_COLUMNS, "total"
     )
 

@@ -23,7 +23,8 @@ from clearwatch import schemas
 from clearwatch.functions import date_parts, nan_to_null, parse_image_date
 from clearwatch.operators.contract import passes_contract
 
-YEAR_CODE_PATTERN = r"^d[0-9]{4}$"
+# Whole-string match: \z, unlike $, does not also match before a final newline.
+YEAR_CODE_PATTERN = r"^d[0-9]{4}\z"
 
 # Record-level columns carried next to the Silver columns so that loads can
 # replace a delivery batch and streams can order by arrival.

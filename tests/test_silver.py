@@ -119,3 +119,13 @@ def test_fast_contract_filter_equals_the_rules(spark, data_root):
     )
     assert both.filter(F.col("fast") != F.col("rules")).count() == 0
     assert both.filter("fast").count() > 0 and both.filter("not fast").count() > 0
+
+
+def test_patterns_match_whole_strings_only(spark):
+    from clearwatch.functions import parse_image_date
+
+    df = alerts_df(spark, [alert(uid="a", sub_class="d2020\n"), alert(uid="b", sub_class="d2020")])
+    kept = [r.uid for r in drop_year_coded_types(df, "sub_class").collect()]
+    assert kept == ["a"]
+    dates = spark.createDataFrame([("2022-08-16\n",), ("20220816\n",)], "s string")
+    assert [r.d for r in dates.select(parse_image_date("s").alias("d")).collect()] == [None, None]
