@@ -24,6 +24,7 @@ work alike; executors must be able to import this module.
 from __future__ import annotations
 
 import struct
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,8 +43,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from pyspark import cloudpickle
+
 FILE_NAME_COLUMN = "file_name"
 
+# The reader classes run in Python workers; shipping this module by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class DbfField:

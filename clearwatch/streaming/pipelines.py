@@ -8,6 +8,9 @@ again with the same checkpoint folder resumes without loss or duplicates.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -141,10 +144,15 @@ def _first_version(key, batches, state):
             kind="mergesort",
         )
     state.update((True,))
-    yield pdf.iloc[:1][schemas.ALERT_COLUMNS]
+    yield pdf.iloc[:1][_OUTPUT_COLUMNS]
 
 
 _TIE_COLUMNS = [c for c in schemas.ALERT_COLUMNS if c not in ("uid", "delivered_at", "area_km")]
+_OUTPUT_COLUMNS = list(schemas.ALERT_COLUMNS)
+
+# ``_first_version`` runs in Python workers; shipping this module by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def start_dedup_alerts(
