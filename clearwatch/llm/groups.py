@@ -45,44 +45,49 @@ def components(links: DataFrame) -> DataFrame:
 def linked_components(
     keys: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
-    near: Callable[[str, str], Column] | None = None,
     seeds: DataFrame | None = None,
     expand: Callable[[DataFrame], DataFrame] | None = None,
-    rounds: int = 3,
+    rounds: int = 2,
 ) -> DataFrame:
     """Components of the links among rows that share a key.
 
-    ``keys`` has ``key``, ``band`` and ``node``, and what ``near`` reads.
-    Every link joins two nodes with a common key. ``verify`` keeps the pairs
-    ``a``, ``b`` that are links. Comparing all pairs of a large group of
-    copies is needless for its component, so a few rounds first compare each
-    key's nodes with one of them; then all pairs that are still in different
-    components are compared, which makes the result exact. ``expand`` turns
-    the key rows of the first rounds into those of the last, when a node
-    stood for several. ``seeds`` are further pairs for the first round.
+    ``keys`` has ``key``, ``band``, ``node``, ``size`` and ``weight``. Every
+    link joins two nodes with a common key. ``verify`` gets pairs ``a``, ``b`` with
+    their sizes ``a_size``, ``b_size`` and the weight of the keys they share in
+    ``common``, and keeps those that are links. Comparing all pairs of a
+    large group of copies is needless for its component, so a few rounds
+    first compare the nodes of each key and band with one of them; then all
+    pairs that are still in different components are compared, which makes
+    the result exact. ``seeds`` are further pairs for the first round.
+    ``expand`` turns the key rows of the first rounds into those of the last,
+    when a node stood for several.
     """
     ensure_checkpoint_dir(keys.sparkSession)
     links, found = None, None
     for k in range(rounds):
         rows = labelled(keys, found)
-        order = F.struct(F.xxhash64("node", F.lit(k)), "node")
-        heads = rows.groupBy("key", "band").agg(F.min(order).alias("head"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-        heads = heads.where("lo <> hi").select("key", "band", F.col("head.node").alias("head"))
-        pairs = rows.join(heads, ["key", "band"]).where("node <> head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
+        head = F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k)))
+        heads = rows.groupBy("key", "band").agg(head.alias("y"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+        heads = heads.where("lo <> hi").select("key", "band", "y")
+        pairs = rows.join(heads, ["key", "band"]).where("node <> y.node").select("weight", F.struct("node", "size").alias("x"), "y")
+        pairs = _counted(pairs)
         if k == 0 and seeds is not None:
-            pairs = pairs.union(seeds.select("a", "b"))
-        new = verify(pairs.distinct())
+            pairs = pairs.unionByName(seeds)
+        new = verify(pairs)
         links = (new if links is None else links.union(new)).checkpoint()
         found = components(links).checkpoint()
     rows = labelled(expand(keys) if expand else keys, found)
     mixed = rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key")
-    rows = rows.join(mixed, "key")
-    apart = F.col("x.component") < F.col("y.component")
-    if near is not None:
-        apart = apart & near("x", "y")
-    pairs = rows.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & apart)
-    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return components(links.union(verify(pairs)))
+    rows = rows.join(mixed, "key").select("key", "component", "weight", F.struct("node", "size").alias("x"))
+    others = rows.select("key", F.col("component").alias("other"), F.col("x").alias("y"))
+    return components(links.union(verify(_counted(rows.join(others, "key").where("component < other")))))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    """Each unordered pair of the structs ``x`` and ``y`` once, with the weight of its rows."""
+    a, b = F.least("x", "y"), F.greatest("x", "y")
+    sides = pairs.select(a["node"].alias("a"), b["node"].alias("b"), a["size"].alias("a_size"), b["size"].alias("b_size"), "weight")
+    return sides.groupBy("a", "b", "a_size", "b_size").agg(F.sum("weight").alias("common"))
 
 
 def labelled(rows: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -90,3 +95,26 @@ def labelled(rows: DataFrame, found: DataFrame | None) -> DataFrame:
     if found is None:
         return rows.withColumn("component", F.col("node"))
     return rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+BITMAP_BITS = 1 << 25
+PART_BITS = 1 << 15
+
+
+def bitmap_slot(column: str) -> Column:
+    """The bit that stands for an id in a bitmap of ``id_bitmap``."""
+    return F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS))
+
+
+def id_bitmap(ids: DataFrame, column: str) -> bytes:
+    """A bitmap of fixed size (4 MB) in which the slot of every id is set, lowest bit of a byte first.
+
+    Tasks use it to leave out most rows that a later join would drop. Some
+    other ids share a slot and pass too, so it never replaces the join.
+    """
+    slot = bitmap_slot(column)
+    parts = ids.groupBy(F.floor(slot / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(slot % PART_BITS).alias("bits"))
+    out = bytearray(BITMAP_BITS // 8)
+    for part, bits in parts.collect():
+        out[part * PART_BITS // 8 : (part + 1) * PART_BITS // 8] = bits
+    return bytes(out)

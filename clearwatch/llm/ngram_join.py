@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwatch.llm.groups import linked_components
-from clearwatch.llm.words import text_shingles
+from clearwatch.llm.groups import bitmap_slot, id_bitmap, linked_components
+from clearwatch.llm.words import mix, text_shingles
 from clearwatch.session import ensure_checkpoint_dir
 from clearwatch.sources.tables import read_table
 
@@ -40,41 +40,34 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = frequent_shingles(docs, width, frequent)
     sets = docs.mapInArrow(
-        lambda batches: _prefixes(batches, width, percent, common), "doc_id long, n long, digest long, prefix array<long>"
+        lambda batches: _prefixes(batches, width, percent, common), "doc_id long, n long, digest long, start long, prefix array<long>"
     ).checkpoint()
 
-    nodes = sets.where("n > 0").groupBy("n", "digest").agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"))
-    groups = nodes.groupBy("n", "prefix").agg(F.min("node").alias("head"), F.collect_list("node").alias("members")).checkpoint()
-    keys = groups.select(F.explode("prefix").alias("key"), F.col("head").alias("node"), "n")
+    some = sets.where("n > 0")
+    heads = some.groupBy("n", "start").agg(F.min("doc_id").alias("head"), F.first("prefix").alias("prefix"))
+    keys = heads.select(F.explode("prefix").alias("key"), F.col("head").alias("node"), F.col("n").alias("size"), F.lit(1).cast("long").alias("weight"))
     shared = keys.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
-    # Sizes of linked sets are within the threshold of each other; a band holds such sizes.
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    keys = keys.join(shared, "key").withColumn("band", band).checkpoint()
-    members = groups.select("n", "prefix", "head", F.explode("members").alias("node"))
-    active = keys.select(F.col("node").alias("head")).distinct().union(groups.where(F.size("members") > 1).select("head")).distinct()
-    active = members.join(active, "head").checkpoint()
-    full = docs.join(active.select(F.col("node").alias("doc_id")), "doc_id").mapInArrow(
-        lambda batches: _full_sets(batches, width), "node long, shingles binary"
-    )
-    full = full.join(active, "node").select("node", "n", "prefix", "shingles").checkpoint()
-
-    own = active.groupBy("head").agg(F.count("*").alias("c")).where("c > 1").select("head")
-    own_keys = active.join(own, "head").select(F.col("head").alias("key"), "node", "n")
+    # A band holds sizes that are within the threshold of each other.
+    keys = keys.join(shared, "key").withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent)))).checkpoint()
+    nodes = some.groupBy("n", "start", "digest").agg(F.min("doc_id").alias("node"))
+    members = nodes.join(heads.drop("prefix"), ["n", "start"]).select("n", "digest", "node", "head").checkpoint()
+    inner = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"), F.col("n").alias("a_size"), F.col("n").alias("b_size"))
 
     def expand(rows: DataFrame) -> DataFrame:
-        held = active.select("head", F.col("node").alias("member"))
-        rows = rows.join(held, rows["node"] == held["head"]).select("key", "band", F.col("member").alias("node"), "n")
-        return rows.union(own_keys.select("key", F.lit(-1).cast("long"), "node", "n"))
+        held = members.select("head", F.col("node").alias("member"))
+        rows = rows.join(held, rows["node"] == held["head"]).select("key", F.col("member").alias("node"), "size", "weight")
+        # Members of one group have their whole prefixes in common.
+        own = members.join(inner.select(F.col("a").alias("head")).distinct(), "head")
+        return rows.unionByName(own.select(F.col("head").alias("key"), "node", F.col("n").alias("size"), F.col("n").alias("weight")))
 
     found = linked_components(
         keys,
-        lambda pairs: _verify(pairs, full, percent),
-        near=lambda x, y: _sizes_fit(F.col(f"{x}.n"), F.col(f"{y}.n"), percent),
-        seeds=own_keys.where("key <> node").select(F.col("key").alias("a"), F.col("node").alias("b")),
+        lambda pairs: _verify(pairs, docs, width, percent),
+        seeds=inner.withColumn("common", F.col("a_size")),
         expand=expand,
     )
-    node_of = nodes.select("n", "digest", "node").join(found, "node", "left").select("n", "digest", F.coalesce("component", "node").alias("component"))
-    return sets.select("doc_id", "n", "digest").join(node_of, ["n", "digest"], "left").select(
+    labels = members.join(found, "node", "left").select("n", "digest", F.coalesce("component", "node").alias("component"))
+    return sets.select("doc_id", "n", "digest").join(labels, ["n", "digest"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
 
@@ -102,52 +95,62 @@ def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, prefixes = [], [], []
+        sizes, digests, starts, prefixes = [], [], [], []
         for found in text_shingles(batch.column("text"), width):
-            n = len(found)
-            place = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
-            often = common[place] == found if len(common) else np.zeros(n, bool)
-            prefix = n - -(-percent * n // 100) + 1 if n else 0
-            sizes.append(n)
-            digests.append(int(((found ^ (found >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64).view(np.int64)))
-            prefixes.append(np.concatenate([found[~often][:prefix], found[often]])[:prefix].view(np.int64))
+            often = np.zeros(len(found), bool)
+            if len(common):
+                often = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
+            prefix = np.concatenate([found[~often], found[often]])[: prefix_length(len(found), percent)]
+            sizes.append(len(found))
+            digests.append(_digest(found))
+            starts.append(_digest(prefix))
+            prefixes.append(prefix.view(np.int64))
         offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
         values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.ListArray.from_arrays(offsets, values)],
-            ["doc_id", "n", "digest", "prefix"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(starts, pa.int64()), pa.ListArray.from_arrays(offsets, values)],
+            ["doc_id", "n", "digest", "start", "prefix"],
         )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def prefix_length(n: int, percent: int) -> int:
+    """How many of ``n`` shingles must hold one in common with any similar set."""
+    return n + percent * n // -100 + 1 if n else 0
+
+
+def _digest(shingles: np.ndarray) -> int:
+    return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
+
+
+def _full_sets(batches: Iterator[pa.RecordBatch], width: int, wanted: bytes) -> Iterator[pa.RecordBatch]:
+    bits = np.frombuffer(wanted, np.uint8)
     for batch in batches:
+        slot = batch.column("slot").to_numpy()
+        batch = batch.filter(pa.array(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1))
         packed = [found.tobytes() for found in text_shingles(batch.column("text"), width)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["node", "shingles"])
 
 
-def _sizes_fit(x: Column, y: Column, percent: int) -> Column:
-    return (x * 100 >= y * percent) & (y * 100 >= x * percent)
-
-
-def _verify(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return full.select(*[F.col(c).alias(f"{name}_{c}") for c in full.columns]).withColumnRenamed(f"{name}_node", name)
+    def behind(size: str) -> Column:
+        return F.expr(f"{size} - ({size} + floor({-percent} * {size} / 100) + 1)")
 
     # What two sets share is in both prefixes or behind the prefix of one of them.
-    slim = ["a_n", "a_prefix", "b_n", "b_prefix"]
-    rest = F.greatest(F.col("a_n") - F.size("a_prefix"), F.col("b_n") - F.size("b_prefix"))
-    most = F.size(F.array_intersect("a_prefix", "b_prefix")) + rest
-    fit = pairs.join(side("a").drop("a_shingles"), "a").join(side("b").drop("b_shingles"), "b")
-    fit = fit.where(_sizes_fit(F.col("a_n"), F.col("b_n"), percent)).where(most * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
-    fit = fit.drop(*slim).join(side("a").drop(*slim), "a").join(side("b").drop(*slim), "b")
-    return fit.select("a", "b", "a_shingles", "b_shingles").mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")
+    most = F.col("common") + F.greatest(behind("a_size"), behind("b_size"))
+    pairs = pairs.where(f"a_size * 100 >= b_size * {percent} and b_size * 100 >= a_size * {percent}")
+    pairs = pairs.where(most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent).select("a", "b").checkpoint()
+    wanted = id_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    full = docs.withColumn("slot", bitmap_slot("doc_id")).mapInArrow(lambda batches: _full_sets(batches, width, wanted), "node long, shingles binary")
+    full = full.checkpoint()
+    sides = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
+    return sides.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
-        for x, y in zip(batch.column("a_shingles"), batch.column("b_shingles")):
+        for x, y in zip(batch.column("x"), batch.column("y")):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             both = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
             keep.append(100 * both >= percent * (len(x) + len(y) - both))

@@ -61,6 +61,21 @@ def test_frequent_shingles_do_not_change_the_result(spark):
     assert got == brute_force(rows, 4, 85)
 
 
+def test_members_of_one_group_that_are_not_similar_to_its_first(spark):
+    # Changes behind the prefix: 1 is similar to neither 2 nor 3, which are similar to each other.
+    rng = random.Random(5)
+    base = [f"v{i}" for i in range(60)]
+    rows = []
+    for i in range(120):
+        copy = list(base)
+        for _ in range(2):
+            copy[rng.randrange(60)] = f"new{rng.randrange(6)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs, 4, 80).collect()}
+    assert got == brute_force(rows, 4, 80)
+
+
 def test_keeps_one_document_of_each_group(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(5, text, 1, "k"), (2, text, 2, None), (9, "other words here", 3, "k"), (4, None, 4, "k")], SCHEMA)
