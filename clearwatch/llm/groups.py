@@ -45,31 +45,39 @@ def components(links: DataFrame) -> DataFrame:
 def linked_components(
     keys: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
+    near: Callable[[Column, Column], Column],
     seeds: DataFrame | None = None,
     expand: Callable[[DataFrame], DataFrame] | None = None,
     rounds: int = 2,
+    heads: int = 6,
 ) -> DataFrame:
     """Components of the links among rows that share a key.
 
-    ``keys`` has ``key``, ``band``, ``node``, ``size`` and ``weight``. Every
-    link joins two nodes with a common key. ``verify`` gets pairs ``a``, ``b`` with
-    their sizes ``a_size``, ``b_size`` and the weight of the keys they share in
-    ``common``, and keeps those that are links. Comparing all pairs of a
+    ``keys`` has ``key``, ``band``, ``node``, ``size``, ``weight`` and
+    ``place``. Every link joins two nodes with a common key. ``verify`` gets pairs ``a``, ``b`` with
+    their sizes ``a_size``, ``b_size``, the weight of the keys they share in
+    ``common`` and their highest places among these in ``a_place``, ``b_place``, and keeps those that are links. Comparing all pairs of a
     large group of copies is needless for its component, so a few rounds
-    first compare the nodes of each key and band with one of them; then all
+    first compare the nodes of each key and band with a few of them, those
+    of the lowest ``place`` and some at random; then all
     pairs that are still in different components are compared, which makes
-    the result exact. ``seeds`` are further pairs for the first round.
+    the result exact. ``near`` says of the structs of ``node``, ``size`` and
+    ``place`` of two key rows whether they can speak for a link; the key rows
+    of a link with the lowest places must pass. ``seeds`` are further pairs for the first round.
     ``expand`` turns the key rows of the first rounds into those of the last,
     when a node stood for several.
     """
     ensure_checkpoint_dir(keys.sparkSession)
     links, found = None, None
+    one = F.struct("node", "size", "place")
     for k in range(rounds):
         rows = labelled(keys, found)
-        head = F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k)))
-        heads = rows.groupBy("key", "band").agg(head.alias("y"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-        heads = heads.where("lo <> hi").select("key", "band", "y")
-        pairs = rows.join(heads, ["key", "band"]).where("node <> y.node").select("weight", F.struct("node", "size").alias("x"), "y")
+        picked = F.array_distinct(F.array(*[
+            F.min_by(one, F.struct(F.lit(0) if i % 2 else F.col("place"), F.xxhash64("node", F.lit(k * heads + i)))) for i in range(heads)
+        ]))
+        tops = rows.groupBy("key", "band").agg(picked.alias("ys"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+        tops = tops.where("lo <> hi").select("key", "band", F.explode("ys").alias("y"))
+        pairs = rows.join(tops, ["key", "band"]).where(F.col("node") != F.col("y.node")).where(near(one, F.col("y"))).select("weight", one.alias("x"), "y")
         pairs = _counted(pairs)
         if k == 0 and seeds is not None:
             pairs = pairs.unionByName(seeds)
@@ -78,16 +86,19 @@ def linked_components(
         found = components(links).checkpoint()
     rows = labelled(expand(keys) if expand else keys, found)
     mixed = rows.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key")
-    rows = rows.join(mixed, "key").select("key", "component", "weight", F.struct("node", "size").alias("x"))
+    rows = rows.join(mixed, "key").select("key", "component", "weight", one.alias("x"))
     others = rows.select("key", F.col("component").alias("other"), F.col("x").alias("y"))
-    return components(links.union(verify(_counted(rows.join(others, "key").where("component < other")))))
+    pairs = rows.join(others, "key").where("component < other").where(near(F.col("x"), F.col("y")))
+    return components(links.union(verify(_counted(pairs))))
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
     """Each unordered pair of the structs ``x`` and ``y`` once, with the weight of its rows."""
     a, b = F.least("x", "y"), F.greatest("x", "y")
-    sides = pairs.select(a["node"].alias("a"), b["node"].alias("b"), a["size"].alias("a_size"), b["size"].alias("b_size"), "weight")
-    return sides.groupBy("a", "b", "a_size", "b_size").agg(F.sum("weight").alias("common"))
+    sides = pairs.select(a["node"].alias("a"), b["node"].alias("b"), a["size"].alias("a_size"), b["size"].alias("b_size"), "weight", a["place"].alias("a_place"), b["place"].alias("b_place"))
+    return sides.groupBy("a", "b", "a_size", "b_size").agg(
+        F.sum("weight").alias("common"), F.max("a_place").alias("a_place"), F.max("b_place").alias("b_place")
+    )
 
 
 def labelled(rows: DataFrame, found: DataFrame | None) -> DataFrame:

@@ -45,7 +45,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
 
     some = sets.where("n > 0")
     heads = some.groupBy("n", "start").agg(F.min("doc_id").alias("head"), F.first("prefix").alias("prefix"))
-    keys = heads.select(F.explode("prefix").alias("key"), F.col("head").alias("node"), F.col("n").alias("size"), F.lit(1).cast("long").alias("weight"))
+    keys = heads.select(F.posexplode("prefix").alias("place", "key"), F.col("head").alias("node"), F.col("n").alias("size"), F.lit(1).cast("long").alias("weight"))
     shared = keys.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
     # A band holds sizes that are within the threshold of each other.
     keys = keys.join(shared, "key").withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent)))).checkpoint()
@@ -55,15 +55,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
 
     def expand(rows: DataFrame) -> DataFrame:
         held = members.select("head", F.col("node").alias("member"))
-        rows = rows.join(held, rows["node"] == held["head"]).select("key", F.col("member").alias("node"), "size", "weight")
+        rows = rows.join(held, rows["node"] == held["head"]).select("key", F.col("member").alias("node"), "size", "weight", "place")
         # Members of one group have their whole prefixes in common.
         own = members.join(inner.select(F.col("a").alias("head")).distinct(), "head")
-        return rows.unionByName(own.select(F.col("head").alias("key"), "node", F.col("n").alias("size"), F.col("n").alias("weight")))
+        return rows.unionByName(own.select(F.col("head").alias("key"), "node", F.col("n").alias("size"), F.col("n").alias("weight"), F.lit(0).alias("place")))
 
     found = linked_components(
         keys,
         lambda pairs: _verify(pairs, docs, width, percent),
-        seeds=inner.withColumn("common", F.col("a_size")),
+        near=lambda x, y: _enough(F.least(x["size"] - x["place"], y["size"] - y["place"]), x["size"], y["size"], percent),
+        seeds=inner.withColumns({"common": F.col("a_size"), "a_place": F.lit(0), "b_place": F.lit(0)}),
         expand=expand,
     )
     labels = members.join(found, "node", "left").select("n", "digest", F.coalesce("component", "node").alias("component"))
@@ -131,15 +132,16 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int, wanted: bytes) ->
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["node", "shingles"])
 
 
+def _enough(common: Column, x: Column, y: Column, percent: int) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` with so many common shingles are similar enough."""
+    return common * (100 + percent) >= (x + y) * percent
+
+
 def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
-    def behind(size: str) -> Column:
-        return F.expr(f"{size} - ({size} + floor({-percent} * {size} / 100) + 1)")
-
-    # What two sets share is in both prefixes or behind the prefix of one of them.
-    most = F.col("common") + F.greatest(behind("a_size"), behind("b_size"))
-    pairs = pairs.where(f"a_size * 100 >= b_size * {percent} and b_size * 100 >= a_size * {percent}")
-    pairs = pairs.where(most * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent).select("a", "b").checkpoint()
+    # All else that two sets share has higher places in both.
+    most = F.col("common") + F.expr("least(a_size - a_place, b_size - b_place) - 1")
+    pairs = pairs.where(_enough(most, F.col("a_size"), F.col("b_size"), percent)).select("a", "b").checkpoint()
     wanted = id_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
     full = docs.withColumn("slot", bitmap_slot("doc_id")).mapInArrow(lambda batches: _full_sets(batches, width, wanted), "node long, shingles binary")
     full = full.checkpoint()
