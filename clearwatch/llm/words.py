@@ -40,15 +40,15 @@ def byte_chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) ->
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, signs: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a run of texts.
 
-    A word is a longest run of bytes other than ASCII white space; A-Z count
-    as a-z. Returns the hashes in order and, for each text, where its words
-    begin (one more entry than texts).
+    A word is a longest run of bytes other than ASCII white space and, without
+    ``signs``, other than ASCII characters that are no letters or digits; A-Z
+    count as a-z. Returns the hashes in order and, for each text, where its
+    words begin (one more entry than texts).
     """
-    space = np.zeros(256, bool)
-    space[[9, 10, 11, 12, 13, 32]] = True
+    space = np.array([i in (9, 10, 11, 12, 13, 32) or not signs and i < 128 and not chr(i).isalnum() for i in range(256)])
     value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(SEED))
     value[65:91] = value[97:123]
     inside = ~space[data]
