@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clearwatch.session import ensure_checkpoint_dir
 from clearwatch.sources.tables import read_table
 
 CODE_BITS = 256
@@ -38,7 +39,9 @@ def encode_vectors(rows: DataFrame) -> DataFrame:
             vectors = [np.array(v, np.float64) for v in batch.column("embedding").to_pylist()]
             codes, scales = [], []
             for v in vectors:
-                turned = turns.setdefault(len(v), rotation(len(v), code_length(len(v)))) @ (v / np.sqrt(v @ v))
+                if len(v) not in turns:
+                    turns[len(v)] = rotation(len(v), code_length(len(v)))
+                turned = turns[len(v)] @ (v / np.sqrt(v @ v))
                 codes.append(np.packbits(turned > 0).tobytes())
                 scales.append(float(np.abs(turned).sum() / np.sqrt(len(turned))))
             yield batch.append_column("code", pa.array(codes, pa.binary())).append_column("scale", pa.array(scales, pa.float64()))
@@ -100,5 +103,6 @@ def nearest(queries: DataFrame, index: DataFrame, k: int = 5) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one among all others."""
-    index = encode_vectors(read_table(spark, data_dir, "embeddings"))
+    ensure_checkpoint_dir(spark)
+    index = encode_vectors(read_table(spark, data_dir, "embeddings")).checkpoint()
     return nearest(index.where("vec_id % 50 = 0"), index)
