@@ -42,9 +42,16 @@ def plain_decimal_text(c: Column | str) -> Column:
     ``-0.00003``. Digits come from the shortest representation of the double.
     """
     x = _col(c)
-    small = x.cast("decimal(38,30)").cast("string")
-    large = x.cast("decimal(38,6)").cast("string")
-    text = F.when(F.abs(x) < F.lit(1e7), small).otherwise(large)
+    parts = F.split(F.regexp_replace(x.cast("string"), "^-", ""), "E")
+    mantissa = parts[0]
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    # The decimal point stands behind this many digits once the exponent is applied.
+    point = F.instr(mantissa, ".") - 1 + F.coalesce(F.get(parts, F.lit(1)).cast("int"), F.lit(0))
+    text = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, F.lit("0")))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+    )
     trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    infinite = x.isin(float("inf"), float("-inf"))
-    return F.when(infinite, F.when(x > 0, F.lit("Infinity")).otherwise(F.lit("-Infinity"))).when(x.isNotNull(), trimmed)
+    special = F.isnan(x) | x.isin(float("inf"), float("-inf"))
+    return F.when(special, x.cast("string")).when(x.isNotNull(), F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), trimmed))

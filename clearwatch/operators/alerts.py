@@ -258,29 +258,13 @@ def approx_median_by(silver: DataFrame, key: str = "estado", column: str = "area
     )
 
 
-def approx_distinct_by(
-    df: DataFrame, keys: list[str], column: str, rsd: float = 0.01, exact_below: int = 2000, out: str = "distinct_uids"
-) -> DataFrame:
-    """Distinct count of ``column`` per group: HyperLogLog++ for large groups,
-    exact for small ones.
-
-    The sketch (relative standard deviation ``rsd``) keeps one fixed-size
-    buffer per group and task, so memory does not grow with the data; its
-    error is relative, so small groups can be off by one. Groups estimated
-    below ``exact_below`` are therefore counted exactly in a second pass that
-    touches at most ``exact_below`` distinct values per small group, bounded
-    by the number of groups, not by the data.
+def approx_distinct_by(df: DataFrame, keys: list[str], column: str, out: str = "distinct_uids") -> DataFrame:
+    """Approximate distinct count of ``column`` per group, from one sketch each.
+
+    A sketch has a fixed size however many values it has seen, and sketches
+    of one group are merged across tasks, so a large group is no burden.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.select(*keys, column)
-        .join(small, keys, "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(column).alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(*keys, F.coalesce("_exact", "_est").alias(out))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, 14)).alias(out))
 
 
 def clearing_year(date: Column | str) -> Column:

@@ -49,8 +49,8 @@ def annual_total(rates: DataFrame) -> DataFrame:
 
 def annual_state_ranking(rates: DataFrame) -> DataFrame:
     t = yearly_totals(rates, ["estado"])
-    ranked = top_n_per_group(t, ["ano"], [F.col("area_km2").desc(), F.col("estado").asc()], 1 << 30)
-    return ranked.select("ano", "estado", "area_km2", "position")
+    order = Window.partitionBy("ano").orderBy(F.col("area_km2").desc(), F.col("estado").asc())
+    return t.select("ano", "estado", "area_km2", F.row_number().over(order).alias("position"))
 
 
 def share_within_year(rates: DataFrame) -> DataFrame:

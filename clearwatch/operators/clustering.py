@@ -33,20 +33,19 @@ def profile_vectors(silver: DataFrame) -> DataFrame:
 def state_profile_clusters(silver: DataFrame, k: int = 3, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """States with their cluster, peak month and distance to the cluster centre.
 
-    ``k`` is capped at the number of states. Clusters are numbered by their
+    Fewer than ``k`` states give as many clusters as states. Clusters are numbered by their
     smallest member state, so numbering does not depend on the random start.
     """
     # Profiles are one small row per state; checkpointing them to the shared
     # folder keeps k-means' repeated passes from re-aggregating the alerts.
     ensure_checkpoint_dir(silver.sparkSession)
     profiles = profile_vectors(silver).checkpoint(eager=True)
-    n = profiles.count()
-    if n == 0:
+    if profiles.isEmpty():
         return silver.sparkSession.createDataFrame(
             [], "estado string, cluster int, alerts bigint, area_km double, peak_month int, distance double"
         )
     assembled = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(profiles)
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, featuresCol="features").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(assembled)
     centres = model.clusterCenters()
     scored = model.transform(assembled)
     centre_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])

@@ -79,7 +79,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_WRITE_PARTITIONS = 200_000
 UNKNOWN_SIZE = 1 << 62
 
 
@@ -103,7 +102,7 @@ def partition_count(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     never fewer than the cluster's default parallelism, so small inputs still
     use every core and large ones get evenly sized tasks and files."""
     sc = df.sparkSession.sparkContext
-    return int(min(MAX_WRITE_PARTITIONS, max(sc.defaultParallelism, -(-input_bytes(df) // target_bytes))))
+    return int(max(sc.defaultParallelism, -(-input_bytes(df) // target_bytes)))
 
 
 @contextmanager

@@ -66,3 +66,11 @@ def test_decomposed_unicode_is_another_type(spark):
     df = spark.createDataFrame([(nfd,)], "t string")
     assert df.select(label_degradation_type("t").alias("l")).first().l == "Outros"
     assert df.select(F.char_length("t").alias("n")).first().n == len(nfd)
+
+
+def test_plain_decimal_text_of_every_size(spark):
+    from clearwatch.functions.numeric import plain_decimal_text
+
+    values = {-1e35: "-1" + "0" * 35, -12345678.1234567: "-12345678.1234567", 3e-05: "0.00003", -0.5: "-0.5", -2.0: "-2", 0.0: "0", 1e7: "10000000", 120.25: "120.25"}
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert {r.x: r.t for r in df.select("x", plain_decimal_text("x").alias("t")).collect()} == values
