@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clearwatch.jobs.common import TYPE_LABEL_SQL, log
 from clearwatch.plans import gold as ops
@@ -27,6 +28,15 @@ def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.gold_aggregate(*_star(spark, data_dir))
 
 
+def gold_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold rows summed per region and month, so that regional figures add up to the published ones."""
+    gold = ops.gold_aggregate(*_star(spark, data_dir))
+    return gold.groupBy("ano", "safra_ocorrido", "regiao").agg(
+        F.sum("qtd_ocorrencias").alias("qtd_ocorrencias"),
+        F.round(F.sum("total_area_desmatada_km"), 2).alias("total_area_desmatada_km"),
+    )
+
+
 def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create or replace both Gold views; return the rows of the first."""
     ops.publish_gold_views(spark, *_paths(data_dir))

@@ -56,3 +56,18 @@ def test_views_and_validation(spark, scratch, small_dir):
     spark.sql("DROP VIEW vw_desmatamento_agregado")
     checks = {r.check_name: r for r in gold.validate_gold(spark, header_only).collect()}
     assert checks["view_exists"].observed == 0
+
+
+def test_regional_figures_add_up_to_gold(spark, small_dir):
+    from collections import defaultdict
+
+    from clearwatch.jobs import gold
+
+    totals = defaultdict(lambda: [0, 0.0])
+    for r in gold.gold_aggregate(spark, small_dir).collect():
+        own = totals[r.ano, r.safra_ocorrido, r.regiao]
+        own[0] += r.qtd_ocorrencias
+        own[1] += r.total_area_desmatada_km
+    got = {(r.ano, r.safra_ocorrido, r.regiao): (r.qtd_ocorrencias, r.total_area_desmatada_km) for r in gold.gold_by_region_month(spark, small_dir).collect()}
+    assert got.keys() == totals.keys()
+    assert all(got[k][0] == n and abs(got[k][1] - area) < 0.011 for k, (n, area) in totals.items())
