@@ -1,8 +1,9 @@
 """Jobs over the star-schema warehouse.
 
-Loading jobs start from a copy of the stored tables in a fresh warehouse
-folder (below the shared folder), so the given tables are never modified and
-every run starts from the same state.
+Loading jobs take a warehouse folder that lasts between runs. Its first run
+copies the stored star tables, which are never modified; later runs go on from
+what is there. Without a folder, a job uses a fresh one below the shared
+folder.
 """
 
 from __future__ import annotations
@@ -19,15 +20,21 @@ from clearwatch.plans import warehouse as wh_ops
 from clearwatch.plans.layers import LayerPaths, build_layers, read_silver, write_silver
 from clearwatch.plans.layout import read_fact_layout, write_fact_layout
 from clearwatch.plans.warehouse import Warehouse
-from clearwatch.session import new_run_dir
+from clearwatch.session import new_run_dir, path_exists
 from clearwatch.sources import tables
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str, root: str, with_fact: bool = True) -> Warehouse:
-    """A warehouse at ``root`` holding a copy of the stored star tables."""
+    """The warehouse at ``root``, which starts as a copy of the stored star tables; absent ones start empty."""
     wh = Warehouse(spark, root)
-    fact = tables.fact_alerts(spark, data_dir) if with_fact else spark.createDataFrame([], schemas.FACT_ALERTS)
-    wh.adopt(tables.dim_time(spark, data_dir), tables.dim_location(spark, data_dir), fact)
+
+    def stored(table: str, schema) -> DataFrame:
+        there = path_exists(spark, tables.table_path(data_dir, table))
+        return tables.read_table(spark, data_dir, table) if there else spark.createDataFrame([], schema)
+
+    if not wh.established():
+        fact = stored("wh_fact_alerts", schemas.FACT_ALERTS) if with_fact else spark.createDataFrame([], schemas.FACT_ALERTS)
+        wh.adopt(stored("wh_dim_time", schemas.DIM_TIME), stored("wh_dim_location", schemas.DIM_LOCATION), fact)
     wh.create()
     return wh
 
@@ -104,35 +111,37 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_time(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The time dimension after adding every unseen Silver date."""
-    wh = seeded_warehouse(spark, data_dir, new_run_dir(spark, "load_dim_time") + "/warehouse", with_fact=False)
+    root = warehouse_dir or new_run_dir(spark, "load_dim_time") + "/warehouse"
+    wh = seeded_warehouse(spark, data_dir, root, with_fact=warehouse_dir is not None)
     inserted = wh_ops.load_dim_time(wh, silver(spark, data_dir))
     log.info("dim_time: %d rows inserted", inserted)
     return wh.read("dim_time")
 
 
-def load_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_location(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The location dimension after adding every unseen Silver state code."""
-    wh = seeded_warehouse(spark, data_dir, new_run_dir(spark, "load_dim_location") + "/warehouse", with_fact=False)
+    root = warehouse_dir or new_run_dir(spark, "load_dim_location") + "/warehouse"
+    wh = seeded_warehouse(spark, data_dir, root, with_fact=warehouse_dir is not None)
     inserted = wh_ops.load_dim_location(wh, silver(spark, data_dir))
     log.info("dim_location: %d rows inserted", inserted)
     return wh.read("dim_location")
 
 
-def load_dim_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_type(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The degradation-type dimension built from the distinct Silver types."""
-    wh = Warehouse(spark, new_run_dir(spark, "load_dim_type") + "/warehouse")
+    wh = Warehouse(spark, warehouse_dir or new_run_dir(spark, "load_dim_type") + "/warehouse")
     wh.create()
     inserted = wh_ops.load_dim_type(wh, silver(spark, data_dir))
     log.info("dim_type: %d rows inserted", inserted)
     return wh.read("dim_type")
 
 
-def load_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The fact table after loading every Silver batch (dimensions first)."""
     run = new_run_dir(spark, "load_fact_batch")
-    wh = seeded_warehouse(spark, data_dir, run + "/warehouse")
+    wh = seeded_warehouse(spark, data_dir, warehouse_dir or run + "/warehouse")
     stored_silver = _stored_silver(spark, data_dir, run)
     wh_ops.load_dim_time(wh, stored_silver)
     wh_ops.load_dim_location(wh, stored_silver)
@@ -160,7 +169,7 @@ def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_warehouse_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raw alerts to Silver, then both dimensions and the fact, then integrity.
 
     Reports rows before, removed, inserted and after per warehouse table.
@@ -169,7 +178,7 @@ def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "run_warehouse_load")
     raw = raw_alerts(spark, data_dir)
     stored_silver = build_layers(raw, LayerPaths(run + "/layers"))
-    wh = seeded_warehouse(spark, data_dir, run + "/warehouse")
+    wh = seeded_warehouse(spark, data_dir, warehouse_dir or run + "/warehouse")
     before = {t: wh.read(t).count() for t in ("dim_time", "dim_location")}
     n_time = wh_ops.load_dim_time(wh, stored_silver)
     n_loc = wh_ops.load_dim_location(wh, stored_silver)

@@ -14,12 +14,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clearwatch import schemas
 from clearwatch.operators.contract import failed_checks, passes_contract
 from clearwatch.operators.silver import candidate_rows, silver_with_batch
 
 SILVER_STORED = schemas.SILVER_COLUMNS + ["batch_id"]
+SILVER_SCHEMA = StructType([*schemas.SILVER.fields, StructField("batch_id", StringType())])
 
 
 @dataclass
@@ -53,7 +55,7 @@ def write_silver(silver_b: DataFrame, path: str) -> None:
 
 def read_silver(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
     """The stored Silver layer with its declared columns; a missing path raises."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(SILVER_SCHEMA).parquet(path)
     return df.select(*(SILVER_STORED if with_batch else schemas.SILVER_COLUMNS))
 
 

@@ -14,10 +14,10 @@ Tables are Parquet folders below a warehouse root:
 Loads are plain Spark writes: one job per table, counts taken with
 ``Observation`` during the write, never by re-reading what was appended.
 A batch manifest (``_fact_batches``: rows and largest fact id per delivery
-batch, one row per batch) is kept next to the tables, so a load never reads
-the fact table: replaced rows and the next id come from the manifest. If a
-load fails after writing facts, rerun the same batches (they are
-overwritten) or call ``Warehouse.refresh_fact_state``.
+batch, one row per batch) is kept next to the tables, so a load reads only
+the facts it wrote: replaced rows and the next id come from the manifest. A
+load that stops half-way leaves the manifest marked, and the next load makes
+it anew from the stored facts.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from clearwatch.operators.joins import new_members, resolve_surrogate_keys
 
 FACT_SORT = ["ano", "id_localidade", "id_tempo"]
 BATCH_MANIFEST = "_fact_batches"
+ESTABLISHED = "_established"
 MANIFEST_SCHEMA = "batch_id string, rows bigint, max_id bigint"
 
 TABLE_SCHEMAS = {
@@ -95,13 +96,13 @@ class Warehouse:
     def write_facts(self, facts: DataFrame) -> None:
         """Overwrite the batch partitions present in ``facts``; others stay.
 
-        Range partitioning on (batch_id, ano, id_localidade, id_tempo) samples
-        the keys, so even a batch or state holding a third of the rows is
+        Range partitioning on (batch_id, ano, id_localidade, id_tempo, id_fato)
+        samples the keys, so even a batch or state holding a third of the rows is
         split into evenly sized tasks, and each task writes sorted files for
         only a few batches. The partition count follows the input size.
         """
         rows = facts.select(*schemas.FACT_COLUMNS)
-        laid_out = rows.repartitionByRange(partition_count(rows), "batch_id", *FACT_SORT).sortWithinPartitions(
+        laid_out = rows.repartitionByRange(partition_count(rows), "batch_id", *FACT_SORT, "id_fato").sortWithinPartitions(
             "batch_id", *FACT_SORT
         )
         (
@@ -141,24 +142,34 @@ class Warehouse:
             )
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def established(self) -> bool:
+        """Whether this warehouse has taken over its first tables."""
+        return path_exists(self.spark, self.path(ESTABLISHED))
+
     def adopt(self, dim_time: DataFrame, dim_location: DataFrame, fact: DataFrame) -> None:
         """Take over stored tables into this warehouse's layout (one-time migration)."""
         self.write_dimension("dim_time", dim_time, mode="overwrite")
         self.write_dimension("dim_location", dim_location, mode="overwrite")
         self.write_facts(fact)
         self.save_manifest(_manifest_of(fact))
+        self.spark.range(1).coalesce(1).write.mode("ignore").parquet(self.path(ESTABLISHED))
 
     def batch_manifest(self) -> DataFrame:
         """One row per stored delivery batch: ``batch_id``, ``rows``, ``max_id``.
 
-        Loads keep it current, so they never scan the fact table; a warehouse
-        without one (created by other tools) gets it from one full scan, the
-        first time only.
+        Loads keep it current, so they do not scan the fact table. It is made
+        anew from one full scan where it is absent or half written, or where
+        a load began and did not end.
         """
         path = self.path(BATCH_MANIFEST)
-        if not path_exists(self.spark, path):
+        stored = self.spark.read.schema(MANIFEST_SCHEMA)
+        if not path_exists(self.spark, f"{path}/_SUCCESS") or not stored.parquet(path).where(F.col("rows") < 0).isEmpty():
             self.save_manifest(_manifest_of(self.read("fact")))
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+        return stored.parquet(path)
+
+    def begin_load(self) -> None:
+        """Mark the manifest as out of date until the load that now writes facts saves it."""
+        self.save_manifest(self.spark.createDataFrame([(None, -1, -1)], MANIFEST_SCHEMA))
 
     def fact_state(self) -> tuple[int, int]:
         """(rows, largest id_fato) of the fact table, from the batch manifest."""
@@ -168,7 +179,7 @@ class Warehouse:
         return int(r["rows"]), int(r["m"])
 
     def refresh_fact_state(self) -> tuple[int, int]:
-        """Rebuild the batch manifest with one full scan (after a failed load)."""
+        """Make the batch manifest anew with one full scan."""
         self.save_manifest(_manifest_of(self.read("fact")))
         return self.fact_state()
 
@@ -259,47 +270,38 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     Rows whose date or state has no dimension member are skipped and counted
     by reason. An empty input is refused before anything is written.
 
-    The input is read twice (once to count, once to write), the fact table
-    never: rows replaced and the next id come from the batch manifest.
+    The stored facts of other batches are never read: rows replaced and the
+    next id come from the batch manifest. The manifest is marked before facts
+    are written and takes counts and ids from the facts as written, so a load
+    that stops at any point leads to no repeated id in the next one.
     """
-    manifest = wh.batch_manifest()
-    rows_before, max_id = wh.fact_state()
+    stored = {r.batch_id: r for r in wh.batch_manifest().collect()}
+    rows_before = sum(r["rows"] for r in stored.values())
+    next_id = max((r.max_id for r in stored.values()), default=0) + 1
     resolved = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
-    # Rows are numbered before the reject filter (rejected rows leave gaps).
-    # monotonically_increasing_id is unique per task and row whatever the
-    # partitioning, so ids stay unique under task retries without a global
-    # sort; and as it follows a scan and broadcast joins with no shuffle, the
-    # counting pass and the write pass assign exactly the same ids.
-    numbered = resolved.select(
-        "*",
-        reject_reason().alias("_reason"),
-        (F.lit(max_id + 1) + F.monotonically_increasing_id()).alias("id_fato"),
-    )
+    resolved = resolved.withColumn("_reason", reject_reason())
     ok = F.col("_reason").isNull()
     # One row per delivery batch in this load: at most one per calendar week.
     per_batch = (
-        numbered.groupBy("batch_id")
-        .agg(
-            F.count_if(ok).alias("rows"),
-            F.max(F.when(ok, F.col("id_fato"))).alias("max_id"),
-            *[F.count_if(F.col("_reason") == F.lit(r)).alias(r) for r in REJECT_REASONS],
-        )
+        resolved.groupBy("batch_id")
+        .agg(F.count_if(ok).alias("rows"), *[F.count_if(F.col("_reason") == F.lit(r)).alias(r) for r in REJECT_REASONS])
         .collect()
     )
     if not per_batch:
         raise EmptyBatchError("no Silver rows to load; stored facts left untouched")
-    batch_ids = [r.batch_id for r in per_batch]
-    replaced = F.col("batch_id").isin(batch_ids)
-    removed = int(manifest.filter(replaced).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
-    wh.write_facts(numbered.filter(ok).select(*schemas.FACT_COLUMNS))
-    emptied = [r.batch_id for r in per_batch if r["rows"] == 0]
-    if emptied:
-        # A redelivered batch whose rows all failed to resolve wrote nothing,
-        # so its stored facts must be cleared explicitly.
-        wh.clear_batches(emptied)
-    loaded = [(r.batch_id, int(r["rows"]), int(r["max_id"])) for r in per_batch if r["rows"] > 0]
-    wh.save_manifest(manifest.filter(~replaced).unionByName(wh.spark.createDataFrame(loaded, MANIFEST_SCHEMA)))
-    inserted = sum(r[1] for r in loaded)
+    wh.begin_load()
+    # Unique per task and row, without a global sort.
+    facts = resolved.filter(ok).withColumn("id_fato", F.lit(next_id) + F.monotonically_increasing_id())
+    wh.write_facts(facts.select(*schemas.FACT_COLUMNS))
+    # A redelivered batch whose rows all failed to resolve wrote nothing, so
+    # its stored facts must be cleared explicitly.
+    wh.clear_batches([r.batch_id for r in per_batch if r["rows"] == 0 and r.batch_id in stored])
+    loaded = _manifest_of(wh.read("fact").filter(F.col("batch_id").isin([r.batch_id for r in per_batch]))).collect()
+    seen = {r.batch_id for r in per_batch}
+    kept = [r for b, r in stored.items() if b not in seen]
+    wh.save_manifest(wh.spark.createDataFrame([tuple(r) for r in kept + loaded], MANIFEST_SCHEMA))
+    removed = sum(stored[b]["rows"] for b in seen if b in stored)
+    inserted = sum(r["rows"] for r in loaded)
     return FactLoadResult(
         rows_before=rows_before,
         rows_removed=removed,

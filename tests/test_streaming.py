@@ -113,6 +113,17 @@ def test_warehouse_stream_replaces_redelivered_batch(spark, scratch):
     assert wh.read("dim_time").count() == 1
 
 
+def test_warehouse_stream_joins_the_files_of_one_batch(spark, scratch):
+    from tests.test_warehouse import empty_warehouse
+
+    wh = empty_warehouse(spark, scratch + "/wh")
+    for row in (alert(uid="Z", state=None), alert(uid="A", area_km=1.0), alert(uid="B", area_km=2.0)):
+        alerts_df(spark, [row]).coalesce(1).write.mode("append").parquet(scratch + "/src")
+    pipelines.start_warehouse_load(alert_stream(spark, scratch + "/src", 1), wh, scratch + "/ck").awaitTermination()
+    facts = wh.read("fact").collect()
+    assert sorted(r.area_km for r in facts) == [1.0, 2.0] and len({r.id_fato for r in facts}) == 2
+
+
 def test_stream_jobs_on_a_table_with_no_rows(spark, scratch):
     from clearwatch.jobs import streams
 

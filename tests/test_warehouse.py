@@ -144,3 +144,40 @@ def test_load_state_tracks_rows_and_ids(spark, scratch):
     assert rows == stored.count() == 5
     assert max_id == stored.agg(F.max("id_fato")).first()[0]
     assert wh.refresh_fact_state() == (rows, max_id)
+
+
+def test_load_stopped_before_its_end_leads_to_no_repeated_id(spark, scratch, monkeypatch):
+    wh = empty_warehouse(spark, scratch)
+    load(wh, spark, [alert(uid=str(i)) for i in range(3)])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        # The load has written its facts and stops before it saves their manifest.
+        m.setattr(Warehouse, "clear_batches", stop)
+        with pytest.raises(RuntimeError):
+            load(wh, spark, [alert(uid=str(i), batch_id="2022-W35") for i in range(4)])
+    result = load(wh, spark, [alert(uid=str(i), batch_id="2022-W36") for i in range(5)])
+    assert (result.rows_before, result.rows_inserted, result.rows_after) == (7, 5, 12)
+    ids = [r.id_fato for r in wh.read("fact").collect()]
+    assert len(ids) == len(set(ids)) == 12
+
+
+def test_second_run_in_a_lasting_warehouse_adds_nothing(spark, scratch):
+    from clearwatch.jobs.warehouse import run_warehouse_load
+
+    # A made-up data folder without star tables: they start empty.
+    alerts_df(spark, [alert(), alert(state="AC"), alert(image_date="2020-01-01")]).write.parquet(scratch + "/in/alert_records.parquet")
+    run = lambda: {r[0]: tuple(r)[1:] for r in run_warehouse_load(spark, scratch + "/in", scratch + "/wh").collect()}
+    assert run() == {"dim_time": (0, 0, 2, 2), "dim_location": (0, 0, 2, 2), "fact": (0, 0, 3, 3)}
+    assert run() == {"dim_time": (2, 0, 0, 2), "dim_location": (2, 0, 0, 2), "fact": (3, 3, 3, 3)}
+
+
+def test_layer_without_surviving_rows_is_empty(spark, scratch):
+    from clearwatch.plans.layers import LayerPaths, build_layers
+
+    silver = build_layers(alerts_df(spark, [alert(state=None)]), LayerPaths(scratch))
+    assert silver.count() == 0
+    with pytest.raises(EmptyBatchError):
+        w.load_fact_batches(empty_warehouse(spark, scratch + "/wh"), silver)
