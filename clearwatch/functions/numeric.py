@@ -21,12 +21,12 @@ def parse_brazilian_number(text: Column | str, strict: bool = True) -> Column:
 
     Blanks at either end are removed, every ``.`` thousands mark is removed
     and the ``,`` decimal mark becomes ``.``. Null and blank text give null.
-    Other text that then does not read as a number raises an error when
+    Other text that is then more than a sign, digits and one decimal mark raises an error when
     ``strict`` (the default), else gives null.
     """
     t = F.trim(_col(text))
     cleaned = F.translate(F.regexp_replace(t, r"\.", ""), ",", ".")
-    value = cleaned.try_cast("double")
+    value = F.when(cleaned.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), cleaned.try_cast("double"))
     if not strict:
         return value
     return F.when(

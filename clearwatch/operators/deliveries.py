@@ -48,7 +48,7 @@ def alert_corrections(records: DataFrame) -> DataFrame:
     exact repeats, keeping their count and first and last delivery times;
     since the area is part of the content, each version has one area. Per
     uid, ``min``/``max`` over (delivery time, area order) structs then pick
-    the boundary areas from the few versions.
+    the boundary areas from the few versions. NaN counts as the largest area.
     """
     per_version = records.groupBy(*CONTENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -59,14 +59,14 @@ def alert_corrections(records: DataFrame) -> DataFrame:
     per_uid = per_version.groupBy("uid").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("deliveries").cast("long").alias("deliveries"),
-        F.min(F.struct(F.col("first_ts").alias("ts"), area.isNull().alias("null_area"), (-area).alias("neg"))).alias("first"),
+        F.min(F.struct(F.col("first_ts").alias("ts"), area.isNull().alias("null_area"), (~F.isnan(area)).alias("number"), (-area).alias("neg"), area.alias("area"))).alias("first"),
         F.max(F.struct(F.col("last_ts").alias("ts"), area.isNotNull().alias("has_area"), area.alias("area"))).alias("last"),
     )
     return per_uid.filter(F.col("versions") >= 2).select(
         "uid", "versions", "deliveries",
         F.col("first.ts").alias("first_delivered"),
         F.col("last.ts").alias("last_delivered"),
-        (-F.col("first.neg")).alias("first_area"),
+        F.col("first.area").alias("first_area"),
         F.col("last.area").alias("last_area"),
     )
 

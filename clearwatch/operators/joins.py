@@ -1,40 +1,10 @@
-"""Star joins and surrogate-key lookups with size-checked broadcasts."""
+"""Star joins and surrogate-key lookups; Spark broadcasts the dimensions while they are small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its estimated size is at most this many bytes
-# (or, where no estimate is available, at most BROADCAST_MAX_ROWS rows). Time
-# and location dimensions are bounded by the calendar and the list of states
-# (a century of days is under 40,000 rows), far below either limit; a larger
-# side falls back to a shuffle join.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def estimated_size(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` in bytes (from file sizes); no job runs."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is checked to be small.
-
-    The planner's estimate is used when there is one (it is an upper bound
-    for scans of stored tables); otherwise the rows are counted, stopping
-    after ``max_rows + 1``.
-    """
-    size = estimated_size(df)
-    if size is not None:
-        return F.broadcast(df) if size <= max_bytes else df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup_dimension_keys(keys: DataFrame, dim: DataFrame, key: str, id_col: str, dim_key: str | None = None) -> DataFrame:
     """``keys`` with the id of each key's dimension member, null when absent.
@@ -44,14 +14,14 @@ def lookup_dimension_keys(keys: DataFrame, dim: DataFrame, key: str, id_col: str
     row multiplies.
     """
     d = dim.select(F.col(dim_key or key).alias(key), id_col)
-    return keys.join(sized_broadcast(d), key, "left")
+    return keys.join(d, key, "left")
 
 
 def resolve_surrogate_keys(silver: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Silver rows plus ``id_tempo`` and ``id_localidade``; null where no member matches.
 
-    Dimension keys are unique, so left joins never multiply rows. The
-    dimensions are broadcast, so the alert rows are not shuffled.
+    Dimension keys are unique, so left joins never multiply rows. While
+    Spark broadcasts the dimensions, the alert rows are not shuffled.
     """
     with_time = lookup_dimension_keys(silver, dim_time, "data_imagem", "id_tempo", "data_completa")
     return lookup_dimension_keys(with_time, dim_location, "estado", "id_localidade")
@@ -59,8 +29,8 @@ def resolve_surrogate_keys(silver: DataFrame, dim_time: DataFrame, dim_location:
 
 def star_join(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Facts with their date and location attributes; orphan facts drop out."""
-    t = sized_broadcast(dim_time.select("id_tempo", "data_completa", F.col("ano").alias("t_ano"), "ano_mes", "semestre"))
-    l = sized_broadcast(dim_location.select("id_localidade", "estado", "regiao"))
+    t = dim_time.select("id_tempo", "data_completa", F.col("ano").alias("t_ano"), "ano_mes", "semestre")
+    l = dim_location.select("id_localidade", "estado", "regiao")
     return fact.drop("ano").join(t, "id_tempo").join(l, "id_localidade").withColumnRenamed("t_ano", "ano")
 
 
@@ -74,4 +44,4 @@ def star_join_facts(fact: DataFrame, dim_time: DataFrame, dim_location: DataFram
 def new_members(incoming: DataFrame, dim: DataFrame, incoming_key: str, dim_key: str) -> DataFrame:
     """Distinct incoming key values that the dimension does not hold yet."""
     keys = incoming.select(F.col(incoming_key).alias(dim_key)).filter(F.col(dim_key).isNotNull()).distinct()
-    return keys.join(sized_broadcast(dim.select(dim_key)), dim_key, "left_anti")
+    return keys.join(dim.select(dim_key), dim_key, "left_anti")

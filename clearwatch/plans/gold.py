@@ -83,6 +83,11 @@ def brazilian_text(gold: DataFrame) -> DataFrame:
     )
 
 
+#: Text keeps blanks at either end, quotes and line breaks.
+EXPORT_FORMAT = {
+    "sep": ";", "header": True, "encoding": "UTF-8", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 TEXT_SCHEMA = ", ".join(f"{c} string" for c in schemas.GOLD_COLUMNS)
 
 
@@ -95,12 +100,12 @@ def export_gold_csv(gold: DataFrame, path: str, single_file: bool = False) -> No
     out = brazilian_text(gold)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("sep", ";").option("header", True).option("encoding", "UTF-8").csv(path)
+    out.write.mode("overwrite").options(**EXPORT_FORMAT).csv(path)
 
 
 def read_gold_export(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of an export as text columns (headers skipped)."""
-    return spark.read.schema(TEXT_SCHEMA).option("sep", ";").option("header", True).csv(path)
+    return spark.read.schema(TEXT_SCHEMA).options(**EXPORT_FORMAT, multiLine=True).csv(path)
 
 
 def validate_gold(spark: SparkSession, export_path: str, view: str = GOLD_VIEWS[0]) -> DataFrame:

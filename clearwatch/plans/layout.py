@@ -19,10 +19,10 @@ LAYOUT_SORT = ["ano", "id_localidade", "id_tempo"]
 
 
 def write_fact_layout(fact: DataFrame, path: str) -> None:
-    """Rewrite ``fact`` at ``path`` in range partitions sized by the input."""
+    """Rewrite ``fact`` at ``path`` in range partitions sized by the input; the last key splits those that many facts share."""
     rows = fact.select(*schemas.FACT_COLUMNS)
     (
-        rows.repartitionByRange(partition_count(rows), *LAYOUT_SORT)
+        rows.repartitionByRange(partition_count(rows), *LAYOUT_SORT, "id_fato")
         .sortWithinPartitions(*LAYOUT_SORT)
         .write.mode("overwrite")
         .partitionBy("ano")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwatch.operators.joins import sized_broadcast
 
 
 class IntegrityError(RuntimeError):
@@ -20,8 +19,8 @@ class IntegrityError(RuntimeError):
 
 def fact_check_counts(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     """One row: facts, orphans per foreign key, and null-or-zero areas."""
-    t = sized_broadcast(dim_time.select("id_tempo").distinct().withColumn("_t", F.lit(True)))
-    l = sized_broadcast(dim_location.select("id_localidade").distinct().withColumn("_l", F.lit(True)))
+    t = dim_time.select("id_tempo").distinct().withColumn("_t", F.lit(True))
+    l = dim_location.select("id_localidade").distinct().withColumn("_l", F.lit(True))
     joined = fact.select("id_tempo", "id_localidade", "area_km").join(t, "id_tempo", "left").join(l, "id_localidade", "left")
     area = F.col("area_km")
     return joined.agg(
@@ -119,8 +118,8 @@ def fact_batch_audit(fact: DataFrame, dim_time: DataFrame, dim_location: DataFra
     Shows what a batch replacement would remove and where orphans come from.
     One pass over the fact, with both dimensions' key sets broadcast.
     """
-    t = sized_broadcast(dim_time.select("id_tempo").distinct().withColumn("_t", F.lit(True)))
-    l = sized_broadcast(dim_location.select("id_localidade").distinct().withColumn("_l", F.lit(True)))
+    t = dim_time.select("id_tempo").distinct().withColumn("_t", F.lit(True))
+    l = dim_location.select("id_localidade").distinct().withColumn("_l", F.lit(True))
     joined = fact.join(t, "id_tempo", "left").join(l, "id_localidade", "left")
     return joined.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("facts"),

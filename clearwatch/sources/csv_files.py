@@ -66,6 +66,7 @@ def read_csv_layer(spark: SparkSession, path: str, schema=schemas.SILVER) -> Dat
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -96,3 +96,13 @@ def test_state_profile_clusters_cover_every_state(spark, data_dir):
     got = alerts.state_profile_clusters(spark, data_dir).collect()
     assert {r.estado for r in got} == states
     assert all(1 <= r.cluster <= 3 and 1 <= r.peak_month <= 12 and r.distance >= 0 for r in got)
+
+
+def test_corrections_take_the_largest_area_of_one_time(spark):
+    from clearwatch.operators.deliveries import alert_corrections
+    from tests.helpers import alert, alerts_df
+
+    nan = float("nan")
+    rows = [alert(uid="A", area_km=nan), alert(uid="A", area_km=2.0), alert(uid="B", area_km=None), alert(uid="B", area_km=3.0), alert(uid="B", area_km=4.0)]
+    got = {r.uid: (str(r.first_area), str(r.last_area)) for r in alert_corrections(alerts_df(spark, rows)).collect()}
+    assert got == {"A": ("nan", "nan"), "B": ("4.0", "4.0")}

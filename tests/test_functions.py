@@ -74,3 +74,8 @@ def test_plain_decimal_text_of_every_size(spark):
     values = {-1e35: "-1" + "0" * 35, -12345678.1234567: "-12345678.1234567", 3e-05: "0.00003", -0.5: "-0.5", -2.0: "-2", 0.0: "0", 1e7: "10000000", 120.25: "120.25"}
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert {r.x: r.t for r in df.select("x", plain_decimal_text("x").alias("t")).collect()} == values
+
+
+def test_brazilian_numbers_take_digits_only(spark):
+    df = spark.createDataFrame([("12d",), ("NaN",), ("1e3",), ("-1.234,5",), ("Infinity",)], "t string")
+    assert [r.v for r in df.select(parse_brazilian_number("t", strict=False).alias("v")).collect()] == [None, None, None, -1234.5, None]

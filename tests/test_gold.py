@@ -71,3 +71,13 @@ def test_regional_figures_add_up_to_gold(spark, small_dir):
     got = {(r.ano, r.safra_ocorrido, r.regiao): (r.qtd_ocorrencias, r.total_area_desmatada_km) for r in gold.gold_by_region_month(spark, small_dir).collect()}
     assert got.keys() == totals.keys()
     assert all(got[k][0] == n and abs(got[k][1] - area) < 0.011 for k, (n, area) in totals.items())
+
+
+def test_export_keeps_exact_text(spark, scratch):
+    from clearwatch import schemas
+
+    texts = ["P ", " P", "a;b", 'say "x"', "two\nlines"]
+    rows = spark.createDataFrame([(2022, "2022-08", t, "Norte", t, 1, 12.5) for t in texts], schemas.GOLD)
+    gold.export_gold_csv(rows, scratch + "/gold")
+    back = gold.read_gold_export(spark, scratch + "/gold").collect()
+    assert sorted(r.estado for r in back) == sorted(texts) and {r.total_area_desmatada_km for r in back} == {"12,50"}

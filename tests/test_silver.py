@@ -99,10 +99,10 @@ def test_missing_silver_path_fails(spark, scratch):
 def test_csv_layer_keeps_exact_text(spark, scratch):
     from clearwatch.sources.csv_files import read_csv_layer, write_csv_layer
 
-    df = silver_rows(alerts_df(spark, [alert(sub_class=" mineração "), alert(sub_class='com "aspas", e vírgula')]))
+    df = silver_rows(alerts_df(spark, [alert(sub_class=" mineração "), alert(sub_class='com "aspas", e vírgula'), alert(sub_class="duas\nlinhas")]))
     write_csv_layer(df, scratch + "/csv")
     back = read_csv_layer(spark, scratch + "/csv")
-    assert sorted(r.tipo_degradacao for r in back.collect()) == sorted([" mineração ", 'com "aspas", e vírgula'])
+    assert sorted(r.tipo_degradacao for r in back.collect()) == sorted([" mineração ", 'com "aspas", e vírgula', "duas\nlinhas"])
     assert back.select(F.col("data_imagem").cast("string")).first()[0] == "2022-08-16"
 
 
