@@ -150,6 +150,17 @@ def load_fact_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return wh.read("fact")
 
 
+def load_three_key_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Facts keyed by date, state and degradation type, after loading the three dimensions."""
+    run = new_run_dir(spark, "load_three_key_fact")
+    wh = seeded_warehouse(spark, data_dir, warehouse_dir or run + "/warehouse", with_fact=warehouse_dir is not None)
+    stored_silver = _stored_silver(spark, data_dir, run)
+    wh_ops.load_dim_time(wh, stored_silver)
+    wh_ops.load_dim_location(wh, stored_silver)
+    wh_ops.load_dim_type(wh, stored_silver)
+    return wh_ops.load_typed_facts(wh, stored_silver).drop("batch_id")
+
+
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows that cannot become facts, counted by first failing reason;
     the rejected rows are written with their reason to a rejects table."""

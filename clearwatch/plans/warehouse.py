@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from clearwatch import schemas
 from clearwatch.session import partition_count, path_exists
 from clearwatch.functions import date_parts, state_to_region
-from clearwatch.operators.joins import new_members, resolve_surrogate_keys
+from clearwatch.operators.joins import lookup_dimension_keys, new_members, resolve_surrogate_keys
 
 FACT_SORT = ["ano", "id_localidade", "id_tempo"]
 BATCH_MANIFEST = "_fact_batches"
@@ -311,6 +311,24 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame) -> FactLoadResul
     )
 
 
+def load_typed_facts(wh: Warehouse, silver_batches: DataFrame) -> DataFrame:
+    """Load facts keyed by date, state and degradation type; returns all that are stored.
+
+    The three dimensions must hold every member. As in the fact table, the
+    batches present are replaced and others stay. The next id follows the
+    largest one stored.
+    """
+    path = wh.path("fact_typed")
+    stored = wh.spark.read.schema(schemas.FACT_TYPED)
+    last = stored.parquet(path).agg(F.max("id_fato")).first()[0] if path_exists(wh.spark, path) else None
+    rows = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
+    rows = lookup_dimension_keys(rows, wh.read("dim_type"), "tipo_degradacao", "id_tipo")
+    facts = rows.withColumn("id_fato", F.lit((last or 0) + 1) + F.monotonically_increasing_id()).select(*schemas.FACT_TYPED.fieldNames())
+    facts = facts.repartitionByRange(partition_count(facts), "batch_id", "id_tempo", "id_fato").sortWithinPartitions("batch_id", "id_tempo")
+    facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    return stored.parquet(path)
+
+
 def fact_rejects(resolved: DataFrame) -> DataFrame:
     """Rejected rows with their first failing reason."""
     return resolved.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())

@@ -70,3 +70,8 @@ GOLD = _struct(
 GOLD_COLUMNS = [f.name for f in GOLD.fields]
 
 CHECK_REPORT = _struct(("check_name", S), ("severity", S), ("observed", L), ("passed", BooleanType()))
+
+# Facts that also refer to the degradation-type dimension.
+FACT_TYPED = _struct(
+    ("id_fato", L), ("id_tempo", L), ("id_localidade", L), ("id_tipo", L), ("area_km", D), ("batch_id", S),
+)

@@ -181,3 +181,15 @@ def test_layer_without_surviving_rows_is_empty(spark, scratch):
     assert silver.count() == 0
     with pytest.raises(EmptyBatchError):
         w.load_fact_batches(empty_warehouse(spark, scratch + "/wh"), silver)
+
+
+def test_facts_keyed_by_type(spark, scratch):
+    from clearwatch.jobs.warehouse import load_three_key_fact
+
+    # A made-up data folder; types differ in case and blanks only, and one row repeats.
+    rows = [alert(sub_class="corte", area_km=1.0), alert(sub_class="Corte", area_km=2.0), alert(sub_class="corte ", state="AC", batch_id="W9"), alert(sub_class="corte", area_km=1.0)]
+    alerts_df(spark, rows).write.parquet(scratch + "/in/alert_records.parquet")
+    for _ in range(2):
+        facts = load_three_key_fact(spark, scratch + "/in", scratch + "/wh").collect()
+        assert len({r.id_fato for r in facts}) == 4
+        assert sorted(tuple(r)[1:] for r in facts) == [(1, 1, 3, 1.0), (1, 2, 1, 2.0), (1, 2, 2, 1.0), (1, 2, 2, 1.0)]
