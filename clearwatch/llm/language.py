@@ -112,9 +112,14 @@ def held_out(folds: int, fold: int) -> Column:
 
 
 def keep_identified(docs: DataFrame, learn_from: DataFrame | None = None) -> DataFrame:
-    """``docs`` without those in no language: null texts and texts without letters. Columns stay as they are."""
-    found = identify_languages(docs, learn_languages(docs if learn_from is None else learn_from))
-    return docs.join(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those in no language: null texts and texts without letters. Columns stay as they are.
+
+    When no language was learned, all texts with letters count as one.
+    """
+    prototypes = learn_languages(docs if learn_from is None else learn_from) or {"": np.zeros(DIMENSIONS)}
+    # Only the score tells them apart, since documents may be labelled ``und`` themselves.
+    found = identify_languages(docs, prototypes).where("score = 0")
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,13 @@ def test_language_of_odd_rows(spark):
     assert identify_languages(docs.limit(0), learn_languages(docs.limit(0))).collect() == []
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the house and the garden", None), (2, "das haus", None), (3, None, None), (4, "12 %% 3", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_identified(docs).collect()) == [1, 2]
+    assert sorted(r.doc_id for r in keep_identified(docs.withColumn("lang", F.lit("und"))).collect()) == [1, 2]
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
