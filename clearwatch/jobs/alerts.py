@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwatch import schemas
@@ -23,16 +23,18 @@ from clearwatch.jobs.common import (
 )
 from clearwatch.operators import alerts as ops
 from clearwatch.operators import clustering
-from clearwatch.operators import deliveries
+from clearwatch.operators import deliveries, history
 from clearwatch.operators.contract import (
     assert_contract,
     failure_cases,
     rule_failure_counts,
 )
-from clearwatch.operators.silver import candidate_rows, drop_year_coded_types as _drop
-from clearwatch.plans.layers import LayerPaths, build_layers
+from clearwatch.operators.silver import silver_rows, candidate_rows, drop_year_coded_types as _drop
+from clearwatch.plans.layers import LayerPaths, build_layers, read_silver, write_silver
 from clearwatch.session import new_run_dir
 from clearwatch.sources.csv_files import read_csv_layer, write_csv_layer
+from clearwatch.sources.dbf import read_dbf
+from clearwatch.sources.tables import read_table
 
 
 def area_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +245,41 @@ def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.state_code_audit(raw_alerts(spark, data_dir))
 
 
+def alert_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each alert with its time span, stored as a table."""
+    path = new_run_dir(spark, "alert_version_history") + "/alert_versions"
+    history.version_history(raw_alerts(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def alert_area_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known alerts and area of each image month, at its end and at each later month end."""
+    return history.area_maturity(raw_alerts(spark, data_dir))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that each redelivered batch adds, withdraws or changes."""
+    return history.redelivery_changes(read_table(spark, data_dir, "deliveries"), read_table(spark, data_dir, "delivered_alerts"))
+
+
+def silver_from_files(spark: SparkSession, path: str, silver_path: str) -> DataFrame:
+    """The Silver layer from the dBASE attribute files below ``path``, written to ``silver_path``.
+
+    Only the four columns that Silver keeps are decoded.
+    """
+    records = read_dbf(spark, path, columns=["state", "sub_class", "image_date", "area_km"])
+    write_silver(silver_rows(records).withColumn("batch_id", F.lit(None).cast("string")), silver_path)
+    return read_silver(spark, silver_path)
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five Silver rows by delivery time and alert id, with their position."""
+    order = ["delivered_at", "uid", *schemas.SILVER_COLUMNS]
+    first = ops.preview_rows(silver_rows(raw_alerts(spark, data_dir), lineage=True), order)
+    # The window runs over these five rows only.
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *schemas.SILVER_COLUMNS)
+
+
 # DuckDB statements of what the jobs above return.
 
 AREA_BY_YEAR_SQL = f"""WITH {ALERT_PARTS_CTE}
@@ -443,3 +480,50 @@ SELECT state, rows,
                   WHEN 'Maranhão' THEN 'MA' WHEN 'Mato Grosso' THEN 'MT' WHEN 'Pará' THEN 'PA'
                   WHEN 'Rondônia' THEN 'RO' WHEN 'Roraima' THEN 'RR' WHEN 'Tocantins' THEN 'TO' END) AS suggested
 FROM c WHERE state IS NULL OR state NOT IN (SELECT code FROM valid)"""
+
+ALERT_VERSION_HISTORY_SQL = """WITH one AS (
+  SELECT uid, delivered_at, state, sub_class, image_date, CASE WHEN isnan(area_km) THEN NULL ELSE area_km END AS area_km
+  FROM alert_records
+  QUALIFY row_number() OVER (PARTITION BY uid, delivered_at ORDER BY CASE WHEN isnan(area_km) THEN NULL ELSE area_km END DESC NULLS LAST,
+    state DESC NULLS LAST, sub_class DESC NULLS LAST, image_date DESC NULLS LAST) = 1),
+starts AS (
+  SELECT * FROM one WINDOW w AS (PARTITION BY uid ORDER BY delivered_at)
+  QUALIFY lag(delivered_at) OVER w IS NULL
+    OR (state, sub_class, image_date, area_km) IS DISTINCT FROM (lag(state) OVER w, lag(sub_class) OVER w, lag(image_date) OVER w, lag(area_km) OVER w))
+SELECT uid, CAST(row_number() OVER w AS INTEGER) AS version, state, sub_class, image_date, area_km,
+       delivered_at AS valid_from, lead(delivered_at) OVER w AS valid_to, lead(delivered_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY uid ORDER BY delivered_at)"""
+
+ALERT_AREA_MATURITY_SQL = f"""WITH {SILVER_CTE.replace("semestre, batch_id", "semestre, batch_id, uid, delivered_at")},
+month_ends AS (SELECT DISTINCT CAST(date_trunc('month', timezone('UTC', delivered_at)) AS DATE) AS m FROM alert_records),
+all_ends AS (SELECT CAST(unnest(generate_series((SELECT min(m) FROM month_ends), (SELECT max(m) FROM month_ends), INTERVAL 1 MONTH)) AS DATE) AS m),
+known AS (
+  SELECT m, uid, tipo_degradacao, estado, area_km, data_imagem, ano, ano_mes FROM all_ends JOIN parts ON timezone('UTC', delivered_at) < m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m, uid ORDER BY delivered_at DESC, area_km DESC NULLS LAST) = 1),
+counted AS (
+  SELECT ano_mes, m, count(*) AS alerts, sum(area_km) AS area_km FROM known
+  WHERE length(estado) = 2 AND length(tipo_degradacao) >= 1 AND NOT regexp_full_match(tipo_degradacao, 'd[0-9]{{4}}')
+    AND area_km >= 0 AND data_imagem IS NOT NULL AND ano BETWEEN 1980 AND 2030 GROUP BY 1, 2),
+months AS (SELECT DISTINCT ano_mes, CAST(ano_mes || '-01' AS DATE) AS first_end FROM counted),
+grid AS (
+  SELECT ano_mes, unnest(range(0, date_diff('month', first_end, (SELECT max(m) FROM month_ends)) + 1)) AS d, first_end FROM months)
+SELECT grid.ano_mes, CAST(d AS INTEGER) AS delay_months, CAST(coalesce(alerts, 0) AS BIGINT) AS alerts, coalesce(area_km, 0) AS area_km,
+       coalesce(area_km, 0) / nullif(last(coalesce(area_km, 0)) OVER (PARTITION BY grid.ano_mes ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) * 100 AS pct_of_latest
+FROM grid LEFT JOIN counted c ON c.ano_mes = grid.ano_mes AND c.m = first_end + to_months(CAST(d AS INTEGER))"""
+
+REDELIVERY_CHANGES_SQL = """WITH r AS (SELECT delivery_seq, uid, [coalesce('=' || state, ''), coalesce('=' || sub_class, ''), coalesce('=' || image_date, ''),
+           coalesce(CAST(CASE WHEN isnan(area_km) THEN NULL ELSE area_km END AS VARCHAR), '')] AS content,
+         CASE WHEN isnan(area_km) THEN NULL ELSE area_km END AS area_km FROM delivered_alerts),
+c AS (SELECT delivery_seq, uid, list_sort(list_distinct(list(content))) AS contents, max(area_km) AS area FROM r GROUP BY 1, 2),
+p AS (SELECT delivery_seq, batch_id, lag(delivery_seq) OVER (PARTITION BY batch_id ORDER BY delivery_seq) AS replaced_seq
+      FROM deliveries WHERE delivery_seq IN (SELECT delivery_seq FROM delivered_alerts)),
+n AS (SELECT p.*, uid, contents, area FROM p JOIN c USING (delivery_seq) WHERE replaced_seq IS NOT NULL),
+o AS (SELECT p.*, uid, contents, area FROM p JOIN c ON c.delivery_seq = p.replaced_seq)
+SELECT delivery_seq, uid, batch_id, replaced_seq,
+       CASE WHEN o.contents IS NULL THEN 'added' WHEN n.contents IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+       o.area AS area_before, n.area AS area_after
+FROM n FULL JOIN o USING (delivery_seq, batch_id, replaced_seq, uid) WHERE n.contents IS DISTINCT FROM o.contents"""
+
+PREVIEW_ROWS_SQL = f"""WITH {SILVER_CTE.replace("semestre, batch_id", "semestre, batch_id, uid, delivered_at")},
+first_rows AS (SELECT *, row_number() OVER (ORDER BY delivered_at, uid, estado, tipo_degradacao, data_imagem, area_km) AS position FROM silver)
+SELECT CAST(position AS INTEGER) AS position, estado, tipo_degradacao, data_imagem, area_km, ano, mes, dia, ano_mes, semestre FROM first_rows WHERE position <= 5"""

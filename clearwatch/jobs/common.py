@@ -71,6 +71,12 @@ silver AS (
     AND data_imagem IS NOT NULL AND ano BETWEEN 1980 AND 2030
 )"""
 
+# The same for the numbered deliveries.
+DELIVERED_SILVER_CTE = SILVER_CTE.replace(
+    "FROM alert_records",
+    "FROM (SELECT a.*, d.batch_id, '' AS file_name, d.received_at AS delivered_at FROM delivered_alerts a JOIN deliveries d USING (delivery_seq))",
+).replace("uid, batch_id, file_name", "uid, delivery_seq, batch_id, file_name").replace("semestre, batch_id\n", "semestre, batch_id, delivery_seq\n")
+
 # Parsed yearly clearing rates.
 RATES_CTE = """
 rates AS (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearwatch.jobs.common import TYPE_LABEL_SQL, log
+from clearwatch.jobs.common import REGION_SQL, TYPE_LABEL_SQL, log
+from clearwatch.jobs.warehouse import UPDATED_FACTS_CTE, updated_warehouse
 from clearwatch.plans import gold as ops
 from clearwatch.session import new_run_dir
 from clearwatch.sources import tables
@@ -72,6 +73,12 @@ def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold
 
 
+def gold_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold figures that loading the new deliveries adds, removes or restates."""
+    wh = updated_warehouse(spark, data_dir, None, "gold_restatement_report")
+    return ops.gold_restatements(wh.compare_facts(until=0), wh.read("dim_time"), wh.read("dim_location"))
+
+
 # DuckDB statements of what the jobs above return.
 GOLD_AGGREGATE_SQL = f"""SELECT t.ano, strftime(t.data_completa, '%Y-%m') AS safra_ocorrido, l.estado, l.regiao,
        {TYPE_LABEL_SQL.format(c='f.tipo_degradacao')} AS tipo_desmatamento,
@@ -95,3 +102,16 @@ UNION ALL SELECT 'view_has_rows', n, n > 0 FROM g
 UNION ALL SELECT 'export_exists', 1, true
 UNION ALL SELECT 'export_has_rows', n, n > 0 FROM g
 UNION ALL SELECT 'overall', CAST(n = 0 AS BIGINT) * 2, n > 0 FROM g"""
+
+
+GOLD_RESTATEMENT_REPORT_SQL = f"""WITH {UPDATED_FACTS_CTE},
+new_gold AS (
+  SELECT year(data_completa) AS ano, strftime(data_completa, '%Y-%m') AS safra_ocorrido, u.estado, coalesce(regiao, {REGION_SQL.format(c='u.estado')}) AS regiao,
+         {TYPE_LABEL_SQL.format(c='tipo_degradacao')} AS tipo_desmatamento, count(*) AS qtd_after, round(sum(area_km), 2) AS area_after
+  FROM updated u LEFT JOIN wh_dim_location l ON l.estado = u.estado WHERE data_completa IS NOT NULL AND u.estado IS NOT NULL GROUP BY 1, 2, 3, 4, 5),
+old_gold AS (SELECT * RENAME (qtd_ocorrencias AS qtd_before, total_area_desmatada_km AS area_before) FROM ({GOLD_AGGREGATE_SQL}))
+SELECT CAST(ano AS INTEGER) AS ano, safra_ocorrido, estado, regiao, tipo_desmatamento,
+       CASE WHEN qtd_before IS NULL THEN 'new' WHEN qtd_after IS NULL THEN 'removed' ELSE 'restated' END AS change,
+       qtd_before, qtd_after, area_before, area_after
+FROM old_gold FULL JOIN new_gold USING (ano, safra_ocorrido, estado, regiao, tipo_desmatamento)
+WHERE (qtd_before, area_before) IS DISTINCT FROM (qtd_after, area_after)"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clearwatch import schemas
 from clearwatch.jobs.common import REGION_SQL, SILVER_CTE, TYPE_LABEL_SQL, log
 from clearwatch.jobs.warehouse import seeded_warehouse
+from clearwatch.operators.joins import facts_with_members
 from clearwatch.session import new_run_dir, path_exists, shuffle_partitions
 from clearwatch.sources import tables
 from clearwatch.streaming import pipelines
@@ -76,17 +77,16 @@ def stream_dedup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact content after the streaming load, joined to the final dimensions."""
+    """Fact content after the streaming load, joined to the final dimensions.
+
+    The stored alert table holds one delivery of each batch, however many
+    files it came in.
+    """
     run = new_run_dir(spark, "stream_warehouse_load")
     wh = seeded_warehouse(spark, data_dir, f"{run}/warehouse")
-    q = pipelines.start_warehouse_load(_stream(spark, data_dir), wh, f"{run}/checkpoint")
-    q.awaitTermination()
-    fact, t, l = wh.read("fact"), wh.read("dim_time"), wh.read("dim_location")
-    return (
-        fact.join(t.select("id_tempo", "data_completa"), "id_tempo", "left")
-        .join(l.select("id_localidade", "estado"), "id_localidade", "left")
-        .select("data_completa", "estado", "tipo_degradacao", "area_km", "batch_id", "ano")
-    )
+    records = _stream(spark, data_dir).withColumn("delivery_seq", F.lit(1).cast("long"))
+    pipelines.start_warehouse_load(records, wh, f"{run}/checkpoint").awaitTermination()
+    return facts_with_members(wh.read("fact"), wh.read("dim_time"), wh.read("dim_location"))
 
 
 # DuckDB statements of the final result of each stream once every row has arrived.

@@ -1,9 +1,9 @@
 """Jobs over the star-schema warehouse.
 
-Loading jobs take a warehouse folder that lasts between runs. Its first run
-copies the stored star tables, which are never modified; later runs go on from
-what is there. Without a folder, a job uses a fresh one below the shared
-folder.
+Loading jobs take a warehouse folder that lasts between runs. It begins with
+copies of the stored dimensions and with the stored facts, which stay where they
+are and are never modified; later runs go on from what is there. Without a
+folder, a job uses a fresh one below the shared folder.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwatch import schemas
-from clearwatch.jobs.common import REGION_SQL, SILVER_CTE, log, raw_alerts, silver
+from clearwatch.jobs.common import DELIVERED_SILVER_CTE, REGION_SQL, SILVER_CTE, log, raw_alerts, silver
 from clearwatch.operators import joins
 from clearwatch.operators.silver import silver_with_batch
 from clearwatch.plans import quality
@@ -25,16 +25,16 @@ from clearwatch.sources import tables
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str, root: str, with_fact: bool = True) -> Warehouse:
-    """The warehouse at ``root``, which starts as a copy of the stored star tables; absent ones start empty."""
+    """The warehouse at ``root``, which starts with the stored star tables; absent ones start empty."""
     wh = Warehouse(spark, root)
+    there = lambda table: path_exists(spark, tables.table_path(data_dir, table))
 
     def stored(table: str, schema) -> DataFrame:
-        there = path_exists(spark, tables.table_path(data_dir, table))
-        return tables.read_table(spark, data_dir, table) if there else spark.createDataFrame([], schema)
+        return tables.read_table(spark, data_dir, table) if there(table) else spark.createDataFrame([], schema)
 
     if not wh.established():
-        fact = stored("wh_fact_alerts", schemas.FACT_ALERTS) if with_fact else spark.createDataFrame([], schemas.FACT_ALERTS)
-        wh.adopt(stored("wh_dim_time", schemas.DIM_TIME), stored("wh_dim_location", schemas.DIM_LOCATION), fact)
+        fact_path = tables.table_path(data_dir, "wh_fact_alerts") if with_fact and there("wh_fact_alerts") else None
+        wh.adopt(stored("wh_dim_time", schemas.DIM_TIME), stored("wh_dim_location", schemas.DIM_LOCATION), fact_path)
     wh.create()
     return wh
 
@@ -208,6 +208,30 @@ def run_warehouse_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     )
 
 
+def updated_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None, job: str) -> Warehouse:
+    """The warehouse after loading every delivery that it has not loaded yet."""
+    wh = seeded_warehouse(spark, data_dir, warehouse_dir or new_run_dir(spark, job) + "/warehouse")
+    deliveries = tables.read_table(spark, data_dir, "deliveries")
+    n = wh_ops.load_new_deliveries(wh, deliveries, tables.read_table(spark, data_dir, "delivered_alerts"))
+    log.info("%s: %d new deliveries", job, n)
+    return wh
+
+
+def incremental_warehouse_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The facts with their dates and states after loading the deliveries that came since the last run.
+
+    A redelivery replaces its batch. Running again, or after a stop, loads no
+    delivery twice. Facts whose ids have no dimension member show null.
+    """
+    wh = updated_warehouse(spark, data_dir, warehouse_dir, "incremental_warehouse_load")
+    return joins.facts_with_members(wh.read("fact"), wh.read("dim_time"), wh.read("dim_location"))
+
+
+def warehouse_batch_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Facts loaded, replaced and rejected by each delivery, from the warehouse's append-only load log."""
+    return wh_ops.delivery_history(updated_warehouse(spark, data_dir, warehouse_dir, "warehouse_batch_history"))
+
+
 def layout_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rewritten by year, sorted by state and date, read back."""
     path = new_run_dir(spark, "layout_fact_table") + "/fact_by_year"
@@ -324,3 +348,29 @@ SELECT 'fact', (SELECT before FROM fb), (SELECT removed FROM fb), (SELECT n FROM
        (SELECT before - removed FROM fb) + (SELECT n FROM si)"""
 
 LAYOUT_FACT_TABLE_SQL = "SELECT * FROM wh_fact_alerts"
+
+# Stored facts of batches without a valid delivery, and the Silver rows of each batch's last valid one.
+UPDATED_FACTS_CTE = f"""{DELIVERED_SILVER_CTE},
+last_delivery AS (SELECT batch_id, max(delivery_seq) AS delivery_seq FROM silver GROUP BY batch_id),
+updated AS (
+  SELECT t.data_completa, l.estado, f.tipo_degradacao, f.area_km, f.batch_id, f.ano
+  FROM wh_fact_alerts f LEFT JOIN wh_dim_time t ON f.id_tempo = t.id_tempo
+  LEFT JOIN wh_dim_location l ON f.id_localidade = l.id_localidade
+  WHERE f.batch_id NOT IN (SELECT batch_id FROM last_delivery)
+  UNION ALL
+  SELECT data_imagem, estado, tipo_degradacao, area_km, batch_id, ano FROM silver SEMI JOIN last_delivery USING (batch_id, delivery_seq)
+)"""
+
+INCREMENTAL_WAREHOUSE_LOAD_SQL = f"WITH {UPDATED_FACTS_CTE} SELECT * FROM updated"
+
+WAREHOUSE_BATCH_HISTORY_SQL = f"""WITH {DELIVERED_SILVER_CTE},
+n AS (SELECT d.delivery_seq, d.batch_id,
+        (SELECT count(*) FROM delivered_alerts a WHERE a.delivery_seq = d.delivery_seq) AS received,
+        (SELECT count(*) FROM candidates c WHERE c.delivery_seq = d.delivery_seq) AS candidates,
+        (SELECT count(*) FROM silver s WHERE s.delivery_seq = d.delivery_seq) AS loaded
+      FROM deliveries d),
+before AS (SELECT delivery_seq, lag(loaded) OVER (PARTITION BY batch_id ORDER BY delivery_seq) AS facts FROM n WHERE loaded > 0)
+SELECT delivery_seq, batch_id, received, loaded,
+       CASE WHEN loaded = 0 THEN 0 ELSE coalesce(facts, (SELECT count(*) FROM wh_fact_alerts f WHERE f.batch_id = n.batch_id)) END AS replaced,
+       candidates - loaded AS rejected
+FROM n LEFT JOIN before USING (delivery_seq)"""

@@ -41,6 +41,15 @@ def star_join_facts(fact: DataFrame, dim_time: DataFrame, dim_location: DataFram
     )
 
 
+def facts_with_members(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Every fact with its date and state instead of their ids, null where the dimension has no such id."""
+    return (
+        fact.join(dim_time.select("id_tempo", "data_completa"), "id_tempo", "left")
+        .join(dim_location.select("id_localidade", "estado"), "id_localidade", "left")
+        .select("data_completa", "estado", "tipo_degradacao", "area_km", "batch_id", "ano")
+    )
+
+
 def new_members(incoming: DataFrame, dim: DataFrame, incoming_key: str, dim_key: str) -> DataFrame:
     """Distinct incoming key values that the dimension does not hold yet."""
     keys = incoming.select(F.col(incoming_key).alias(dim_key)).filter(F.col(dim_key).isNotNull()).distinct()

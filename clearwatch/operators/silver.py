@@ -42,9 +42,10 @@ def drop_year_coded_types(df: DataFrame, column: str = "tipo_degradacao") -> Dat
     return df.filter(~is_year_code(column))
 
 
-def parse_alerts(raw: DataFrame, lineage: bool = True, keep_record: bool = False) -> DataFrame:
+def parse_alerts(raw: DataFrame, lineage: bool = True, keep_record: bool = False, keep: list[str] = ()) -> DataFrame:
     """Typed alert rows with date parts; one output row per input row.
 
+    ``lineage`` keeps the record columns of delivered alerts, ``keep`` others.
     With ``keep_record`` the untouched raw record rides along as a struct
     column ``record`` (used by the quarantine, which keeps raw values).
     """
@@ -55,7 +56,7 @@ def parse_alerts(raw: DataFrame, lineage: bool = True, keep_record: bool = False
         "data_imagem": date,
         "area_km": nan_to_null("area_km"),
     }
-    extra = list(LINEAGE_COLUMNS if lineage else [])
+    extra = [*(LINEAGE_COLUMNS if lineage else []), *keep]
     record = [F.struct(*schemas.ALERT_COLUMNS).alias("record")] if keep_record else []
     out = raw.select(*[c.alias(n) for n, c in cols.items()], *extra, *record)
     out = out.withColumns(date_parts("data_imagem"))
@@ -63,9 +64,9 @@ def parse_alerts(raw: DataFrame, lineage: bool = True, keep_record: bool = False
     return out.select(*ordered)
 
 
-def candidate_rows(raw: DataFrame, lineage: bool = True, keep_record: bool = False) -> DataFrame:
+def candidate_rows(raw: DataFrame, lineage: bool = True, keep_record: bool = False, keep: list[str] = ()) -> DataFrame:
     """Parsed rows after the year-code drop: the input of the contract."""
-    return drop_year_coded_types(parse_alerts(raw, lineage=lineage, keep_record=keep_record))
+    return drop_year_coded_types(parse_alerts(raw, lineage=lineage, keep_record=keep_record, keep=keep))
 
 
 def silver_rows(raw: DataFrame, lineage: bool = False) -> DataFrame:

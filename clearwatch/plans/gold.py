@@ -22,22 +22,49 @@ GOLD_VIEWS = ["vw_desmatamento_agregado", "vw_desmatamento_por_ano_estado"]
 GOLD_KEYS = ["ano", "safra_ocorrido", "estado", "regiao", "tipo_desmatamento"]
 
 
-def gold_aggregate(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
-    joined = star_join(fact, dim_time, dim_location)
-    labelled = joined.select(
+def gold_rows(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Facts with their Gold keys, their area and the columns in ``keep``; orphan facts drop out."""
+    return star_join(fact, dim_time, dim_location).select(
         "ano",
         F.date_format("data_completa", "yyyy-MM").alias("safra_ocorrido"),
         "estado",
         "regiao",
         label_degradation_type("tipo_degradacao").alias("tipo_desmatamento"),
         "area_km",
+        *keep,
     )
-    return labelled.groupBy(*GOLD_KEYS).agg(
+
+
+def gold_aggregate(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
+    return gold_rows(fact, dim_time, dim_location).groupBy(*GOLD_KEYS).agg(
         F.count("area_km").alias("qtd_ocorrencias"),
         F.round(F.sum("area_km"), 2).alias("total_area_desmatada_km"),
     )
 
 
+def gold_restatements(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Gold figures that differ between two states of the fact table.
+
+    ``fact`` holds the facts of both, with the columns ``before`` and ``after``
+    saying in which they are valid. One pass gives partial sums of the facts
+    that stay, go and come; only keys with facts that go or come can differ.
+    """
+    rows = gold_rows(fact, dim_time, dim_location, keep=["before", "after"])
+    figures = []
+    for side in ("before", "after"):
+        figures += [
+            F.count_if(side).alias(f"facts_{side}"),
+            F.count(F.when(F.col(side), F.col("area_km"))).alias(f"qtd_{side}"),
+            F.round(F.sum(F.when(F.col(side), F.col("area_km"))), 2).alias(f"area_{side}"),
+        ]
+    moved = F.bool_or(F.col("before") != F.col("after")).alias("moved")
+    both = rows.groupBy(*GOLD_KEYS).agg(*figures, moved).where("moved")
+    change = F.when(F.col("facts_before") == 0, "new").when(F.col("facts_after") == 0, "removed").otherwise("restated")
+    differs = ~(F.struct("qtd_before", "area_before").eqNullSafe(F.struct("qtd_after", "area_after")))
+    shown = [F.when(F.col(f"facts_{side}") > 0, F.col(f"{c}_{side}")).alias(f"{c}_{side}") for c in ("qtd", "area") for side in ("before", "after")]
+    return both.select(*GOLD_KEYS, change.alias("change"), *shown).where((F.col("change") != "restated") | differs)
+
+
 def _label_case_sql(column: str) -> str:
     whens = " ".join(
         "WHEN {c} = '{k}' THEN '{v}'".format(c=column, k=k.replace("'", "''"), v=v.replace("'", "''"))

@@ -62,6 +62,16 @@ FACT_ALERTS = _struct(
     ("area_km", D), ("batch_id", S), ("ano", I),
 )
 FACT_COLUMNS = [f.name for f in FACT_ALERTS.fields]
+# Facts with the load that wrote them.
+FACT_LOADED = StructType(FACT_ALERTS.fields + [StructField("load_id", LongType(), True)])
+
+# The load log. ``loaded``, ``replaced`` and ``rejected`` count rows of this
+# delivery; ``stored`` counts its facts after the load. ``since`` is the load its
+# facts begin with, null where the load changed nothing.
+LOAD_LOG = _struct(
+    ("load_id", L), ("batch_id", S), ("delivery_seq", L), ("received", L), ("loaded", L), ("replaced", L),
+    ("rejected", L), ("stored", L), ("since", L), ("last_id_fato", L), ("source", S),
+)
 
 GOLD = _struct(
     ("ano", I), ("safra_ocorrido", S), ("estado", S), ("regiao", S),

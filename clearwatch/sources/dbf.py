@@ -1,10 +1,11 @@
 """Parallel reader for dBASE (``.dbf``) attribute tables.
 
-Spark has no dBASE reader, so this is a Python data source: the driver reads
-only each file's header (record count, header and record length, field
-descriptors) and plans one input partition per range of records; executors
-seek straight to their range and decode it into Arrow record batches. A
-large file is therefore read by many tasks, and many files by many more.
+Spark has no dBASE reader, so this is a Python data source: the files are
+listed with their sizes and dealt out in ranges of bytes, without opening them.
+Each task reads the header of its file (record count, header and record length,
+field descriptors), seeks to the records that begin in its range and decodes
+the wanted fields into Arrow record batches. A large file is therefore read by
+many tasks, and many files by many more.
 
 Layout (dBASE III and later): bytes 4-7 hold the record count, 8-9 the
 header length and 10-11 the record length, little-endian. Field descriptors
@@ -46,6 +47,7 @@ from pyspark.sql.types import (
 from pyspark import cloudpickle
 
 FILE_NAME_COLUMN = "file_name"
+BYTES_PER_SPLIT = 64 * 1024 * 1024
 
 # The reader classes run in Python workers; shipping this module by value
 # means executors need no installed copy of the package.
@@ -120,18 +122,23 @@ def _read_head(path: str) -> bytes:
         return first + f.read(header_length - 32)
 
 
-def list_files(path: str) -> list[str]:
-    """``.dbf`` files at ``path`` (a file, or a folder searched recursively)."""
+def list_files(path: str) -> list[tuple[str, int]]:
+    """``.dbf`` files at ``path`` (a file, or a folder searched recursively) with their sizes; raises when there are none."""
     fs, p = _filesystem(path)
     info = fs.get_file_info(p)
     prefix = "file://" if path.startswith("file:") else (path[: len(path) - len(p)] if "://" in path else "")
     if info.type == pafs.FileType.File:
-        return [path]
-    sel = pafs.FileSelector(p, recursive=True)
-    return sorted(prefix + i.path for i in fs.get_file_info(sel) if i.path.lower().endswith(".dbf"))
+        return [(path, info.size)]
+    found = fs.get_file_info(pafs.FileSelector(p, recursive=True)) if info.type == pafs.FileType.Directory else []
+    files = sorted((prefix + i.path, i.size) for i in found if i.path.lower().endswith(".dbf"))
+    if not files:
+        raise FileNotFoundError(f"no .dbf files at {path}")
+    return files
 
 
 class DbfPartition(InputPartition):
+    """The records of a file that begin in a range of its bytes."""
+
     def __init__(self, path: str, start: int, stop: int):
         super().__init__((path, start, stop))
         self.path, self.start, self.stop = path, start, stop
@@ -196,59 +203,56 @@ class DbfReader(DataSourceReader):
         self.schema = schema
         self.path = options["path"]
         self.encoding = options.get("encoding", "utf-8")
-        self.records_per_split = int(options.get("recordsPerSplit", 250_000))
+        self.bytes_per_split = int(options.get("bytesPerSplit", BYTES_PER_SPLIT))
         self.records_per_batch = int(options.get("recordsPerBatch", 20_000))
 
     def partitions(self):
-        parts = []
-        for path in list_files(self.path):
-            header = parse_header(_read_head(path))
-            for start in range(0, header.records, self.records_per_split):
-                parts.append(DbfPartition(path, start, min(start + self.records_per_split, header.records)))
-        return parts or [DbfPartition("", 0, 0)]
+        step = self.bytes_per_split
+        return [DbfPartition(path, start, start + step) for path, size in list_files(self.path) for start in range(0, size, step)]
 
     def read(self, partition: DbfPartition):
-        if partition.stop <= partition.start:
-            return
         fs, p = _filesystem(partition.path)
         names = [f.name for f in self.schema.fields]
         file_name = partition.path.rsplit("/", 1)[-1]
         with fs.open_input_file(p) as f:
             head = f.read(32)
             header = parse_header(head + f.read(struct.unpack("<H", head[8:10])[0] - 32))
-            for start in range(partition.start, partition.stop, self.records_per_batch):
-                count = min(self.records_per_batch, partition.stop - start)
+            # The first record that begins at or after a byte.
+            first, stop = (
+                min(header.records, max(0, -(-(at - header.header_length) // header.record_length)))
+                for at in (partition.start, partition.stop)
+            )
+            for start in range(first, stop, self.records_per_batch):
+                count = min(self.records_per_batch, stop - start)
                 f.seek(header.header_length + start * header.record_length)
                 block = f.read(count * header.record_length)
                 yield decode_records(header, block, names, file_name, self.encoding)
 
 
 class DbfDataSource(DataSource):
-    """``spark.read.format("dbf")``: options ``encoding``, ``recordsPerSplit``."""
+    """``spark.read.format("dbf")``: options ``encoding``, ``bytesPerSplit`` and ``columns`` (comma-separated; default all)."""
 
     @classmethod
     def name(cls) -> str:
         return "dbf"
 
     def schema(self):
-        files = list_files(self.options["path"])
-        if not files:
-            raise FileNotFoundError(f"no .dbf files at {self.options['path']}")
-        return header_schema(parse_header(_read_head(files[0])))
+        every = header_schema(parse_header(_read_head(list_files(self.options["path"])[0][0])))
+        wanted = self.options.get("columns")
+        return StructType([every[c] for c in wanted.split(",")]) if wanted else every
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return DbfReader(schema, self.options)
 
 
-def read_dbf(spark: SparkSession, path: str, encoding: str = "utf-8", records_per_split: int = 250_000) -> DataFrame:
-    """Every ``.dbf`` file at ``path`` as one typed DataFrame plus ``file_name``.
+def read_dbf(
+    spark: SparkSession, path: str, encoding: str = "utf-8", bytes_per_split: int = BYTES_PER_SPLIT, columns: list[str] | None = None,
+) -> DataFrame:
+    """Every ``.dbf`` file at ``path`` as one typed DataFrame plus ``file_name``; a path without files raises.
 
-    All files must share the field layout of the first one.
+    With ``columns``, only these fields are decoded. All files must have the
+    fields of the first one; their lengths and order may differ.
     """
     spark.dataSource.register(DbfDataSource)
-    return (
-        spark.read.format("dbf")
-        .option("encoding", encoding)
-        .option("recordsPerSplit", records_per_split)
-        .load(path)
-    )
+    reader = spark.read.format("dbf").option("encoding", encoding).option("bytesPerSplit", bytes_per_split)
+    return (reader.option("columns", ",".join(columns)) if columns else reader).load(path)

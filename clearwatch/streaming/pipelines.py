@@ -14,16 +14,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from clearwatch import schemas
 from clearwatch.functions import label_degradation_type, state_to_region, utc_date
+from clearwatch.operators.contract import passes_contract
 from clearwatch.operators.deliveries import version_order
-from clearwatch.operators.silver import silver_rows, silver_with_batch
+from clearwatch.operators.silver import candidate_rows, silver_rows, silver_with_batch
 from clearwatch.plans import warehouse as wh_ops
-from clearwatch.plans.layers import SILVER_SCHEMA, SILVER_STORED, quarantine_rows
+from clearwatch.plans.layers import quarantine_rows
 from clearwatch.plans.warehouse import Warehouse
-from clearwatch.streaming.sinks import EPOCH, read_epochs, write_epoch
+from clearwatch.streaming.sinks import read_epochs, write_epoch
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -218,42 +218,29 @@ def start_dedup_alerts_stateful(
     return _trigger(writer, available_now, interval).start()
 
 
-STAGED_SCHEMA = StructType([*SILVER_SCHEMA.fields, StructField("week", DateType())])
-
-
 def start_warehouse_load(
-    records: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True,
-    interval: str | None = None, staging: str | None = None,
+    records: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
     """Load each micro-batch into the star schema: dimensions, then facts.
 
-    The micro-batch's Silver rows are first written to a staging table under
-    the micro-batch id (``staging``, by default next to the warehouse). Then
-    new dimension members are appended, and each delivery batch present is
-    loaded from everything staged for it so far, so that a batch may arrive
-    in several files and micro-batches. Rows of one batch that were delivered
-    in a later week are a new delivery of the batch and replace the earlier
-    ones. Replaying a micro-batch rewrites its staging partition, adds no
-    member twice and rewrites the same batches.
+    ``records`` has the number of its delivery in ``delivery_seq``. Rows of a
+    later delivery replace their batch; rows of the same one are added to it, so
+    that a delivery may arrive in several files and micro-batches; rows of an
+    earlier one are ignored. The warehouse's load log names the micro-batch, so
+    one that is replayed after a stop is not loaded twice.
     """
-    staging = staging or f"{warehouse.root}/_staging_silver"
-    spark = records.sparkSession
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = silver_rows(batch, lineage=True).withColumn("week", F.to_date(F.date_trunc("week", utc_date("delivered_at"))))
-        write_epoch(rows.select(*SILVER_STORED, "week"), staging, epoch_id)
-        staged = read_epochs(spark, staging, STAGED_SCHEMA, before=epoch_id + 1)
-        # One row per delivery batch of the micro-batch: at most one per calendar week.
-        arrived = [r.batch_id for r in staged.filter(F.col(EPOCH) == epoch_id).select("batch_id").distinct().collect()]
-        if not arrived:
+        source = f"{checkpoint}#{epoch_id}"
+        if not warehouse.load_log().where(F.col("source") == source).isEmpty():
+            return
+        silver = candidate_rows(batch, lineage=False, keep=["batch_id", "delivery_seq"]).filter(passes_contract())
+        wh_ops.load_dim_time(warehouse, silver, warehouse.last_key("id_tempo"))
+        wh_ops.load_dim_location(warehouse, silver, warehouse.last_key("id_localidade"))
+        try:
+            wh_ops.load_fact_batches(warehouse, silver, source)
+        except wh_ops.EmptyBatchError:
             return
-        staged = staged.filter(F.col("batch_id").isin(arrived))
-        latest = staged.groupBy("batch_id").agg(F.max("week").alias("latest"))
-        silver = staged.join(F.broadcast(latest), "batch_id").filter(F.col("week").eqNullSafe(F.col("latest")) | F.col("week").isNull())
-        silver = silver.select(*SILVER_STORED)
-        wh_ops.load_dim_time(warehouse, silver)
-        wh_ops.load_dim_location(warehouse, silver)
-        wh_ops.load_fact_batches(warehouse, silver)
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clearwatch import schemas
 
@@ -16,14 +17,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def alert_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def alert_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = schemas.ALERT_RECORDS,
+) -> DataFrame:
     """Delivered alert records as a stream, oldest file first.
 
     ``path`` is a folder where delivery files land (or a single Parquet
     file, streamed through its folder with a file-name filter). Files are
     taken in arrival order; a file is never split across micro-batches.
     """
-    reader = spark.readStream.schema(schemas.ALERT_RECORDS).option("latestFirst", False)
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if not _is_directory(spark, path):

@@ -39,15 +39,15 @@ RECORDS = [
 ]
 
 
-@pytest.mark.parametrize("split", [1, 2, 100])
+@pytest.mark.parametrize("split", [20, 100, 1_000_000])
 def test_reader_skips_deleted_and_decodes_for_any_split(spark, scratch, split):
     import os
 
     os.makedirs(scratch, exist_ok=True)
     with open(f"{scratch}/a.dbf", "wb") as f:
         f.write(dbf_bytes(FIELDS, RECORDS))
-    df = read_dbf(spark, scratch, records_per_split=split)
-    assert df.rdd.getNumPartitions() == (4 + split - 1) // split
+    df = read_dbf(spark, scratch, bytes_per_split=split)
+    assert df.rdd.getNumPartitions() == -(-os.path.getsize(f"{scratch}/a.dbf") // split)
     assert [f.name for f in df.schema.fields] == ["name", "count", "area", "day", "ok", "file_name"]
     rows = sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
     assert rows == sorted([
@@ -67,3 +67,36 @@ def test_long_character_fields_use_the_high_length_byte(spark, scratch):
     header = parse_header(open(f"{scratch}/long.dbf", "rb").read())
     assert header.fields[0].length == 700 and header.record_length == 701
     assert read_dbf(spark, scratch).first().note == long_text.rstrip()
+
+
+def test_only_the_wanted_fields_are_decoded(spark, scratch):
+    import os
+
+    os.makedirs(scratch, exist_ok=True)
+    # COUNT holds no number, which fails where it is decoded.
+    with open(f"{scratch}/a.dbf", "wb") as f:
+        f.write(dbf_bytes(FIELDS, [(False, ["Pará", "many", "1.500", "20220816", "T"])]))
+    assert [tuple(r) for r in read_dbf(spark, scratch, columns=["area", "name"]).collect()] == [(1.5, "Pará")]
+    with pytest.raises(Exception, match="many"):
+        read_dbf(spark, scratch).collect()
+
+
+def test_silver_from_files_takes_four_columns(spark, scratch):
+    import os
+
+    from clearwatch.jobs.alerts import silver_from_files
+
+    os.makedirs(scratch, exist_ok=True)
+    fields = [("UID", "N", 4, 0), ("STATE", "C", 4, 0), ("SUB_CLASS", "C", 12, 0), ("IMAGE_DATE", "C", 10, 0), ("AREA_KM", "F", 12, 0)]
+    rows = [
+        (False, ["?", "MT ", " mineração", "20220816", "0.25"]), (False, ["1", "MT", " mineração", "2022-08-16", "0.25"]),
+        (False, ["1", "MT", "d2020 ", "2022-08-16", "1"]), (True, ["1", "MT", "corte", "2022-08-16", "1"]), (False, ["1", "MT", "corte", "2022-08-16", ""]),
+    ]
+    with open(f"{scratch}/a.dbf", "wb") as f:
+        f.write(dbf_bytes(fields, rows))
+    day = (dt.date(2022, 8, 16), 0.25, 2022, 8, 16, "2022-08", 2)
+    for _ in range(2):
+        silver = silver_from_files(spark, scratch, scratch + "/silver")
+        assert [tuple(r) for r in silver.collect()] == [("MT", " mineração", *day)] * 2
+    with pytest.raises(Exception, match="no .dbf files"):
+        silver_from_files(spark, scratch + "/absent", scratch + "/silver")

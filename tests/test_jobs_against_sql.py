@@ -10,7 +10,7 @@ import pytest
 from clearwatch.jobs import alerts, annual, fires, gold, streams, warehouse
 
 MODULES = [alerts, annual, fires, warehouse, gold, streams]
-TABLES = ["alert_records", "annual_rates", "fire_months", "wh_dim_time", "wh_dim_location", "wh_fact_alerts"]
+TABLES = ["alert_records", "annual_rates", "fire_months", "wh_dim_time", "wh_dim_location", "wh_fact_alerts", "deliveries", "delivered_alerts"]
 JOBS = sorted(
     (name[: -len("_SQL")].lower(), m)
     for m in MODULES

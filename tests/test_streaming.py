@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clearwatch import schemas
 from clearwatch.operators.silver import silver_rows
@@ -93,35 +95,61 @@ def test_gold_stream_restarts_do_not_double_count(spark, scratch):
     assert total == silver_rows(all_delivered(spark)).count()
 
 
-def test_warehouse_stream_replaces_redelivered_batch(spark, scratch):
+def arrive(spark, folder, delivery_seq, rows):
+    """One more made-up file of a numbered delivery."""
+    numbered = alerts_df(spark, rows).withColumn("delivery_seq", F.lit(delivery_seq).cast("long"))
+    numbered.coalesce(1).write.mode("append").parquet(folder)
+
+
+def load_stream(spark, scratch, wh):
+    schema = StructType([*schemas.ALERT_RECORDS.fields, StructField("delivery_seq", LongType())])
+    records = alert_stream(spark, scratch + "/src", 1, schema)
+    pipelines.start_warehouse_load(records, wh, scratch + "/ck").awaitTermination()
+    return sorted(r.area_km for r in wh.read("fact").collect())
+
+
+def test_warehouse_stream_replaces_a_batch_delivered_again_in_the_same_week(spark, scratch):
     from tests.test_warehouse import empty_warehouse
 
     wh: Warehouse = empty_warehouse(spark, scratch + "/wh")
-    src = scratch + "/src"
-    d = dt.datetime
-    first = [alert(uid="A", area_km=1.0, batch_id="W1", delivered_at=d(2022, 8, 20)),
-             alert(uid="B", area_km=2.0, batch_id="W1", delivered_at=d(2022, 8, 20))]
-    again = [alert(uid="A", area_km=1.5, batch_id="W1", delivered_at=d(2022, 8, 27))]
-    run = lambda: pipelines.start_warehouse_load(alert_stream(spark, src, 1), wh, scratch + "/ck").awaitTermination()
-    alerts_df(spark, first).coalesce(1).write.mode("append").parquet(src)
-    run()
-    assert wh.read("fact").count() == 2
-    alerts_df(spark, again).coalesce(1).write.mode("append").parquet(src)
-    run()
-    run()
-    assert [r.area_km for r in wh.read("fact").collect()] == [1.5]
+    arrive(spark, scratch + "/src", 1, [alert(uid="A", area_km=1.0), alert(uid="B", area_km=2.0)])
+    assert load_stream(spark, scratch, wh) == [1.0, 2.0]
+    arrive(spark, scratch + "/src", 2, [alert(uid="A", area_km=1.5)])
+    assert load_stream(spark, scratch, wh) == [1.5]
+    assert load_stream(spark, scratch, wh) == [1.5]
+    # A late file of the replaced delivery changes nothing.
+    arrive(spark, scratch + "/src", 1, [alert(uid="C", area_km=9.0)])
+    assert load_stream(spark, scratch, wh) == [1.5]
     assert wh.read("dim_time").count() == 1
 
 
-def test_warehouse_stream_joins_the_files_of_one_batch(spark, scratch):
+def test_warehouse_stream_joins_the_files_of_a_delivery_across_a_monday(spark, scratch):
+    from tests.test_warehouse import empty_warehouse
+
+    wh = empty_warehouse(spark, scratch + "/wh")
+    sunday, monday = dt.datetime(2022, 8, 21, 23), dt.datetime(2022, 8, 22, 1)
+    for row in (alert(uid="Z", state=None, delivered_at=sunday), alert(uid="A", area_km=1.0, delivered_at=sunday), alert(uid="B", area_km=2.0, delivered_at=monday)):
+        arrive(spark, scratch + "/src", 1, [row])
+    assert load_stream(spark, scratch, wh) == [1.0, 2.0]
+    assert len({r.id_fato for r in wh.read("fact").collect()}) == 2
+
+
+def test_warehouse_stream_does_not_load_a_replayed_micro_batch_twice(spark, scratch, monkeypatch):
     from tests.test_warehouse import empty_warehouse
 
     wh = empty_warehouse(spark, scratch + "/wh")
-    for row in (alert(uid="Z", state=None), alert(uid="A", area_km=1.0), alert(uid="B", area_km=2.0)):
-        alerts_df(spark, [row]).coalesce(1).write.mode("append").parquet(scratch + "/src")
-    pipelines.start_warehouse_load(alert_stream(spark, scratch + "/src", 1), wh, scratch + "/ck").awaitTermination()
-    facts = wh.read("fact").collect()
-    assert sorted(r.area_km for r in facts) == [1.0, 2.0] and len({r.id_fato for r in facts}) == 2
+    arrive(spark, scratch + "/src", 1, [alert(uid="A", area_km=1.0)])
+    loaded = pipelines.wh_ops.load_fact_batches
+
+    def load_and_stop(*args):
+        loaded(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(pipelines.wh_ops, "load_fact_batches", load_and_stop)
+        with pytest.raises(Exception):
+            load_stream(spark, scratch, wh)
+    assert load_stream(spark, scratch, wh) == [1.0]
 
 
 def test_stream_jobs_on_a_table_with_no_rows(spark, scratch):

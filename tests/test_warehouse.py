@@ -18,7 +18,7 @@ def empty_warehouse(spark, root, dates=(), states=()):
         schemas.DIM_TIME,
     )
     dims_l = spark.createDataFrame([(i + 1, s, "Norte") for i, s in enumerate(states)], schemas.DIM_LOCATION)
-    wh.adopt(dims_t, dims_l, spark.createDataFrame([], schemas.FACT_ALERTS))
+    wh.adopt(dims_t, dims_l)
     wh.create()
     return wh
 
@@ -135,18 +135,16 @@ def test_layout_prunes_by_year(spark, small_dir):
     assert sources and all("/ano=2020/" in f for f in sources)
 
 
-def test_load_state_tracks_rows_and_ids(spark, scratch):
+def test_load_log_tracks_rows_and_ids(spark, scratch):
     wh = empty_warehouse(spark, scratch)
     load(wh, spark, [alert(uid=str(i)) for i in range(4)])
     load(wh, spark, [alert(uid="x", batch_id="2022-W40")])
-    rows, max_id = wh.fact_state()
     stored = wh.read("fact")
-    assert rows == stored.count() == 5
-    assert max_id == stored.agg(F.max("id_fato")).first()[0]
-    assert wh.refresh_fact_state() == (rows, max_id)
+    assert {r.batch_id: r.stored for r in wh.stored_batches().collect()} == {"2022-W34": 4, "2022-W40": 1}
+    assert wh.load_log().agg(F.max("last_id_fato")).first()[0] == stored.agg(F.max("id_fato")).first()[0]
 
 
-def test_load_stopped_before_its_end_leads_to_no_repeated_id(spark, scratch, monkeypatch):
+def test_load_stopped_before_its_end_changes_nothing(spark, scratch, monkeypatch):
     wh = empty_warehouse(spark, scratch)
     load(wh, spark, [alert(uid=str(i)) for i in range(3)])
 
@@ -154,14 +152,15 @@ def test_load_stopped_before_its_end_leads_to_no_repeated_id(spark, scratch, mon
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        # The load has written its facts and stops before it saves their manifest.
-        m.setattr(Warehouse, "clear_batches", stop)
+        # The load has written its facts and stops before it logs them.
+        m.setattr(Warehouse, "_append_log", stop)
         with pytest.raises(RuntimeError):
-            load(wh, spark, [alert(uid=str(i), batch_id="2022-W35") for i in range(4)])
+            load(wh, spark, [alert(uid=str(i)) for i in range(4)])
+    assert wh.read("fact").count() == 3
     result = load(wh, spark, [alert(uid=str(i), batch_id="2022-W36") for i in range(5)])
-    assert (result.rows_before, result.rows_inserted, result.rows_after) == (7, 5, 12)
+    assert (result.rows_before, result.rows_inserted, result.rows_after) == (3, 5, 8)
     ids = [r.id_fato for r in wh.read("fact").collect()]
-    assert len(ids) == len(set(ids)) == 12
+    assert len(ids) == len(set(ids)) == 8
 
 
 def test_second_run_in_a_lasting_warehouse_adds_nothing(spark, scratch):
