@@ -2,52 +2,45 @@
 
 Spark's ``percentile`` aggregate merges every distinct value of a group into
 one buffer, so for a global quantile over billions of values the final task
-holds them all. Here the values are instead range-partitioned and sorted
-across the cluster once (checkpointed to the shared folder, so the ranking
-pass and the selection pass read the same sorted partitions); per-partition
-counts turn each row's position into a global rank, and only the few rows
-at the wanted ranks reach the driver. Quantiles interpolate linearly between
-order statistics at position (n - 1) * p.
+holds them all. Here equal values are counted first, so that a frequent one is
+a single row, and the counted values are dealt out by range. Sums over the
+ranges tell which few of them hold the wanted ranks, and only these are sorted.
+Quantiles interpolate linearly between order statistics at position (n - 1) * p.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwatch.session import ensure_checkpoint_dir, partition_count
 
-_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float], partitions: int | None = None) -> list[float | None]:
     """Exact linearly interpolated quantiles of the non-null values of ``column``."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    ranged = values.repartitionByRange(partitions or partition_count(values), "v")
-    ordered = (
-        ranged
-        .sortWithinPartitions("v")
-        .select("v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
-        .checkpoint(eager=True)
-    )
-    counts = {r.pid: r["count"] for r in ordered.groupBy("pid").count().collect()}
-    n = sum(counts.values())
-    if n == 0:
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL")
+    ranges = values.groupBy("v").agg(F.count("*").alias("n")).repartitionByRange(partitions or partition_count(values), "v")
+    ranges = ranges.withColumn("part", F.spark_partition_id()).checkpoint()
+    # One row for each range of values.
+    until = F.sum("n").over(Window.orderBy("part"))
+    sums = ranges.groupBy("part").agg(F.sum("n").alias("n")).select("part", (until - F.col("n")).alias("before"), until.alias("until"))
+    total = sums.agg(F.max("until")).first()[0]
+    if not total:
         return [None for _ in probs]
-    pids = sorted(counts)
-    offsets = dict(zip(pids, [0] + list(accumulate(counts[p] for p in pids))[:-1]))
-    wanted = {}
-    for p in probs:
-        pos = (n - 1) * p
-        wanted[p] = (math.floor(pos), math.ceil(pos), pos - math.floor(pos))
-    ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
-    offset_map = F.create_map(*[x for pid in pids for x in (F.lit(pid), F.lit(offsets[pid]))])
-    local = F.col("mid") - F.shiftleft(F.col("pid").cast("long"), _INDEX_BITS)
-    rank = F.element_at(offset_map, F.col("pid")) + local
-    picked = {r.rank: r.v for r in ordered.select(rank.alias("rank"), "v").filter(F.col("rank").isin(ranks)).collect()}
-    return [picked[lo] + (picked[hi] - picked[lo]) * frac for lo, hi, frac in wanted.values()]
+    places = [(total - 1) * p for p in probs]
+    ranks = sorted({r for x in places for r in (math.floor(x), math.ceil(x))})
+
+    def wanted(before: Column, until: Column) -> Column:
+        return reduce(or_, [(before <= r) & (until > r) for r in ranks])
+
+    near = ranges.join(sums.where(wanted(F.col("before"), F.col("until"))).select("part", "before"), "part")
+    until = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    near = near.select("v", (until - F.col("n")).alias("before"), until.alias("until"))
+    held = near.where(wanted(F.col("before"), F.col("until"))).collect()
+    at = {r: row.v for row in held for r in ranks if row.before <= r < row.until}
+    return [at[math.floor(x)] + (at[math.ceil(x)] - at[math.floor(x)]) * (x - math.floor(x)) for x in places]
