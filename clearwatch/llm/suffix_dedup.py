@@ -121,19 +121,44 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, segments: np.ndarray, le
     return order, equal
 
 
-def _find_contexts(length: int, wanted: bytes | None = None):
-    """Tasks that list the contexts of all texts, or those in a bitmap together with their bytes."""
+def _find_anchors(length: int):
+    """Tasks that list the anchors of all texts."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(wanted, np.uint8) if wanted else None
+        for batch in batches:
+            for _, data, offsets in byte_chunks(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(contexts(data, offsets, length)[4].view(np.int64))], ["anchor"])
+
+    return find
+
+
+def _is_set(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _bitmap(rows: DataFrame, slot) -> bytes:
+    """A bitmap of fixed size (4 MB) in which the ``slot`` of every row is set."""
+    parts = rows.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / PART_BITS).alias("part"))
+    out = bytearray(BITMAP_BITS // 8)
+    for part, bits in parts.agg(F.bitmap_construct_agg(F.col("slot") % PART_BITS).alias("bits")).collect():
+        out[part * PART_BITS // 8 : (part + 1) * PART_BITS // 8] = bits
+    return bytes(out)
+
+
+def _find_contexts(length: int, repeated: bytes, wanted: bytes | None = None):
+    """Tasks that list the contexts whose anchors are in a bitmap, or those in a second one together with their bytes."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors, bits = np.frombuffer(repeated, np.uint8), np.frombuffer(wanted, np.uint8) if wanted else None
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for at, data, offsets in byte_chunks(batch.column("text")):
-                text, first, n, lead, anchor, whole = contexts(data, offsets, length)
+                found = contexts(data, offsets, length)
+                held = np.flatnonzero(_is_set(anchors, found[4].view(np.int64) % BITMAP_BITS))
+                text, first, n, lead, anchor, whole = (column[held] for column in found)
                 start, doc, anchor = first - offsets[text], ids[at + text], anchor.view(np.int64)
                 columns = {"anchor": anchor, "context": whole.view(np.int64), "doc_id": doc, "start": start, "n": n}
                 if bits is not None:
                     slot = _slot(anchor, doc, start)
-                    held = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                    held = np.flatnonzero(_is_set(bits, slot))
                     columns = {c: v[held] for c, v in columns.items() if c != "context"} | {"lead": lead[held]}
                     columns["bytes"] = [data[a : a + b - 1 + length].tobytes() for a, b in zip(first[held], n[held])]
                 yield pa.RecordBatch.from_arrays([pa.array(v, pa.binary() if c == "bytes" else pa.int64()) for c, v in columns.items()], list(columns))
@@ -187,9 +212,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     do. Earlier means in a document with a smaller id, or before in the same.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = docs.mapInArrow(_find_contexts(length), CONTEXT)
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor")
-    found = found.join(anchors, "anchor").checkpoint()
+    anchors = docs.select("text").mapInArrow(_find_anchors(length), "anchor long")
+    anchors = anchors.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor").checkpoint()
+    # The tasks leave out most contexts whose anchor occurs once, and the join the rest.
+    repeated = _bitmap(anchors, F.pmod("anchor", F.lit(BITMAP_BITS)))
+    found = docs.mapInArrow(_find_contexts(length, repeated), CONTEXT).join(anchors, "anchor").checkpoint()
 
     # Of equal contexts, all but the first are repeats throughout.
     place = F.struct("doc_id", "start")
@@ -199,12 +226,10 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Different contexts of one anchor may still share strings.
     sizes = firsts.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1")
     slot = _slot(F.pmod("anchor", F.lit(BITMAP_BITS)), F.pmod("first.doc_id", F.lit(BITMAP_BITS)), F.col("first.start"))
-    slots = firsts.select("anchor", "first").join(sizes, "anchor").select(slot.alias("slot"))
-    parts = slots.groupBy(F.floor(F.col("slot") / PART_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % PART_BITS).alias("bits"))
-    wanted = bytearray(BITMAP_BITS // 8)
-    for part, bits in parts.collect():
-        wanted[part * PART_BITS // 8 : (part + 1) * PART_BITS // 8] = bits
-    rows = docs.mapInArrow(_find_contexts(length, bytes(wanted)), "anchor long, doc_id long, start long, n long, lead long, bytes binary")
+    mixed = firsts.select("anchor", "context", "first").join(sizes, "anchor").checkpoint()
+    rows = docs.mapInArrow(_find_contexts(length, repeated, _bitmap(mixed, slot)), "anchor long, doc_id long, start long, n long, lead long, bytes binary")
+    # Other contexts that share a slot, such as copies that are settled, drop out here.
+    rows = rows.join(mixed.select("anchor", "first.doc_id", "first.start"), ["anchor", "doc_id", "start"], "left_semi")
     # An anchor with many contexts is cut into parts, and every two parts are sorted together.
     cuts = sizes.where(F.col("c") > CELL_ROWS).select("anchor", F.ceil(F.col("c") / CELL_ROWS).alias("cuts"))
     rows = rows.join(cuts, "anchor", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
