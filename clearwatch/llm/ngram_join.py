@@ -123,13 +123,11 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], width: int, wanted: bytes) -> Iterator[pa.RecordBatch]:
+def _wanted_texts(batches: Iterator[pa.RecordBatch], wanted: bytes) -> Iterator[pa.RecordBatch]:
     bits = np.frombuffer(wanted, np.uint8)
     for batch in batches:
         slot = batch.column("slot").to_numpy()
-        batch = batch.filter(pa.array(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1))
-        packed = [found.tobytes() for found in text_shingles(batch.column("text"), width)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["node", "shingles"])
+        yield batch.filter(pa.array(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1)).select(["doc_id", "text"])
 
 
 def _enough(common: Column, x: Column, y: Column, percent: int) -> Column:
@@ -143,17 +141,16 @@ def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     most = F.col("common") + F.expr("least(a_size - a_place, b_size - b_place) - 1")
     pairs = pairs.where(_enough(most, F.col("a_size"), F.col("b_size"), percent)).select("a", "b").checkpoint()
     wanted = id_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
-    full = docs.withColumn("slot", bitmap_slot("doc_id")).mapInArrow(lambda batches: _full_sets(batches, width, wanted), "node long, shingles binary")
-    full = full.checkpoint()
-    sides = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-    return sides.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")
+    # Texts take less room on their way than their sets, whose hashes do not compress.
+    texts = docs.withColumn("slot", bitmap_slot("doc_id")).mapInArrow(lambda batches: _wanted_texts(batches, wanted), "doc_id long, text string")
+    sides = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return sides.mapInArrow(lambda batches: _similar(batches, width, percent), "a long, b long")
 
 
-def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
-        for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        for x, y in zip(text_shingles(batch.column("x"), width), text_shingles(batch.column("y"), width)):
             both = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
             keep.append(100 * both >= percent * (len(x) + len(y) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
