@@ -14,68 +14,100 @@ from clearwatch.sources.tables import read_table
 
 ITEMS_IN_BLOCK = 20_000
 RADIUS = 20
-WINDOWS_AT_ONCE = 2048
+#: Words whose bits are summed at once.
+SPAN = 1 << 14
 
 
-def fingerprints(shingles: np.ndarray) -> np.ndarray:
-    """The SimHash of each row of shingle hashes, as 8 bytes: a bit is set where more than half of the row's hashes have it."""
-    bits = np.unpackbits(np.ascontiguousarray(shingles).view(np.uint8).reshape(*shingles.shape, 8), axis=-1)
-    return np.packbits(bits.sum(axis=1, dtype=np.int32) * 2 > shingles.shape[1], axis=-1)
+def fingerprints(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The SimHash of the ``size`` words from each start, as 8 bytes: a bit is set where more than half of the words' hashes have it.
 
+    Running sums of each bit give every window's sum, however much windows overlap.
+    """
+    bits = np.unpackbits(np.ascontiguousarray(words).view(np.uint8).reshape(-1, 8), axis=1)
+    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
+    return np.packbits((sums[starts + size] - sums[starts]) * 2 > size, axis=1)
 
-class Items:
-    """Benchmark items of five words or more, indexed by the bytes of their fingerprints."""
 
-    def __init__(self, ids: list, texts: list[str], width: int, radius: int = RADIUS):
-        self.radius, self.ids, self.shingles = radius, [], []
-        for _, data, offsets in byte_chunks(pa.array(texts, pa.string())):
-            words, first = word_hashes(data, offsets, signs=False)
-            for a, b in zip(first[:-1], first[1:]):
-                self.shingles.append(shingle_hashes(words[a:b], width)[: max(0, b - a - width + 1)])
-        held = [i for i, s in enumerate(self.shingles) if len(s)]
-        self.ids, self.shingles = [ids[i] for i in held], [self.shingles[i] for i in held]
-        self.sizes = np.array([len(s) for s in self.shingles], np.int64)
-        self.known = np.unique(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]))
-        self.prints = np.concatenate([fingerprints(s[None]) for s in self.shingles] or [np.zeros((0, 8), np.uint8)])
+class FingerprintIndex:
+    """Fingerprints, found by each of their eight bytes."""
+
+    def __init__(self, prints: np.ndarray, radius: int = RADIUS):
+        self.prints, self.radius = prints, radius
         # Of eight bytes, one differs in at most an eighth of the radius.
         value = np.arange(256, dtype=np.uint8)
         close = np.bitwise_count(value[:, None] ^ value) <= radius // 8
-        self.by_byte = [[np.flatnonzero(close[v][self.prints[:, k]]) for v in value] for k in range(8)]
+        self.lists = []
+        for k in range(8):
+            near, item = np.nonzero(close[:, prints[:, k]])
+            self.lists.append((np.searchsorted(near, np.arange(257)), item))
+
+    def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of the given fingerprints and the stored ones at most ``radius`` bits apart, by their numbers."""
+        pairs = []
+        for k, (edges, item) in enumerate(self.lists):
+            first, n = edges[prints[:, k]], np.diff(edges)[prints[:, k]]
+            place = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            pairs.append(np.repeat(np.arange(len(prints)), n) * len(self.prints) + item[place])
+        asked, held = np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+        near = np.bitwise_count(prints[asked] ^ self.prints[held]).sum(axis=1) <= self.radius
+        return asked[near], held[near]
 
-    def within_radius(self, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each fingerprint's number and all items at most ``radius`` bits from it."""
-        for i, own in enumerate(prints):
-            near = np.unique(np.concatenate([self.by_byte[k][v] for k, v in enumerate(own)]))
-            near = near[np.bitwise_count(self.prints[near] ^ own).sum(axis=1) <= self.radius]
-            if len(near):
-                yield i, near
 
+class Items:
+    """Benchmark items of as many words as a shingle or more, with those of one length in one index."""
 
-def weighted_similarity(x: np.ndarray, y: np.ndarray) -> float:
-    """Shared over all shingles, each as often as it occurs."""
-    values, place = np.unique(np.concatenate([x, y]), return_inverse=True)
-    a = np.bincount(place[: len(x)], minlength=len(values))
-    b = np.bincount(place[len(x) :], minlength=len(values))
-    return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
+    def __init__(self, ids: list, texts: list[str], width: int):
+        self.ids, self.shingles, self.width, sizes, own = [], [], width, {}, {}
+        for at, data, offsets in byte_chunks(pa.array(texts, pa.string())):
+            words, first = word_hashes(data, offsets, signs=False)
+            for i, (a, b) in enumerate(zip(first[:-1], first[1:]), at):
+                if b - a >= width:
+                    sizes.setdefault(int(b - a), []).append((len(self.ids), fingerprints(words[a:b], np.zeros(1, np.int64), b - a)))
+                    self.ids.append(ids[i])
+                    self.shingles.append(shingle_hashes(words[a:b], width)[: b - a - width + 1])
+                    for shingle in self.shingles[-1].tolist():
+                        own.setdefault(shingle, set()).add(int(b - a))
+        self.by_size = {n: (np.array([i for i, _ in held]), FingerprintIndex(np.concatenate([p for _, p in held]))) for n, held in sizes.items()}
+        self.known = np.array(sorted(own), np.uint64)
+        self.sizes_with = [own[shingle] for shingle in self.known.tolist()]
+
+
+def covered(known: np.ndarray, width: int) -> np.ndarray:
+    """Which words lie in one of the shingles that ``known`` marks."""
+    change = np.zeros(len(known) + width, np.int64)
+    change[: len(known)] += known
+    change[width:] -= known
+    return np.cumsum(change)[:-1] > 0
+
+
+def weighted_similarity(x: np.ndarray, y: np.ndarray, width: int) -> float:
+    """The part of two texts' words that lies in shingles of both.
+
+    Shingles weigh as much as the words that they add, so that one changed word,
+    which takes part in ``width`` shingles, counts as one.
+    """
+    x, y = covered(np.isin(x, y), width), covered(np.isin(y, x), width)
+    return float((x.sum() + y.sum()) / (len(x) + len(y)))
 
 
-def matches(shingles: np.ndarray, items: Items, similarity: float) -> dict[int, tuple[float, int, int]]:
-    """The best window of a document for each item that it holds: similarity, first word and number of shingles."""
-    known = items.known[np.minimum(np.searchsorted(items.known, shingles), len(items.known) - 1)] == shingles
-    hits = np.concatenate([[0], np.cumsum(known)])
+def matches(words: np.ndarray, shingles: np.ndarray, items: Items, similarity: float) -> dict[int, tuple[float, int, int]]:
+    """The best window of a document for each item that it holds: similarity, first word and number of words."""
+    place = np.minimum(np.searchsorted(items.known, shingles), len(items.known) - 1)
+    known = items.known[place] == shingles
+    sums = np.concatenate([[0], np.cumsum(covered(known, items.width))])
     best: dict[int, tuple[float, int, int]] = {}
-    for size in np.unique(np.minimum(items.sizes, len(shingles))):
-        # A similar window shares at least that part of its own shingles with the item.
-        starts = np.flatnonzero(hits[size:] - hits[:-size] >= similarity * size)
-        for first in range(0, len(starts), WINDOWS_AT_ONCE):
-            windows = shingles[starts[first : first + WINDOWS_AT_ONCE, None] + np.arange(size)]
-            for i, near in items.within_radius(fingerprints(windows)):
-                for item in near:
-                    if min(size, items.sizes[item]) < similarity * max(size, items.sizes[item]):
-                        continue
-                    found = weighted_similarity(windows[i], items.shingles[item])
-                    if found >= similarity and found > best.get(item, (0.0,))[0]:
-                        best[int(item)] = (found, int(starts[first + i]), int(size))
+    for length in sorted(set().union(*(items.sizes_with[i] for i in np.unique(place[known])))):
+        size = min(length, len(words))
+        # Even if the whole item is in the window, so many of the window's words must be in items.
+        starts = np.flatnonzero(sums[size:] - sums[:-size] >= similarity * (size + length) - length - 1e-9)
+        numbers, index = items.by_size[length]
+        for part in np.split(starts, np.flatnonzero(np.diff(starts // SPAN)) + 1) if len(starts) else ():
+            prints = fingerprints(words[part[0] : part[-1] + size], part - part[0], size)
+            for window, item in zip(*index.within_radius(prints)):
+                start, item = int(part[window]), int(numbers[item])
+                found = weighted_similarity(shingles[start : start + size - items.width + 1], items.shingles[item], items.width)
+                if found >= similarity and found > best.get(item, (0.0,))[0]:
+                    best[item] = (found, start, size)
     return best
 
 
@@ -85,8 +117,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, sim
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``. Words are runs of letters and digits in lower case. Every run of
     a document as long as an item is compared with it, unless too few of its
-    ``width``-word shingles occur in any item: SimHash fingerprints within a
-    radius give the candidates, and their weighted shingles decide. Returns
+    words lie in ``width``-word shingles of any item: SimHash fingerprints within
+    a radius give the candidates, and their weighted shingles decide, so that
+    passages with a few changed words are found. Returns
     ``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` of
     the most similar run. Null and empty texts, and items of fewer than
     ``width`` words, match nothing. The benchmark is read in blocks of bounded
@@ -119,9 +152,9 @@ def _matcher(texts, width: int, similarity: float):
                 hits = np.concatenate([[0], np.cumsum(low[runs & np.uint64(len(low) - 1)])])
                 last = np.maximum(first[1:] - width + 1, first[:-1])
                 for i in np.flatnonzero(hits[last] > hits[first[:-1]]):
-                    for item, (found, start, size) in matches(runs[first[i] : last[i]], items, similarity).items():
+                    for item, (found, start, size) in matches(words[first[i] : first[i + 1]], runs[first[i] : last[i]], items, similarity).items():
                         key = (ids[at + int(i)].as_py(), items.ids[item])
-                        rows[key] = max(rows.get(key, (0.0,)), (found, -start, size + width - 1))
+                        rows[key] = max(rows.get(key, (0.0,)), (found, -start, size))
             columns = list(zip(*((*key, found, -start, n) for key, (found, start, n) in rows.items()))) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "similarity", "first_word", "n_words"])

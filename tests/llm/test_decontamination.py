@@ -1,7 +1,7 @@
 import random
 import re
 
-from clearwatch.llm.decontamination import Items, benchmark_matches, contaminated_documents, fingerprints, remove_contaminated, weighted_similarity
+from clearwatch.llm.decontamination import FingerprintIndex, benchmark_matches, contaminated_documents, remove_contaminated, weighted_similarity
 
 import numpy as np
 
@@ -33,25 +33,42 @@ def test_changed_passages_and_odd_rows(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other)), (3, None), (4, ""), (5, "a b c d"), (1, " ".join(item))], "item_id long, text string")
     got = {(r.doc_id, r.item_id): (round(r.similarity, 3), r.first_word, r.n_words) for r in benchmark_matches(docs, benchmark).collect()}
-    assert got.keys() == {(1, 1), (6, 1), (8, 2)}
-    assert got[1, 1] == (1.0, 50, 40) and got[8, 2] == (1.0, 20_000, 12) and got[6, 1] == (0.944, 0, 38)
-    looser = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark, similarity=0.7).collect()}
-    assert looser == {(1, 1), (2, 1), (6, 1), (8, 2)}
+    assert got.keys() == {(1, 1), (2, 1), (6, 1), (8, 2)}
+    assert got[1, 1] == (1.0, 50, 40) and got[8, 2] == (1.0, 20_000, 12) and got[6, 1] == (0.974, 0, 38) and got[2, 1] == (0.975, 9, 40)
+    stricter = {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark, similarity=0.98).collect()}
+    assert stricter == {(1, 1), (8, 2)}
     kept = remove_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5, 7]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 7]
     assert benchmark_matches(docs, benchmark.limit(0)).collect() == [] and benchmark_matches(docs.limit(0), benchmark).collect() == []
 
 
+def test_finds_stored_items_with_changed_words(spark, data_root):
+    rng = random.Random(3)
+    folder = f"{data_root}/sf0.01"
+    items = {r.item_id: words(r.text) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()}
+    noise = lambda: [f"n{rng.randrange(10_000)}" for _ in range(60)]
+    for changes, least in ((0, 1.0), (1, 0.9)):
+        rows = []
+        for item, text in items.items():
+            text = list(text)
+            for k in rng.sample(range(len(text)), changes):
+                text[k] = "changed"
+            rows.append((item, " ".join(noise() + text + noise())))
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = {r.doc_id for r in benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).collect() if r.doc_id == r.item_id}
+        assert len(found) >= least * len(items)
+
+
 def test_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(1)
-    texts = [" ".join(f"w{x}" for x in rng.integers(0, 500, 30)) for _ in range(200)]
-    items = Items(list(range(200)), texts, 5)
-    asked = items.prints[:50] ^ np.packbits(rng.random((50, 64)) < 0.15, axis=1)
-    got = {i: set(near.tolist()) for i, near in items.within_radius(asked)}
-    for i, own in enumerate(asked):
-        assert got.get(i, set()) == {j for j, p in enumerate(items.prints) if np.bitwise_count(p ^ own).sum() <= items.radius}
+    stored = rng.integers(0, 256, (300, 8), np.uint8)
+    asked = stored[:50] ^ np.packbits(rng.random((50, 64)) < 0.2, axis=1)
+    index = FingerprintIndex(stored)
+    distance = np.bitwise_count(asked[:, None] ^ stored).sum(axis=2)
+    assert [x.tolist() for x in index.within_radius(asked)] == [x.tolist() for x in np.nonzero(distance <= index.radius)]
 
 
 def test_weighted_similarity():
-    a, b = np.array([1, 1, 2, 3], np.uint64), np.array([1, 2, 2, 4], np.uint64)
-    assert weighted_similarity(a, b) == 2 / 6 and fingerprints(a[None]).shape == (1, 8)
+    # Eight words and seven: the runs of two words 1 to 3 and 6 to 7 are common.
+    x, y = np.array([1, 2, 3, 4, 5, 6, 7], np.uint64), np.array([1, 2, 3, 9, 6, 7], np.uint64)
+    assert weighted_similarity(x, y, 2) == (7 + 7) / (8 + 7) and weighted_similarity(x, y[3:4], 2) == 0
