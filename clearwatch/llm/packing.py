@@ -2,52 +2,21 @@
 
 from __future__ import annotations
 
-import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clearwatch.llm.token_ids import TextIds, read_vocabulary
 from clearwatch.session import ensure_checkpoint_dir
 from clearwatch.sources.tables import read_table
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: How texts are split before byte pairs are merged; part of the vocabulary's definition.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 2
-CACHED_WORDS = 1 << 19
-
-
-class WordIds(dict):
-    """The token ids of a word with the space before it, as little-endian 32-bit numbers, computed once for each word."""
-
-    def __init__(self, vocabulary: bytes):
-        super().__init__()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
-        return ids
-
-    def text_ids(self, text: str) -> bytes:
-        # No token crosses a space before a word, unless that space belongs to a longer run.
-        if re.search(r" \s", text):
-            return self.encode(text)
-        first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
@@ -59,15 +28,14 @@ def tokenize(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, with_ids
     ``ids_crc32``, the ids themselves when ``with_ids``, and ``part`` and
     ``place``, which number the pieces of each length within a task.
     """
-    with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, part = WordIds(vocabulary.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        text_ids, seen, part = TextIds(vocabulary.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = words.text_ids(text.as_py() or "") + np.array([END_ID], "<u4").tobytes()
+                ids = text_ids(text.as_py()).tobytes() + np.array([END_ID], "<u4").tobytes()
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
