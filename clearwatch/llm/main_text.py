@@ -46,6 +46,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.end, self.depth, self.main, self.aside, self.link, self.texts, self.block = [], [], [], [], [], [], [], []
         self.open, self.tags, self.blocks = [], [], 0
+        #: Nodes that a line break follows.
+        self.breaks: set[int] = set()
         self.add("", False, False, False)
         self.open.append(0)
         self.tags.append("")
@@ -78,6 +80,8 @@ class Page(HTMLParser):
                 self.drop(k - 1)
             elif self.tags[k] in ("ul", "ol", "dl", "table", "select"):
                 break
+        if tag == "br":
+            self.breaks.add(len(self.texts) - 1)
         if tag in VOID:
             return
         words = {tag, *(w for name, value in attrs if name in ("class", "id", "role", "itemprop") and value for w in re.split(r"[^a-z]+", value.lower()))}
@@ -194,7 +198,7 @@ def main_text(page: Page, odds: np.ndarray) -> str:
     for node in range(1, len(worth)):
         chosen.append(chosen[page.parent[node]] and worth[node] > 0)
         if page.texts[node] and (chosen[node] or not page.texts[node].strip() and chosen[page.parent[node]]):
-            blocks.setdefault(page.block[node], []).append(page.texts[node])
+            blocks.setdefault(page.block[node], []).append(page.texts[node] + " " * (node in page.breaks))
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 

@@ -85,7 +85,10 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             different = np.bincount(owner[different].astype(np.int64), minlength=len(count))
             solid = np.maximum(sizes - per_text(kinds == 0), 1)
             some = np.maximum(count, 1)
-            stop = (kinds == 6) & np.append(kinds[1:] == 0, True)
+            # The end of a text counts as white space.
+            ends = np.append(kinds[1:] == 0, True)
+            ends[offsets[1:][sizes > 0] - 1] = True
+            stop = (kinds == 6) & ends
             parts.append(np.stack([
                 np.log1p(count), (sizes - per_text(kinds == 0)) / some, per_text(kinds == 1) / solid, per_text(kinds == 3) / solid,
                 per_text(kinds == 4) / solid, per_text(kinds == 5) / solid, per_text(stop) / some,

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from clearwatch.llm.language import document_languages, identify_languages, keep_identified, learn_languages
-from clearwatch.llm.quality import Rules, document_quality, learn_rules, score_documents
+from clearwatch.llm.quality import Rules, document_quality, learn_rules, score_documents, text_statistics
 from clearwatch.llm.trees import ensemble_trees, paths
 
 
@@ -67,3 +67,10 @@ def test_reading_trees():
     tree = (2, 0.5, 1.0, (0, 3e-4, 0.0, 2.0))
     assert ensemble_trees(text) == [tree]
     assert paths(tree) == [((2, False, 0.5),), ((2, True, 0.5),), ((2, True, 0.5), (0, False, 3e-4)), ((2, True, 0.5), (0, True, 3e-4))]
+
+
+def test_statistics_do_not_depend_on_the_next_text(spark):
+    texts = ["One. Two.", "next", "One. Two.", " next", "One. Two.", "", None, "One. Two."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = [tuple(r)[1:] for r in text_statistics(docs).orderBy("doc_id").collect()]
+    assert rows[0] == rows[2] == rows[4] == rows[7] and rows[5] == rows[6]

@@ -1,9 +1,10 @@
 import html
 import re
 
+import numpy as np
 import pytest
 
-from clearwatch.llm.main_text import Page, extract_main_text, learn_main_text, page_texts
+from clearwatch.llm.main_text import Page, extract_main_text, learn_main_text, main_text, page_texts
 
 PAGES = "page_id long, url string, html string, text string"
 
@@ -48,3 +49,8 @@ def test_unclosed_elements_end_where_they_must():
     page = Page("<p><b>one<br><p>two<ul><li>a<li>b</ul>three")
     assert [t for t in page.texts if t] == ["one", "two", "a", "b", "three"]
     assert len({b for b, t in zip(page.block, page.texts) if t}) == 5
+
+
+def test_line_breaks_part_words():
+    page = Page("<p>one<br>two<b>three</b><br/>four<br></p>")
+    assert main_text(page, np.ones(len(page.texts))) == "one twothree four"
