@@ -64,6 +64,12 @@ def state_name_to_code(name: Column | str) -> Column:
     return F.try_element_at(_literal_map(AMAZON_STATE_NAMES), _col(name))
 
 
+def suggested_state_code(state: Column | str) -> Column:
+    """The valid code that a state text stands for: a code but for case and blanks at its ends, or a full name; else null."""
+    code = F.upper(F.trim(_col(state)))
+    return F.coalesce(F.when(code.isin(*VALID_STATE_CODES), code), state_name_to_code(state))
+
+
 def label_degradation_type(tipo: Column | str) -> Column:
     """Display label of a degradation type by exact match, else ``Outros``."""
     return F.coalesce(F.try_element_at(_literal_map(TYPE_LABELS), _col(tipo)), F.lit(OTHER_TYPE_LABEL))

@@ -13,6 +13,7 @@ from clearwatch.jobs.common import (
     RATES_CTE,
     REGION_SQL,
     SILVER_CTE,
+    STATE_CODE_SQL,
     TYPE_LABEL_SQL,
     annual_rates,
     fire_year_rows,
@@ -30,6 +31,7 @@ from clearwatch.operators.contract import (
     rule_failure_counts,
 )
 from clearwatch.operators.silver import silver_rows, candidate_rows, drop_year_coded_types as _drop
+from clearwatch.plans import layers
 from clearwatch.plans.layers import LayerPaths, build_layers, read_silver, write_silver
 from clearwatch.session import new_run_dir
 from clearwatch.sources.csv_files import read_csv_layer, write_csv_layer
@@ -280,6 +282,23 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *schemas.SILVER_COLUMNS)
 
 
+def double_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and superseded alert records inflate the counts and areas of each month, state and type."""
+    return deliveries.double_count_report(raw_alerts(spark, data_dir))
+
+
+def nowcast_recent_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert area that each image month will show once late and corrected alerts have come in."""
+    return history.nowcast(history.area_maturity(raw_alerts(spark, data_dir)))
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers, then add the quarantined alerts whose state or date only needed standardising; returns these."""
+    paths = LayerPaths(new_run_dir(spark, "reprocess_quarantine"))
+    build_layers(raw_alerts(spark, data_dir), paths)
+    return layers.reprocess_quarantine(spark, paths)
+
+
 # DuckDB statements of what the jobs above return.
 
 AREA_BY_YEAR_SQL = f"""WITH {ALERT_PARTS_CTE}
@@ -527,3 +546,37 @@ FROM n FULL JOIN o USING (delivery_seq, batch_id, replaced_seq, uid) WHERE n.con
 PREVIEW_ROWS_SQL = f"""WITH {SILVER_CTE.replace("semestre, batch_id", "semestre, batch_id, uid, delivered_at")},
 first_rows AS (SELECT *, row_number() OVER (ORDER BY delivered_at, uid, estado, tipo_degradacao, data_imagem, area_km) AS position FROM silver)
 SELECT CAST(position AS INTEGER) AS position, estado, tipo_degradacao, data_imagem, area_km, ano, mes, dia, ano_mes, semestre FROM first_rows WHERE position <= 5"""
+
+
+# The record of each alert id that counts now, as dedupe_redelivered_alerts picks it.
+_CURRENT = """(SELECT * REPLACE (CASE WHEN isnan(area_km) THEN NULL ELSE area_km END AS area_km) FROM alert_records
+  QUALIFY row_number() OVER (PARTITION BY uid ORDER BY delivered_at DESC, CASE WHEN isnan(area_km) THEN NULL ELSE area_km END DESC NULLS LAST,
+    state, main_class, sub_class, image_date) = 1)"""
+_MONTH_STATE_TYPE = f"""SELECT ano, ano_mes, estado, {TYPE_LABEL_SQL.format(c='tipo_degradacao')} AS tipo_desmatamento,
+  CAST(count(*) AS BIGINT) AS alerts, sum(area_km) AS area FROM silver GROUP BY 1, 2, 3, 4"""
+
+DOUBLE_COUNT_REPORT_SQL = f"""WITH a AS (WITH {SILVER_CTE} {_MONTH_STATE_TYPE}),
+c AS (WITH {SILVER_CTE.replace("FROM alert_records", "FROM " + _CURRENT)} {_MONTH_STATE_TYPE})
+SELECT a.ano, ano_mes, estado, tipo_desmatamento, a.alerts AS alerts_all, coalesce(c.alerts, 0) AS alerts_current,
+       a.area AS area_all, coalesce(c.area, 0) AS area_current, a.area / nullif(c.area, 0) AS area_ratio
+FROM a LEFT JOIN c USING (ano_mes, estado, tipo_desmatamento)"""
+
+NOWCAST_RECENT_AREA_SQL = f"""WITH m AS (SELECT ano_mes, delay_months AS d, area_km,
+    CAST(left(ano_mes, 4) AS INTEGER) * 12 + CAST(right(ano_mes, 2) AS INTEGER) AS month FROM ({ALERT_AREA_MATURITY_SQL})),
+known AS (SELECT * FROM m WHERE month + d <= (SELECT max(month) FROM m)),
+growth AS (SELECT a.d, coalesce(sum(b.area_km) / nullif(sum(a.area_km), 0), 1) AS g FROM known a JOIN known b ON a.ano_mes = b.ano_mes AND b.d = a.d + 1 GROUP BY a.d),
+now AS (SELECT ano_mes, max(d) AS d, arg_max(area_km, d) AS area_km FROM known GROUP BY ano_mes)
+SELECT ano_mes, d AS delay_months, area_km AS known_area_km,
+       area_km * coalesce((SELECT product(g) FROM growth WHERE growth.d >= now.d), 1) AS estimated_area_km,
+       (SELECT arg_max(m.area_km, m.d) FROM m WHERE m.ano_mes = now.ano_mes) AS latest_area_km
+FROM now"""
+
+# The records that are no Silver rows, with state and date standardised.
+_MENDED = f"""(SELECT * REPLACE (coalesce({STATE_CODE_SQL.format(c='state')}, state) AS state,
+    regexp_replace(image_date, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}})$', '\\3-\\2-\\1') AS image_date) FROM alert_records
+  WHERE NOT coalesce(length(state) = 2 AND length(sub_class) >= 1 AND area_km >= 0 AND NOT isnan(area_km) AND year(
+    CASE WHEN regexp_full_match(image_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(image_date, '%Y-%m-%d')
+         WHEN regexp_full_match(image_date, '[0-9]{{8}}') THEN try_strptime(image_date, '%Y%m%d') END) BETWEEN 1980 AND 2030, false))"""
+
+REPROCESS_QUARANTINE_SQL = f"""WITH {SILVER_CTE.replace("semestre, batch_id", "semestre, batch_id, uid").replace("FROM alert_records", "FROM " + _MENDED)}
+SELECT uid, batch_id, estado, tipo_degradacao, data_imagem, area_km, ano, mes, dia, ano_mes, semestre FROM silver"""

@@ -102,6 +102,12 @@ TYPE_LABEL_SQL = """CASE {c}
   WHEN 'floresta inundada' THEN 'Floresta Inundada'
   ELSE 'Outros' END"""
 
+# The valid code that a state text stands for.
+STATE_CODE_SQL = """CASE WHEN upper(trim({c})) IN ('AC', 'AL', 'AM', 'AP', 'BA', 'CE', 'DF', 'ES', 'GO', 'MA', 'MG', 'MS', 'MT', 'PA', 'PB', 'PE', 'PI',
+    'PR', 'RJ', 'RN', 'RO', 'RR', 'RS', 'SC', 'SE', 'SP', 'TO') THEN upper(trim({c}))
+  WHEN {c} = 'Acre' THEN 'AC' WHEN {c} = 'Amapá' THEN 'AP' WHEN {c} = 'Amazonas' THEN 'AM' WHEN {c} = 'Maranhão' THEN 'MA' WHEN {c} = 'Mato Grosso' THEN 'MT'
+  WHEN {c} = 'Pará' THEN 'PA' WHEN {c} = 'Rondônia' THEN 'RO' WHEN {c} = 'Roraima' THEN 'RR' WHEN {c} = 'Tocantins' THEN 'TO' END"""
+
 REGION_SQL = """CASE
   WHEN {c} IN ('AC', 'AM', 'AP', 'PA', 'RO', 'RR', 'TO') THEN 'Norte'
   WHEN {c} IN ('AL', 'BA', 'CE', 'MA', 'PB', 'PE', 'PI', 'RN', 'SE') THEN 'Nordeste'

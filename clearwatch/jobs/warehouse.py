@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwatch import schemas
-from clearwatch.jobs.common import DELIVERED_SILVER_CTE, REGION_SQL, SILVER_CTE, log, raw_alerts, silver
+from clearwatch.jobs.common import DELIVERED_SILVER_CTE, REGION_SQL, SILVER_CTE, STATE_CODE_SQL, log, raw_alerts, silver
 from clearwatch.operators import joins
 from clearwatch.operators.silver import silver_with_batch
 from clearwatch.plans import quality
@@ -232,6 +232,24 @@ def warehouse_batch_history(spark: SparkSession, data_dir: str, warehouse_dir: s
     return wh_ops.delivery_history(updated_warehouse(spark, data_dir, warehouse_dir, "warehouse_batch_history"))
 
 
+def merge_location_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the location dimension with one member per state, and the facts with the ids of those that stay.
+
+    Returns the stored facts with their state and region. Both tables go to
+    ``out_dir``, a folder like ``data_dir``; merging what is there again
+    changes nothing. The stored tables of ``data_dir`` are not modified.
+    """
+    out = out_dir or new_run_dir(spark, "merge_location_members")
+    merged = wh_ops.merged_location_members(tables.dim_location(spark, data_dir))
+    merged.where("member = id_localidade").drop("member").write.parquet(tables.table_path(out, "wh_dim_location"))
+    moved = merged.select(F.col("member").alias("id_localidade"), F.col("id_localidade").alias("kept"))
+    facts = tables.fact_alerts(spark, data_dir).join(moved, "id_localidade", "left")
+    facts = facts.withColumn("id_localidade", F.coalesce("kept", "id_localidade")).select(*schemas.FACT_COLUMNS)
+    facts.write.parquet(tables.table_path(out, "wh_fact_alerts"))
+    stored = tables.fact_alerts(spark, out).join(tables.dim_location(spark, out), "id_localidade", "left")
+    return stored.select("id_fato", "id_tempo", "id_localidade", "estado", "regiao", "tipo_degradacao", "area_km", "batch_id", "ano")
+
+
 def layout_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rewritten by year, sorted by state and date, read back."""
     path = new_run_dir(spark, "layout_fact_table") + "/fact_by_year"
@@ -374,3 +392,11 @@ SELECT delivery_seq, batch_id, received, loaded,
        CASE WHEN loaded = 0 THEN 0 ELSE coalesce(facts, (SELECT count(*) FROM wh_fact_alerts f WHERE f.batch_id = n.batch_id)) END AS replaced,
        candidates - loaded AS rejected
 FROM n LEFT JOIN before USING (delivery_seq)"""
+
+
+MERGE_LOCATION_MEMBERS_SQL = f"""WITH c AS (SELECT *, {STATE_CODE_SQL.format(c='estado')} AS code FROM wh_dim_location),
+k AS (SELECT id_localidade AS member, code, CASE WHEN code IS NULL THEN id_localidade
+        ELSE first(id_localidade) OVER (PARTITION BY code ORDER BY estado <> code, id_localidade) END AS kept,
+        coalesce(code, estado) AS estado, CASE WHEN code IS NULL THEN regiao ELSE {REGION_SQL.format(c='code')} END AS regiao FROM c)
+SELECT id_fato, id_tempo, coalesce(kept, id_localidade) AS id_localidade, estado, regiao, tipo_degradacao, area_km, batch_id, ano
+FROM wh_fact_alerts f LEFT JOIN k ON k.member = f.id_localidade"""

@@ -10,19 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwatch import schemas
-from clearwatch.functions import parse_image_date, utc_date
-from clearwatch.functions.lookups import AMAZON_STATE_NAMES, VALID_STATE_CODES
+from clearwatch.functions import label_degradation_type, nan_to_null, parse_image_date, utc_date
+from clearwatch.functions.lookups import VALID_STATE_CODES, suggested_state_code
 from clearwatch.operators.contract import passes_contract
-from clearwatch.operators.silver import is_year_code, parse_alerts
+from clearwatch.operators.silver import candidate_rows, is_year_code, parse_alerts
 
 # Columns that make up an alert's content; delivery metadata is excluded.
 CONTENT_COLUMNS = [c for c in schemas.ALERT_COLUMNS if c not in ("delivered_at", "batch_id", "file_name")]
 
 
-def version_order(latest: bool) -> list[Column]:
+def version_order(latest: bool, columns: list[str] = schemas.ALERT_COLUMNS) -> list[Column]:
     """Delivery order of the versions of one uid; remaining columns break ties."""
     ts = F.col("delivered_at").desc() if latest else F.col("delivered_at").asc()
-    rest = [F.col(c).asc_nulls_last() for c in schemas.ALERT_COLUMNS if c not in ("uid", "delivered_at", "area_km")]
+    rest = [F.col(c).asc_nulls_last() for c in columns if c not in ("uid", "delivered_at", "area_km")]
     return [ts, F.col("area_km").desc_nulls_last(), *rest]
 
 
@@ -49,8 +49,9 @@ def alert_corrections(records: DataFrame) -> DataFrame:
     since the area is part of the content, each version has one area. Per
     uid, ``min``/``max`` over (delivery time, area order) structs then pick
     the boundary areas from the few versions. NaN counts as the largest area.
+    Both groupings share one shuffle on the id.
     """
-    per_version = records.groupBy(*CONTENT_COLUMNS).agg(
+    per_version = records.select(*CONTENT_COLUMNS, "delivered_at").repartition("uid").groupBy(*CONTENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("delivered_at").alias("first_ts"),
         F.max("delivered_at").alias("last_ts"),
@@ -122,12 +123,25 @@ def state_code_audit(records: DataFrame) -> DataFrame:
     """Raw state values that are not valid codes, with counts and a suggested fix."""
     counts = records.groupBy("state").agg(F.count(F.lit(1)).alias("rows"))
     valid = F.col("state").isin(*VALID_STATE_CODES)
-    fixed = F.upper(F.trim("state"))
-    names = F.create_map(*[F.lit(x) for kv in AMAZON_STATE_NAMES.items() for x in kv])
-    suggested = F.coalesce(
-        F.when(fixed.isin(*VALID_STATE_CODES), fixed),
-        F.try_element_at(names, F.col("state")),
-    )
     return counts.filter(F.col("state").isNull() | ~valid).select(
-        "state", "rows", suggested.alias("suggested")
+        "state", "rows", suggested_state_code("state").alias("suggested")
+    )
+
+
+def double_count_report(records: DataFrame) -> DataFrame:
+    """Alerts and area per month, state and type over all records, and over the current record of each alert id only.
+
+    One pass marks the record that counts for each id. Columns that can't
+    change a figure are left out before the shuffle on the id.
+    """
+    used = ["uid", "state", "main_class", "sub_class", "image_date", "area_km", "delivered_at"]
+    records = records.withColumn("area_km", nan_to_null("area_km")).select(*used)
+    order = Window.partitionBy("uid").orderBy(*version_order(latest=True, columns=used))
+    marked = records.withColumn("current", F.row_number().over(order) == 1)
+    silver = candidate_rows(marked, lineage=False, keep=["current"]).filter(passes_contract())
+    current = F.when(F.col("current"), F.col("area_km"))
+    sums = silver.groupBy("ano", "ano_mes", "estado", label_degradation_type("tipo_degradacao").alias("tipo_desmatamento")).agg(
+        F.count(F.lit(1)).alias("alerts_all"), F.count(current).alias("alerts_current"),
+        F.sum("area_km").alias("area_all"), F.coalesce(F.sum(current), F.lit(0.0)).alias("area_current"),
     )
+    return sums.withColumn("area_ratio", F.try_divide("area_all", "area_current"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clearwatch.functions import nan_to_null, utc_date
 from clearwatch.operators.contract import passes_contract
 from clearwatch.operators.silver import is_year_code, parse_alerts
+from clearwatch.session import ensure_checkpoint_dir
 
 CONTENT = ["state", "sub_class", "image_date", "area_km"]
 
@@ -81,6 +82,33 @@ def area_maturity(records: DataFrame) -> DataFrame:
     return full.withColumn("pct_of_latest", F.try_divide(F.col("area_km"), latest) * 100)
 
 
+def nowcast(maturity: DataFrame) -> DataFrame:
+    """The area each image month will show once late and corrected alerts have come in.
+
+    ``maturity`` is what ``area_maturity`` returns. Only what had arrived by
+    the end of the latest image month is used. The growth from one month of
+    delay to the next, summed over the months for which both are known, is
+    carried on to the age of the oldest month. ``latest_area_km`` is what the
+    month shows in the whole input.
+    """
+    ensure_checkpoint_dir(maturity.sparkSession)
+    # A row per image month and month of delay, so a few hundred squared at most.
+    rows = maturity.select("ano_mes", "delay_months", "area_km").checkpoint()
+    month = F.substring("ano_mes", 1, 4).cast("int") * 12 + F.substring("ano_mes", 6, 2).cast("int")
+    known = month + F.col("delay_months") <= F.lit(rows.agg(F.max(month)).first()[0])
+    later = F.lead("area_km").over(Window.partitionBy("ano_mes").orderBy("delay_months"))
+    steps = rows.where(known).withColumn("later", later).where("later IS NOT NULL").groupBy("delay_months").agg(
+        F.coalesce(F.try_divide(F.sum("later"), F.sum("area_km")), F.lit(1.0)).alias("growth")
+    )
+    growth = steps.select("delay_months", F.product("growth").over(Window.orderBy(F.desc("delay_months"))).alias("growth"))
+    now = rows.groupBy("ano_mes").agg(
+        F.max(F.when(known, F.col("delay_months"))).alias("delay_months"),
+        F.max_by("area_km", F.when(known, F.col("delay_months"))).alias("known_area_km"), F.max_by("area_km", "delay_months").alias("latest_area_km"),
+    )
+    estimate = F.col("known_area_km") * F.coalesce("growth", F.lit(1.0))
+    return now.join(growth, "delay_months", "left").select("ano_mes", "delay_months", "known_area_km", estimate.alias("estimated_area_km"), "latest_area_km")
+
+
 def redelivery_changes(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """Alerts that a delivery adds to, withdraws from or changes in the one it replaces.
 

@@ -92,7 +92,15 @@ GROUP BY 1, 2, 3, 4, 5
 
 def publish_gold_views(spark: SparkSession, fact_path: str, dim_time_path: str, dim_location_path: str) -> list[str]:
     """Create or replace both Gold views; they are not materialised."""
-    body = gold_view_sql(fact_path, dim_time_path, dim_location_path)
+    return _replace_views(spark, gold_view_sql(fact_path, dim_time_path, dim_location_path))
+
+
+def publish_stored_gold(spark: SparkSession, gold_path: str) -> list[str]:
+    """Create or replace both Gold views over Gold rows that are stored already."""
+    return _replace_views(spark, f"SELECT * FROM parquet.`{gold_path}`")
+
+
+def _replace_views(spark: SparkSession, body: str) -> list[str]:
     for view in GOLD_VIEWS:
         spark.sql(f"DROP VIEW IF EXISTS {view}")
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")

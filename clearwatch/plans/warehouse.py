@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from clearwatch import schemas
 from clearwatch.session import ensure_checkpoint_dir, partition_count, path_exists
 from clearwatch.functions import date_parts, state_to_region
+from clearwatch.functions.lookups import suggested_state_code
 from clearwatch.operators.joins import lookup_dimension_keys, new_members, resolve_surrogate_keys
 from clearwatch.operators.contract import passes_contract
 from clearwatch.operators.silver import is_year_code, parse_alerts
@@ -268,6 +269,24 @@ def load_dim_location(wh: Warehouse, silver: DataFrame, above: int = 0) -> int:
     return _append_observed(wh, "dim_location", _number_new_members(new, dim, "id_localidade", "estado", above))
 
 
+def merged_location_members(dim_location: DataFrame) -> DataFrame:
+    """Each location member with the one it merges into, so that a state code has one member.
+
+    Members whose state stands for the same code merge into the one that is
+    written exactly so, else into any of them, the smallest id first. Members
+    that stand for no code stay as they are. Returns ``member`` and the columns
+    of the dimension.
+    """
+    code = suggested_state_code("estado")
+    members = dim_location.withColumn("code", code)
+    best = F.min(F.struct(F.col("estado") != F.col("code"), "id_localidade"))
+    kept = members.where("code IS NOT NULL").groupBy("code").agg(best["id_localidade"].alias("kept"))
+    return members.join(kept, "code", "left").select(
+        F.col("id_localidade").alias("member"), F.coalesce("kept", "id_localidade").alias("id_localidade"), F.coalesce("code", "estado").alias("estado"),
+        F.when(F.col("code").isNull(), F.col("regiao")).otherwise(state_to_region("code")).alias("regiao"),
+    )
+
+
 def load_dim_type(wh: Warehouse, silver: DataFrame) -> int:
     """Append unseen degradation types (exact text); returns rows inserted."""
     dim = wh.read("dim_type")
