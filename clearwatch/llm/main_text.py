@@ -35,7 +35,6 @@ ASIDE = set(
 )
 #: Inside an article these belong to it.
 OWN = {"header"}
-FEATURES = 13
 SAMPLE_PAGES = 400
 
 
@@ -131,10 +130,9 @@ def node_labels(page: Page) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Boosted trees and their weights; ``bias`` alone when there was one kind of node to learn from."""
+    """Boosted trees and their weights."""
 
     trees: list[tuple[float, Node]]
-    bias: float = 0.0
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         def walk(node: Node, rows: np.ndarray) -> None:
@@ -145,18 +143,23 @@ class Model(NamedTuple):
             else:
                 total[rows] += 2 * weight * node
 
-        total = np.full(len(features), self.bias)
+        total = np.zeros(len(features))
         for weight, tree in self.trees:
             walk(tree, np.arange(len(features)))
         return total
 
 
+#: For pages like none that could be learned from: a node is main text unless it is marked as something else or is mostly links.
+BY_LINKS = Model([(1.0, (9, 0.5, (2, 0.5, 1.0, -1.0), -1.0))])
+
+
 def learn_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, trees: int = 12, depth: int = 4) -> Model:
     """Learn from the marks of at most ``sample_pages`` pages, those with the smallest hashes of their ids.
 
     Pages that mark their article teach what main text looks like, with the
     marks and with some or all of them hidden; so do copies in which a part of
-    the article is marked as something else. Without such pages no text is chosen.
+    the article is marked as something else. Other pages are not drawn. When
+    there is none to learn from, ``BY_LINKS`` decides.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,10 +179,11 @@ def learn_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, trees: i
                     yield pa.RecordBatch.from_arrays([pa.array(features.tolist(), pa.list_(pa.float64())), pa.array(own.astype(float))], ["x", "label"])
 
     ensure_checkpoint_dir(pages.sparkSession)
-    chosen = pages.orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample_pages)
+    marked = F.col("html").rlike(f"(?i)<(?:[a-z][^<>]*[^a-z<>])?(?:{'|'.join(sorted(MAIN))})(?![a-z])")
+    chosen = pages.where(marked).orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(sample_pages)
     data = chosen.mapInArrow(rows, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label").checkpoint()
     if data.select("label").distinct().count() < 2:
-        return Model([], -1.0)
+        return BY_LINKS
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(data)
     return Model(list(zip(map(float, model.treeWeights), ensemble_trees(model.toDebugString))))
 

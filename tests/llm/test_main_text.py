@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from clearwatch.llm.main_text import Page, extract_main_text, learn_main_text, main_text, page_texts
+from clearwatch.llm.main_text import BY_LINKS, Page, extract_main_text, learn_main_text, main_text, page_texts
 
 PAGES = "page_id long, url string, html string, text string"
 
@@ -40,11 +40,18 @@ def test_parts_that_are_not_the_article(spark, model):
 
 
 def test_nothing_to_learn_from(spark):
-    pages = spark.createDataFrame([(1, "u", "<p>text</p>", None)], PAGES)
-    assert extract_main_text(pages, learn_main_text(pages)).first().text == ""
+    source = "<ul><li><a href='/a'>Home</a><li><a href='/b'>News</a></ul><div class='footer'>Us</div><div><p>Some text.</p><p>More.</p></div>"
+    pages = spark.createDataFrame([(1, "u", source, None)], PAGES)
+    assert extract_main_text(pages, learn_main_text(pages)).first().text == "Some text.\nMore."
     assert extract_main_text(pages.limit(0), learn_main_text(pages.limit(0))).collect() == []
 
 
+def test_rare_marked_pages_are_found_to_learn_from(spark, small_dir):
+    stored = spark.read.parquet(f"{small_dir}/pages.parquet").select("page_id", "html").limit(20)
+    plain = spark.range(1000, 3000).selectExpr("id AS page_id", "'<div>an article, the main story</div>' AS html")
+    assert learn_main_text(stored.union(plain), sample_pages=10) != BY_LINKS
+
+
 def test_unclosed_elements_end_where_they_must():
     page = Page("<p><b>one<br><p>two<ul><li>a<li>b</ul>three")
     assert [t for t in page.texts if t] == ["one", "two", "a", "b", "three"]
