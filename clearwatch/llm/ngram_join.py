@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clearwatch.llm.groups import bitmap_slot, id_bitmap, linked_components
 from clearwatch.llm.words import mix, text_shingles
-from clearwatch.session import ensure_checkpoint_dir
+from clearwatch.session import stored
 from clearwatch.sources.tables import read_table
 
 FREQUENT = 1 << 17
@@ -36,21 +36,20 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
     members and compared in full. The ``frequent`` most repeated shingles are
     sorted last, which changes only how many pairs are compared.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = frequent_shingles(docs, width, frequent)
-    sets = docs.mapInArrow(
+    sets = stored(docs.mapInArrow(
         lambda batches: _prefixes(batches, width, percent, common), "doc_id long, n long, digest long, start long, prefix array<long>"
-    ).checkpoint()
+    ))
 
     some = sets.where("n > 0")
     heads = some.groupBy("n", "start").agg(F.min("doc_id").alias("head"), F.first("prefix").alias("prefix"))
     keys = heads.select(F.posexplode("prefix").alias("place", "key"), F.col("head").alias("node"), F.col("n").alias("size"), F.lit(1).cast("long").alias("weight"))
     shared = keys.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
     # A band holds sizes that are within the threshold of each other.
-    keys = keys.join(shared, "key").withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent)))).checkpoint()
+    keys = stored(keys.join(shared, "key").withColumn("band", F.floor(F.log("size") / F.log(F.lit(100 / percent)))))
     nodes = some.groupBy("n", "start", "digest").agg(F.min("doc_id").alias("node"))
-    members = nodes.join(heads.drop("prefix"), ["n", "start"]).select("n", "digest", "node", "head").checkpoint()
+    members = stored(nodes.join(heads.drop("prefix"), ["n", "start"]).select("n", "digest", "node", "head"))
     inner = members.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b"), F.col("n").alias("a_size"), F.col("n").alias("b_size"))
 
     def expand(rows: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     """The pairs ``a``, ``b`` whose sets are similar enough."""
     # All else that two sets share has higher places in both.
     most = F.col("common") + F.expr("least(a_size - a_place, b_size - b_place) - 1")
-    pairs = pairs.where(_enough(most, F.col("a_size"), F.col("b_size"), percent)).select("a", "b").checkpoint()
+    pairs = stored(pairs.where(_enough(most, F.col("a_size"), F.col("b_size"), percent)).select("a", "b"))
     wanted = id_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
     # Texts take less room on their way than their sets, whose hashes do not compress.
     texts = docs.withColumn("slot", bitmap_slot("doc_id")).mapInArrow(lambda batches: _wanted_texts(batches, wanted), "doc_id long, text string")
