@@ -17,7 +17,9 @@ deleted record, which is skipped.
 
 Decoding: ``C`` text (trailing blanks removed; blank is null), ``N``/``F``
 numbers (integers when the decimal count is 0; blank is null), ``D`` dates
-(``yyyyMMdd``; blank is null), ``L`` logicals (``YyTt``/``NnFf``, else null).
+(``yyyyMMdd``; blank is null), ``L`` logicals (``YyTt``/``NnFf``, else null),
+``M`` memos (read like ``C`` text from the blocks of the ``.dbt`` file beside
+the table, in the layout of dBASE III or IV; blank is null).
 Files are read through ``pyarrow.fs``, so local, HDFS and object-store paths
 work alike; executors must be able to import this module.
 """
@@ -180,7 +182,33 @@ def _decode(field: DbfField, column: np.ndarray, encoding: str) -> pa.Array:
     return _text(column, encoding)
 
 
-def decode_records(header: DbfHeader, block: bytes, names: list[str], file_name: str, encoding: str) -> pa.RecordBatch:
+def memo_path(table_path: str) -> str:
+    """The file with a table's memos; its ending keeps the case: .dbf and .dbt, .DBF and .DBT."""
+    return table_path[:-1] + ("T" if table_path.endswith("F") else "t")
+
+
+class MemoFile:
+    """The texts of the ``.dbt`` file beside a table, by the number of their first block."""
+
+    def __init__(self, table_path: str):
+        fs, p = _filesystem(memo_path(table_path))
+        self.file = fs.open_input_file(p)
+        self.size = struct.unpack("<H", self.file.read(22)[20:22].ljust(2, b"\x00"))[0] or 512
+
+    def text(self, block: bytes) -> bytes:
+        if not block.strip(b" \x00"):
+            return b""
+        self.file.seek(int(block) * self.size)
+        text = self.file.read(self.size)
+        if text[:4] == b"\xff\xff\x08\x00":
+            length = struct.unpack("<I", text[4:8])[0]
+            return (text + self.file.read(max(0, length - self.size)))[8:length]
+        while b"\x1a" not in text and (more := self.file.read(self.size)):
+            text += more
+        return text.split(b"\x1a")[0]
+
+
+def decode_records(header: DbfHeader, block: bytes, names: list[str], file_name: str, encoding: str, memos: MemoFile | None = None) -> pa.RecordBatch:
     """Decode a block of whole records into a record batch with ``names``."""
     n = len(block) // header.record_length
     arr = np.frombuffer(block, dtype=np.uint8, count=n * header.record_length).reshape(n, header.record_length)
@@ -194,6 +222,8 @@ def decode_records(header: DbfHeader, block: bytes, names: list[str], file_name:
             continue
         f = by_name[name]
         raw = np.ascontiguousarray(arr[:, f.offset : f.offset + f.length]).view(f"S{f.length}").ravel()
+        if f.kind == "M":
+            raw = np.array([memos.text(at) for at in raw.tolist()], object)
         columns.append(_decode(f, raw, encoding))
     return pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -217,6 +247,7 @@ class DbfReader(DataSourceReader):
         with fs.open_input_file(p) as f:
             head = f.read(32)
             header = parse_header(head + f.read(struct.unpack("<H", head[8:10])[0] - 32))
+            memos = MemoFile(partition.path) if any(field.kind == "M" and field.name in names for field in header.fields) else None
             # The first record that begins at or after a byte.
             first, stop = (
                 min(header.records, max(0, -(-(at - header.header_length) // header.record_length)))
@@ -226,7 +257,7 @@ class DbfReader(DataSourceReader):
                 count = min(self.records_per_batch, stop - start)
                 f.seek(header.header_length + start * header.record_length)
                 block = f.read(count * header.record_length)
-                yield decode_records(header, block, names, file_name, self.encoding)
+                yield decode_records(header, block, names, file_name, self.encoding, memos)
 
 
 class DbfDataSource(DataSource):

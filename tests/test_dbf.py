@@ -3,7 +3,7 @@ import struct
 
 import pytest
 
-from clearwatch.sources.dbf import parse_header, read_dbf
+from clearwatch.sources.dbf import memo_path, parse_header, read_dbf
 
 
 def _width(field):
@@ -69,6 +69,28 @@ def test_long_character_fields_use_the_high_length_byte(spark, scratch):
     assert read_dbf(spark, scratch).first().note == long_text.rstrip()
 
 
+@pytest.mark.parametrize("ending", ["dbf", "DBF"])
+def test_memos_come_from_the_file_beside_the_table(spark, scratch, ending):
+    import os
+
+    # Block 1 has the layout of dBASE III, block 3 that of dBASE IV.
+    long_text = "área " * 110
+    body = long_text.encode()
+    memos = b"\x03".rjust(17, b"\x00").ljust(512, b"\x00") + (b"a" * 600 + b"\x1a\x1arest").ljust(1024, b"\x00")
+    memos += b"\xff\xff\x08\x00" + struct.pack("<I", len(body) + 8) + body
+    records = [(False, ["1", "1"]), (False, ["2", ""]), (True, ["3", "1"]), (False, ["4", "3"])]
+    os.makedirs(scratch, exist_ok=True)
+    with open(f"{scratch}/a.{ending}", "wb") as f:
+        f.write(dbf_bytes([("ID", "N", 2, 0), ("NOTE", "M", 10, 0)], records))
+    df = read_dbf(spark, scratch)
+    with pytest.raises(Exception, match="a.(dbt|DBT)"):
+        df.collect()
+    assert [r.id for r in read_dbf(spark, scratch, columns=["id"]).collect()] == [1, 2, 4]
+    with open(memo_path(f"{scratch}/a.{ending}"), "wb") as f:
+        f.write(memos)
+    assert [(r.id, r.note) for r in df.collect()] == [(1, "a" * 600), (2, None), (4, long_text.rstrip())]
+
+
 def test_only_the_wanted_fields_are_decoded(spark, scratch):
     import os
 
