@@ -30,12 +30,13 @@ def one_version_per_uid(records: DataFrame, latest: bool = True) -> DataFrame:
     """The latest (or first) delivered version of each alert id.
 
     Among versions delivered at the same time the largest area wins, nulls
-    last; the other columns only make the choice deterministic. Spark applies
-    the ``row_number() = 1`` limit on each task before the shuffle on uid.
+    last; the other columns only make the choice deterministic. Records are
+    dealt by uid before they are sorted: ids seldom repeat within a file, and
+    sorting whole files first would take memory for every record of one.
     """
     w = Window.partitionBy("uid").orderBy(*version_order(latest))
     return (
-        records.withColumn("_rn", F.row_number().over(w))
+        records.repartition("uid").withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )

@@ -129,3 +129,12 @@ def test_patterns_match_whole_strings_only(spark):
     assert kept == ["a"]
     dates = spark.createDataFrame([("2022-08-16\n",), ("20220816\n",)], "s string")
     assert [r.d for r in dates.select(parse_image_date("s").alias("d")).collect()] == [None, None]
+
+
+def test_alerts_are_dealt_by_id_before_they_are_sorted(spark):
+    from clearwatch import schemas
+    from clearwatch.operators.deliveries import one_version_per_uid
+
+    plan = one_version_per_uid(spark.createDataFrame([], schemas.ALERT_RECORDS))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(uid")
+    assert "Sort [uid" in above and "Sort [" not in below
