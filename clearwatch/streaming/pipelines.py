@@ -11,14 +11,14 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clearwatch import schemas
 from clearwatch.functions import label_degradation_type, state_to_region, utc_date
 from clearwatch.operators.contract import passes_contract
-from clearwatch.operators.deliveries import version_order
+from clearwatch.operators.deliveries import one_version_per_uid
 from clearwatch.operators.silver import candidate_rows, silver_rows, silver_with_batch
 from clearwatch.plans import warehouse as wh_ops
 from clearwatch.plans.layers import quarantine_rows
@@ -174,8 +174,7 @@ def start_dedup_alerts(
     spark = records.sparkSession
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        w = Window.partitionBy("uid").orderBy(*version_order(latest=False))
-        first = batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+        first = one_version_per_uid(batch, latest=False)
         emitted = read_epochs(spark, out_path, schemas.ALERT_RECORDS, before=epoch_id)
         if emitted is not None:
             first = first.join(emitted.select("uid"), "uid", "left_anti")
