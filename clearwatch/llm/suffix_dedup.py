@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clearwatch.llm.groups import BITMAP_BITS, PART_BITS
 from clearwatch.llm.words import byte_chunks, mix
-from clearwatch.session import ensure_checkpoint_dir
+from clearwatch.session import stored
 from clearwatch.sources.tables import read_table
 
 LENGTH = 100
@@ -211,22 +211,21 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns ``doc_id``, ``start`` and ``n``: all ``n`` strings from there on
     do. Earlier means in a document with a smaller id, or before in the same.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     anchors = docs.select("text").mapInArrow(_find_anchors(length), "anchor long")
-    anchors = anchors.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor").checkpoint()
+    anchors = stored(anchors.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1").select("anchor"))
     # The tasks leave out most contexts whose anchor occurs once, and the join the rest.
     repeated = _bitmap(anchors, F.pmod("anchor", F.lit(BITMAP_BITS)))
-    found = docs.mapInArrow(_find_contexts(length, repeated), CONTEXT).join(anchors, "anchor").checkpoint()
+    found = stored(docs.mapInArrow(_find_contexts(length, repeated), CONTEXT).join(anchors, "anchor"))
 
     # Of equal contexts, all but the first are repeats throughout.
     place = F.struct("doc_id", "start")
-    firsts = found.groupBy("anchor", "context").agg(F.min(place).alias("first"), F.count("*").alias("c")).checkpoint()
+    firsts = stored(found.groupBy("anchor", "context").agg(F.min(place).alias("first"), F.count("*").alias("c")))
     copies = found.join(firsts.where("c > 1").select("anchor", "context", "first"), ["anchor", "context"]).where(place != F.col("first")).select("doc_id", "start", "n")
 
     # Different contexts of one anchor may still share strings.
     sizes = firsts.groupBy("anchor").agg(F.count("*").alias("c")).where("c > 1")
     slot = _slot(F.pmod("anchor", F.lit(BITMAP_BITS)), F.pmod("first.doc_id", F.lit(BITMAP_BITS)), F.col("first.start"))
-    mixed = firsts.select("anchor", "context", "first").join(sizes, "anchor").checkpoint()
+    mixed = stored(firsts.select("anchor", "context", "first").join(sizes, "anchor"))
     rows = docs.mapInArrow(_find_contexts(length, repeated, _bitmap(mixed, slot)), "anchor long, doc_id long, start long, n long, lead long, bytes binary")
     # Other contexts that share a slot, such as copies that are settled, drop out here.
     rows = rows.join(mixed.select("anchor", "first.doc_id", "first.start"), ["anchor", "doc_id", "start"], "left_semi")

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 
@@ -72,3 +73,19 @@ def test_suffix_order():
     string = lambda i: data[starts[i] : starts[i] + 12].tobytes()
     assert order.tolist() == sorted(range(500), key=lambda i: (segments[i], string(i), i))
     assert equal.tolist() == [k > 0 and segments[order[k]] == segments[order[k - 1]] and string(order[k]) == string(order[k - 1]) for k in range(500)]
+
+
+def test_steps_take_little_room_on_disk(spark):
+    from clearwatch.session import shared_dir
+
+    def room():
+        return sum(p.stat().st_size for p in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if p.is_file())
+
+    # Random letters made up for the test; every text comes twice.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh ", k=4_000)) for _ in range(250)]
+    before = room()
+    gone = suffix_dedup.repeated_strings(spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string"))
+    assert gone.where("doc_id >= 250").groupBy().sum("n").first()[0] == 250 * 3_901
+    # As whole rows, which don't compress, the steps took 3.2 MB.
+    assert room() - before < 3_000_000
