@@ -32,14 +32,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
     their prefixes, the first part that the threshold leaves room for. Equal
     sets collapse into one, and sets of one size with equal prefixes into one
     group, so that prefixes are joined once for each group. Pairs that the
-    overlap of the prefixes rules out are dropped; the rest are expanded into
-    members and compared in full. The ``frequent`` most repeated shingles are
+    overlap of the prefixes or of small sketches of the sets rules out are
+    dropped; the rest are expanded into members and compared in full. The ``frequent`` most repeated shingles are
     sorted last, which changes only how many pairs are compared.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = frequent_shingles(docs, width, frequent)
     sets = stored(docs.mapInArrow(
-        lambda batches: _prefixes(batches, width, percent, common), "doc_id long, n long, digest long, start long, prefix array<long>"
+        lambda batches: _prefixes(batches, width, percent, common), "doc_id long, n long, digest long, start long, prefix array<long>, sketch binary"
     ))
 
     some = sets.where("n > 0")
@@ -61,7 +61,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
 
     found = linked_components(
         keys,
-        lambda pairs: _verify(pairs, docs, width, percent),
+        lambda pairs: _verify(pairs, docs, sets.select("doc_id", "sketch"), width, percent),
         near=lambda x, y: _enough(F.least(x["size"] - x["place"], y["size"] - y["place"]), x["size"], y["size"], percent),
         seeds=inner.withColumns({"common": F.col("a_size"), "a_place": F.lit(0), "b_place": F.lit(0)}),
         expand=expand,
@@ -95,7 +95,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, starts, prefixes = [], [], [], []
+        sizes, digests, starts, prefixes, sketches = [], [], [], [], []
         for found in text_shingles(batch.column("text"), width):
             often = np.zeros(len(found), bool)
             if len(common):
@@ -105,11 +105,12 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, commo
             digests.append(_digest(found))
             starts.append(_digest(prefix))
             prefixes.append(prefix.view(np.int64))
+            sketches.append(_sketch(found))
         offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
         values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(starts, pa.int64()), pa.ListArray.from_arrays(offsets, values)],
-            ["doc_id", "n", "digest", "start", "prefix"],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(starts, pa.int64()), pa.ListArray.from_arrays(offsets, values), pa.array(sketches, pa.binary())],
+            ["doc_id", "n", "digest", "start", "prefix", "sketch"],
         )
 
 
@@ -122,6 +123,30 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap with the slots of all shingles set, which has one to two bits for each of them."""
+    size = 1 << max(3, (len(shingles) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[shingles & np.uint64(size - 1)] = 1
+    return np.packbits(bits).tobytes()
+
+
+def _most_common(x: bytes, y: bytes, x_size: int, y_size: int) -> int:
+    """The most shingles that two sets of these sketches and sizes can share: a slot set in one only stands for one that the other lacks."""
+    size = min(len(x), len(y))
+    x_bits, y_bits = (np.bitwise_or.reduce(np.frombuffer(side, np.uint8).reshape(-1, size)) for side in (x, y))
+    return min(x_size - int(np.bitwise_count(x_bits & ~y_bits).sum()), y_size - int(np.bitwise_count(y_bits & ~x_bits).sum()))
+
+
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches leave room for a link."""
+    for batch in batches:
+        keep = []
+        for x, y, n, m in zip(*[batch.column(name).to_pylist() for name in ("x", "y", "a_size", "b_size")]):
+            keep.append(_enough(_most_common(x, y, n, m), n, m, percent))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _wanted_texts(batches: Iterator[pa.RecordBatch], wanted: bytes) -> Iterator[pa.RecordBatch]:
     bits = np.frombuffer(wanted, np.uint8)
     for batch in batches:
@@ -129,16 +154,19 @@ def _wanted_texts(batches: Iterator[pa.RecordBatch], wanted: bytes) -> Iterator[
         yield batch.filter(pa.array(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1)).select(["doc_id", "text"])
 
 
-def _enough(common: Column, x: Column, y: Column, percent: int) -> Column:
+def _enough(common: Column | int, x: Column | int, y: Column | int, percent: int) -> Column | bool:
     """Whether sets of sizes ``x`` and ``y`` with so many common shingles are similar enough."""
     return common * (100 + percent) >= (x + y) * percent
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
     # All else that two sets share has higher places in both.
     most = F.col("common") + F.expr("least(a_size - a_place, b_size - b_place) - 1")
-    pairs = stored(pairs.where(_enough(most, F.col("a_size"), F.col("b_size"), percent)).select("a", "b"))
+    pairs = pairs.where(_enough(most, F.col("a_size"), F.col("b_size"), percent)).select("a", "b", "a_size", "b_size")
+    # Most pairs that meet by chance end here, so that only texts of likely ones are sent.
+    pairs = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+    pairs = stored(pairs.mapInArrow(lambda batches: _possible(batches, percent), "a long, b long"))
     wanted = id_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
     # Texts take less room on their way than their sets, whose hashes do not compress.
     texts = docs.withColumn("slot", bitmap_slot("doc_id")).mapInArrow(lambda batches: _wanted_texts(batches, wanted), "doc_id long, text string")

@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from clearwatch.llm.groups import components
-from clearwatch.llm.ngram_join import keep_one_of_similar, similar_documents
+from clearwatch.llm.ngram_join import _most_common, _sketch, keep_one_of_similar, similar_documents
 
 SCHEMA = "doc_id long, text string, n long, component string"
 
@@ -92,3 +94,17 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {**{i: 1 for i in range(1, 41)}, 90: 90, 100: 90}
+
+
+def test_sketches_rule_out_pairs_that_meet_by_chance():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 9, 64, 65, 300, 5000):
+        for m in (n, n + n // 8):
+            for common in (0, n // 2, n):
+                values = np.unique(rng.integers(0, 1 << 63, 2 * (n + m), np.uint64))[: n + m - common]
+                rng.shuffle(values)
+                x, y = values[:n], values[n - common :]
+                most = _most_common(_sketch(x), _sketch(y), n, m)
+                assert common <= most
+                if n >= 64 and common <= n // 2:
+                    assert 100 * most < 85 * (n + m - most)
