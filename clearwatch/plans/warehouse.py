Streaming warehouse load: read each micro-batch twice instead of four times

Symptom: stream_warehouse_load read and parsed every alert record of a micro-batch four times: for new dates, for new states, for the counts of each batch, and for the facts.
Evidence: on 0.09 GB (3,075,195 alerts) four stages scanned all alerts; the job read 18,753,080 rows and took 508 CPU seconds a GB.
Fix: one pass counts the rows per batch, delivery, image date and state. The dimension loads and the load log work from that small stored table, and a second pass writes the facts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 591 s, shuffle 1.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.76 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3743 -> 2221 s, shuffle 7.23 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 10.51 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 870 -> 649 s, shuffle 1.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.75 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -304,7 +304,9 @@ def reject_reason() -> F.Column:
     )
 
 
-def load_fact_batches(wh: Warehouse, silver_batches: DataFrame, source: str | None = None) -> FactLoadResult:
+def load_fact_batches(
+    wh: Warehouse, silver_batches: DataFrame, source: str | None = None, days: DataFrame | None = None,
+) -> FactLoadResult:
     """Replace, batch by batch, the stored facts with the facts of these Silver rows.
 
     ``silver_batches`` holds Silver rows with their ``batch_id``. Stored facts
@@ -314,15 +316,22 @@ def load_fact_batches(wh: Warehouse, silver_batches: DataFrame, source: str | No
     state has no dimension member are skipped and counted by reason. An empty
     input is refused before anything is written. ``source`` names the input in
     the load log.
+
+    ``days`` has the number of these ``rows`` per batch, delivery, image date and
+    state. With it, the Silver rows are read only once, for the facts.
     """
     if "delivery_seq" not in silver_batches.columns:
         silver_batches = silver_batches.withColumn("delivery_seq", F.lit(None).cast("long"))
-    resolved = resolve_surrogate_keys(silver_batches, wh.read("dim_time"), wh.read("dim_location"))
-    resolved = resolved.withColumn("_reason", reject_reason())
+    dims = wh.read("dim_time"), wh.read("dim_location")
+    resolved, counted = [
+        resolve_surrogate_keys(rows, *dims).withColumn("_reason", reject_reason())
+        for rows in (silver_batches, silver_batches.withColumn("rows", F.lit(1)) if days is None else days)
+    ]
     ok = F.col("_reason").isNull()
+    rows_where = lambda condition: F.sum(F.when(condition, F.col("rows")).otherwise(0))
     # One row per delivery in this load: about one per calendar week.
-    counts = [F.count_if(F.col("_reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
-    arrived = resolved.groupBy("batch_id", "delivery_seq").agg(F.count(F.lit(1)).alias("valid"), F.count_if(ok).alias("loaded"), *counts)
+    counts = [rows_where(F.col("_reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
+    arrived = counted.groupBy("batch_id", "delivery_seq").agg(F.sum("rows").alias("valid"), rows_where(ok).alias("loaded"), *counts)
     arrived = [r.asDict() for r in arrived.collect()]
     if not arrived:
         raise EmptyBatchError("no Silver rows to load; stored facts left untouched")

@@ -23,6 +23,7 @@ from clearwatch.operators.silver import candidate_rows, silver_rows, silver_with
 from clearwatch.plans import warehouse as wh_ops
 from clearwatch.plans.layers import quarantine_rows
 from clearwatch.plans.warehouse import Warehouse
+from clearwatch.session import stored
 from clearwatch.streaming.sinks import read_epochs, write_epoch
 
 
@@ -227,6 +228,9 @@ def start_warehouse_load(
     that a delivery may arrive in several files and micro-batches; rows of an
     earlier one are ignored. The warehouse's load log names the micro-batch, so
     one that is replayed after a stop is not loaded twice.
+
+    The records are read twice: once for the counts, dates and states of the
+    deliveries, and once for the facts.
     """
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -234,10 +238,12 @@ def start_warehouse_load(
         if not warehouse.load_log().where(F.col("source") == source).isEmpty():
             return
         silver = candidate_rows(batch, lineage=False, keep=["batch_id", "delivery_seq"]).filter(passes_contract())
-        wh_ops.load_dim_time(warehouse, silver, warehouse.last_key("id_tempo"))
-        wh_ops.load_dim_location(warehouse, silver, warehouse.last_key("id_localidade"))
+        # Bounded by deliveries x days x states, however many records there are.
+        days = stored(silver.groupBy("batch_id", "delivery_seq", "data_imagem", "estado").agg(F.count(F.lit(1)).alias("rows")))
+        wh_ops.load_dim_time(warehouse, days, warehouse.last_key("id_tempo"))
+        wh_ops.load_dim_location(warehouse, days, warehouse.last_key("id_localidade"))
         try:
-            wh_ops.load_fact_batches(warehouse, silver, source)
+            wh_ops.load_fact_batches(warehouse, silver, source, days)
         except wh_ops.EmptyBatchError:
             return
 

@@ -152,6 +152,29 @@ def test_warehouse_stream_does_not_load_a_replayed_micro_batch_twice(spark, scra
     assert load_stream(spark, scratch, wh) == [1.0]
 
 
+def test_warehouse_stream_reads_its_records_once_for_the_counts_and_once_for_the_facts(spark, scratch):
+    from tests.test_warehouse import empty_warehouse
+
+    wh = empty_warehouse(spark, scratch + "/wh")
+    # A row that comes twice, one of another day and state, one without a state and one without a batch.
+    rows = [alert(), alert(), alert(state="MT", image_date="2022-08-17", area_km=2.0), alert(state=None), alert(batch_id=None, area_km=3.0)]
+    arrive(spark, scratch + "/src", 1, rows)
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(state):
+        reads.add(1)
+        return state
+
+    schema = StructType([*schemas.ALERT_RECORDS.fields, StructField("delivery_seq", LongType())])
+    records = alert_stream(spark, scratch + "/src", schema=schema).withColumn("state", F.udf(read).asNondeterministic()("state"))
+    pipelines.start_warehouse_load(records, wh, scratch + "/ck").awaitTermination()
+    assert reads.value == 2 * len(rows)
+    assert sorted(r.area_km for r in wh.read("fact").collect()) == [1.0, 1.0, 2.0, 3.0]
+    log = {r.batch_id: (r.received, r.loaded, r.rejected, r.stored) for r in wh.load_log().collect()}
+    assert log == {"2022-W34": (3, 3, 0, 3), None: (1, 1, 0, 1)}
+    assert (wh.read("dim_time").count(), wh.read("dim_location").count()) == (2, 2)
+
+
 def test_stream_jobs_on_a_table_with_no_rows(spark, scratch):
     from clearwatch.jobs import streams
 
