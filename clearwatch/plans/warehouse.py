Warehouse facts: find the valid loads without shuffling every fact

Symptom: at its end, stream_warehouse_load shuffled all stored and all loaded facts to meet the load log, which has a few rows per batch.
Evidence: on 0.09 GB the job wrote 133 MB of shuffle and read 75 MB. The plan had a sort-merge join for each fact table, as Spark takes the result of an inner join of two small tables for large.
Fix: the log is filtered by a semi join, whose size Spark estimates right. While the log is small, Spark sends it to the facts by itself; there is no hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 591 s, shuffle 1.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.76 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3743 -> 2221 s, shuffle 7.23 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 10.51 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 870 -> 649 s, shuffle 1.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.75 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -160,9 +160,11 @@ class Warehouse:
 
     def _valid_loads(self, until: int | None = None) -> DataFrame:
         """The loads that wrote the facts of each batch's last delivery; those that never ended are not among them."""
-        now = self.stored_batches(until).select(F.col("batch_id").alias("of_batch"), F.col("since").alias("valid_since"), F.col("load_id").alias("last"))
-        valid = F.col("batch_id").eqNullSafe(F.col("of_batch")) & F.col("load_id").between(F.col("valid_since"), F.col("last"))
-        return self.load_log().join(now, valid).select("of_batch", F.col("load_id").alias("of_load")).distinct()
+        now = self.stored_batches(until).select("batch_id", F.col("since").alias("valid_since"), F.col("load_id").alias("last"))
+        valid = F.col("of_batch").eqNullSafe(F.col("batch_id")) & F.col("of_load").between(F.col("valid_since"), F.col("last"))
+        loads = self.load_log().select(F.col("batch_id").alias("of_batch"), F.col("load_id").alias("of_load"))
+        # Spark takes the result of an inner join for large, and would shuffle the facts to meet it.
+        return loads.join(now, valid, "left_semi").distinct()
 
     def _valid_facts(self) -> DataFrame:
         """The facts of each batch's last delivery.

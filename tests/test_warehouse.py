@@ -192,3 +192,20 @@ def test_facts_keyed_by_type(spark, scratch):
         facts = load_three_key_fact(spark, scratch + "/in", scratch + "/wh").collect()
         assert len({r.id_fato for r in facts}) == 4
         assert sorted(tuple(r)[1:] for r in facts) == [(1, 1, 3, 1.0), (1, 2, 1, 2.0), (1, 2, 2, 1.0), (1, 2, 2, 1.0)]
+
+
+def test_valid_facts_are_read_without_a_shuffle_of_the_facts(spark, scratch):
+    first = scratch + "/first"
+    batch = F.when(F.col("id") > 0, F.concat(F.lit("batch "), F.col("id")))
+    facts = spark.range(2000).select(F.col("id").alias("id_fato"), F.lit(1.0).alias("area_km"), batch.alias("batch_id"))
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schemas.FACT_ALERTS if f.name not in facts.columns}
+    facts.withColumns(missing).select(*schemas.FACT_COLUMNS).write.parquet(first)
+    wh = Warehouse(spark, scratch + "/wh")
+    wh.adopt(spark.createDataFrame([], schemas.DIM_TIME), spark.createDataFrame([], schemas.DIM_LOCATION), first)
+    wh.create()
+    # Two batches are delivered again, one of them without a name.
+    load(wh, spark, [alert(batch_id="batch 7", area_km=2.0), alert(batch_id=None, area_km=3.0), alert(batch_id=None, area_km=3.0)])
+    valid = wh.read("fact")
+    assert "SortMergeJoin" not in valid._jdf.queryExecution().executedPlan().toString()
+    areas = {r.area_km: r.n for r in valid.groupBy("area_km").agg(F.count("*").alias("n")).collect()}
+    assert areas == {1.0: 1998, 2.0: 1, 3.0: 2}
