Duplicate count: leave the date parts out of the shuffle

Symptom: duplicate_count grouped the Silver rows by all nine columns, and so sent each date six times: as a date, year, month, day, year-month text and semester.
Evidence: few rows repeat, so nearly all go through the shuffle: 94 MB written and read for 0.07 GB (3,075,195 alerts), 190 CPU seconds a GB.
Fix: the rows are grouped by state, type, image date and area. The other five columns are worked out from the image date, so rows that are equal in these four are equal in all nine.
Effect: at 1 GB of input CPU 363 -> 294 s, shuffle 0.96 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 1318 -> 1073 s, shuffle 5.76 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 324 -> 306 s, shuffle 0.96 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearwatch import schemas
-from clearwatch.functions import parse_image_date, state_name_to_code, year_month
+from clearwatch.functions import date_parts, parse_image_date, state_name_to_code, year_month
 from clearwatch.jobs.common import (
     ALERT_PARTS_CTE,
     FIRE_YEARS_CTE,
@@ -76,7 +76,8 @@ def approx_describe_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows and how many repeat an earlier row in every column."""
-    return ops.duplicate_count(silver(spark, data_dir))
+    # The date parts follow from the image date: rows that are equal without them are equal in every column.
+    return ops.duplicate_count(silver(spark, data_dir).drop(*date_parts("data_imagem")))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,20 @@ def test_repeated_rows_are_kept_and_counted(spark):
     assert (r.rows, r.duplicates) == (4, 2)
 
 
+def test_duplicates_are_counted_without_sending_the_date_parts(spark, scratch):
+    from clearwatch.jobs.alerts import duplicate_count
+
+    # Both texts of a date name the same day; rows that differ in one column, or break the contract, are no duplicates.
+    rows = [alert(), alert(image_date="20220816"), alert(), alert(area_km=0.0), alert(area_km=-0.0), alert(image_date="2022-08-17"), alert(image_date="2021-08-16"),
+            alert(state="MT"), alert(sub_class="Mineração"), alert(state=None), alert(state=None), alert(image_date=None), alert(area_km=None)]
+    alerts_df(spark, rows).write.parquet(scratch + "/alert_records.parquet")
+    counted = duplicate_count(spark, scratch)
+    assert [tuple(r) for r in counted.collect()] == [tuple(alerts.duplicate_count(silver_rows(alerts_df(spark, rows))).first())] == [(9, 3)]
+    assert "date_format" not in counted._jdf.queryExecution().executedPlan().toString()
+    alerts_df(spark, []).write.parquet(scratch + "/empty/alert_records.parquet")
+    assert duplicate_count(spark, scratch + "/empty").first() == (0, 0)
+
+
 def test_layers_round_trip_and_quarantine(spark, scratch):
     rows = [alert(uid="a"), alert(uid="b", state=None), alert(uid="c", sub_class="d2020"), alert(uid="d", area_km=float("nan"))]
     paths = LayerPaths(scratch)
